@@ -134,7 +134,7 @@ class Boosting:
             weightCol="weight",
             seed=self.seed,
             # Each task carries the trees since the last checkpoint.
-            checkpointInterval=3,
+            checkpointInterval=5,
         )
 
     def fit(self, vectors: DataFrame, keys: Sequence[str]) -> GBTClassificationModel:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from metersift.runtime import collect_at_most
 from metersift.sources.documents import exists
-from metersift.sources.tables import is_csv, write_table
+from metersift.sources.tables import TIME_FORMAT, is_csv, write_table
 
 MAX_REPORT_RECORDS = 100_000
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": False}
+_JSON_OPTIONS = {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": False}
 
 
 def records(report: DataFrame) -> list[dict]:

@@ -1,5 +1,6 @@
 """Typed access to Parquet and headed CSV tables. A path that ends in ``.csv`` is CSV, any other Parquet."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,14 @@ from metersift.sources.file_order import number_rows
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's own text format for times stops at milliseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # A CSV file whose fields hold line breaks is read by one task, so the files we write stay moderate.
 CSV_ROWS_PER_FILE = 1_000_000
 
@@ -53,8 +58,9 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     reader = frame.sparkSession.read.schema(frame.schema)
     writer = frame.write.mode("overwrite")
     if is_csv(path):
-        writer.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
-        return reader.options(**CSV_DIALECT, multiLine=True).csv(path)
+        writer.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
+        # With a null marker that no field has, a bare empty field is null and a quoted one empty text.
+        return reader.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)
     writer.parquet(path)
     return reader.parquet(path)
 
