@@ -15,6 +15,7 @@ from metersift.operators.monitoring import DEFAULT_DRIFT_RULE, DriftRule, with_d
 from metersift.operators.neighbours import APPROXIMATE, EXACT
 from metersift.operators.resampling import STRATEGIES
 from metersift.plans import end_to_end, feature_table, incremental, ingest, loading, monitoring, scoring, training
+from metersift.plans.model_selection import TrainingOptions, train_all_models
 from metersift.plans.table_training import train_on_table
 from metersift.schemas import INVOICES
 from metersift.sources.tables import conform, read_clients, read_invoices, read_path
@@ -75,13 +76,13 @@ def features(spark: SparkSession, args: Arguments) -> None:
 @_command("run-time", "trees", "rounds", "strategy", "approximate")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit, validate and compare a forest and boosted trees on the feature table INPUT."""
-    options = training.TrainingOptions(
+    options = TrainingOptions(
         forest=replace(FOREST, trees=args.trees),
         boosting=replace(BOOSTING, rounds=args.rounds),
         strategy=args.strategy,
         reach=APPROXIMATE if args.approximate else EXACT,
     )
-    training.train_all_models(spark, args.input, args.output, args.run_time, options)
+    train_all_models(spark, args.input, args.output, args.run_time, options)
 
 
 @_command()

@@ -7,15 +7,11 @@ need broken lines reported and a header each, so their lines are split with buil
 # Possessive quantifiers keep the match linear and off the stack, however long the line.
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_UNQUOTE = """field -> IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still quoted; null if it has an unclosed or stray quote."""
+    """The texts of the line's fields; null if it has an unclosed or stray quote."""
+    quoted_fields = f"regexp_extract_all({line} || ',', r'({_FIELD}),', 1)"
     return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_WELL_FORMED}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),', 1) END"""
-
-
-def unquote(field: str) -> str:
-    """The text that a field of :func:`split_fields` stands for."""
-    inside = f"substr({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+        WHEN {line} RLIKE r'{_WELL_FORMED}' THEN transform({quoted_fields}, {_UNQUOTE}) END"""

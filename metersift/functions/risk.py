@@ -7,6 +7,8 @@ DECISION_THRESHOLD = 0.5
 MEDIUM_RISK_FROM = 0.3
 HIGH_RISK_FROM = 0.7
 
+RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
+
 IS_LABELLED = "target IN (0, 1)"
 
 # Spark treats NaN as greater than every number, so it must become null before any comparison.

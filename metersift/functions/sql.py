@@ -1,9 +1,10 @@
 """Applying named SQL expressions to DataFrames."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,6 +28,16 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def constant(value: Sequence, sql_type: str) -> Column:
+    """A list of any length and any text as one constant of the plan."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
+def evaluated_once(expression: str) -> str:
+    """Select ``expression`` so that later filters read its value instead of each getting a copy of it."""
+    return f"explode(array({expression}))"
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """``expression AS name`` for each entry."""
     return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
@@ -42,13 +53,24 @@ def aggregate(frame: DataFrame, keys: Sequence[str], expressions: Mapping[str, s
     return frame.groupBy(*map(quote, keys)).agg(*map(F.expr, aliased(expressions)))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, which have the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
 def stack(frames: Mapping[str | int, DataFrame], column: str) -> DataFrame:
     """The rows of all frames, with a first column that says which frame each came from."""
-    tagged = (frame.select(F.lit(tag).alias(column), "*") for tag, frame in frames.items())
-    return reduce(lambda left, right: left.unionByName(right), tagged)
+    return union_all(frame.select(F.lit(tag).alias(column), "*") for tag, frame in frames.items())
 
 
 def long_form(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """``keys``, ``feature`` and ``value``: one row per input row and numeric column in ``columns``."""
-    numbers = frame.selectExpr(*map(quote, keys), *aliased({name: f"double({quote(name)})" for name in columns}))
-    return numbers.unpivot(list(map(quote, keys)), None, "feature", "value")
+    """``keys``, ``position`` and ``value``: one row per input row and numeric column in ``columns``."""
+    # Exploding an array generates one small loop, where unpivot generates code for every column.
+    values = ", ".join(f"double({quote(name)})" for name in columns)
+    return frame.selectExpr(*map(quote, keys), f"posexplode(array({values})) AS (position, value)")
+
+
+def name_positions(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the ``position`` of :func:`long_form`, which is cheap to group by, with the ``feature`` name."""
+    name = F.get(constant(list(columns), "array<string>"), "position")
+    return frame.withColumn("position", name).withColumnRenamed("position", "feature")

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from metersift.functions.sql import quote
+from metersift.functions.sql import listed
 from metersift.ml.learners import Classifier, Learner, with_probability
 from metersift.ml.preparation import Preparation
 from metersift.runtime import small_frame
@@ -52,8 +52,9 @@ class FraudModel:
 
     def score(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` and ``fraud_probability`` for every row of a table or stream; no shuffle."""
-        scored = with_probability(self.classifier, self.preparation.transform(table))
-        return scored.selectExpr(*map(quote, keep), "fraud_probability")
+        # Preparation changes feature columns in place, so the kept values are set aside first.
+        prepared = self.preparation.transform(table.selectExpr("*", f"struct({listed(keep)}) AS _kept"))
+        return with_probability(self.classifier, prepared).selectExpr("_kept.*", "fraud_probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the improvement that the model's splits achieve, ranked from 1."""

@@ -1,7 +1,5 @@
 """The Spark ML stages that MLlib lacks. Their state lives in Params, so they are saved with their pipeline."""
 
-import json
-
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
@@ -9,7 +7,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metersift.functions.sql import double, quote, with_columns
+from metersift.functions.sql import constant, double, quote, with_columns
 from metersift.ml.categories import learn_categories
 from metersift.ml.columns import sanitize
 from metersift.ml.scaling import estimate_quartiles, quartiles
@@ -61,7 +59,7 @@ class CategoryIndexerModel(_Stage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         indexes = []
         for name, categories in self.getCategories().items():
-            known = F.from_json(F.lit(json.dumps(categories)), "array<string>")
+            known = constant(categories, "array<string>")
             value = F.expr(f"string({quote(name) if name in dataset.columns else 'NULL'})")
             index = F.coalesce(F.nullifzero(F.array_position(known, value)) - 1, F.lit(len(categories)))
             nominal = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}

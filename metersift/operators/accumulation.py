@@ -55,11 +55,11 @@ class Accumulator:
 
     def frequencies(self, invoices: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """The ``frequency`` of each client's non-null ``value`` of each ``code``, ``earlier`` ones included."""
-        pairs = ", ".join(f"'{code}', {code}" for code in self.codes)
-        seen = invoices.selectExpr("client_id", f"stack({len(self.codes)}, {pairs}) AS (code, value)", "1L AS frequency")
+        values = invoices.unpivot("client_id", list(self.codes), "code", "value").where("value IS NOT NULL")
+        seen = values.selectExpr("*", "1L AS frequency")
         if earlier is not None:
             seen = seen.unionByName(earlier)
-        return aggregate(seen.where("value IS NOT NULL"), ["client_id", "code", "value"], {"frequency": "sum(frequency)"})
+        return aggregate(seen, ["client_id", "code", "value"], {"frequency": "sum(frequency)"})
 
     def distinct_counts(self, frequencies: DataFrame) -> DataFrame:
         """``x_nunique`` for each code, for the clients that have any value."""

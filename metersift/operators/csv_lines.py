@@ -4,13 +4,13 @@ The input has ``file_name``, ``line_no`` and ``line_text``. Only headers are gro
 judged where they lie, so one very long file is no bottleneck.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from metersift.functions.csv_text import split_fields, unquote
+from metersift.functions.csv_text import split_fields
 from metersift.functions.numbers import parse_double, parse_int
-from metersift.functions.sql import aggregate, aliased
+from metersift.functions.sql import aggregate, aliased, evaluated_once
 from metersift.operators.lookup import attach
 
 QUARANTINE_REASONS = ("no_key", "bad_quotes", "too_many_fields")
@@ -24,7 +24,7 @@ _OUTCOME = """CASE
     WHEN size(fields) > size(header_names) THEN 'too_many_fields'
     ELSE 'loaded' END"""
 
-_PARSERS = {"int": parse_int, "double": parse_double, "string": str}
+_PARSERS = {"int": parse_int, "double": parse_double, "string": "nullif({}, '')".format}
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -34,27 +34,30 @@ def file_headers(lines: DataFrame) -> DataFrame:
         ["file_name"],
         {"header_no": "min(line_no)", "header_text": "min_by(line_text, line_no)", "last_no": "max(line_no)"},
     )
-    names = f"transform({split_fields('header_text')}, field -> {unquote('field')})"
-    return files.selectExpr("*", f"{names} AS header_names")
+    return files.selectExpr("*", f"{split_fields('header_text')} AS header_names")
+
+
+def locate_columns(headers: DataFrame, columns: Iterable[str], spellings: Mapping[str, str]) -> DataFrame:
+    """Add ``x_at`` for each column ``x``: the index of the first field of that name, or else of its other spelling."""
+
+    def index(name: str) -> str:
+        return f"int(nullif(array_position(header_names, '{name}'), 0) - 1)"
+
+    indexes = {f"{name}_at": f"coalesce({index(name)}, {index(spellings.get(name, name))})" for name in columns}
+    return headers.selectExpr("*", *aliased(indexes))
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each line its file's header, its ``fields`` and an ``outcome``: header or one of ``OUTCOMES``."""
     headed = attach(lines, headers, "file_name", spread_by="line_no")
-    split = headed.selectExpr("*", f"{split_fields('line_text')} AS fields")
+    split = headed.selectExpr("*", f"{evaluated_once(split_fields('line_text'))} AS fields")
     return split.selectExpr("*", f"{_OUTCOME} AS outcome")
 
 
-def typed_rows(classified: DataFrame, columns: Mapping[str, str], spellings: Mapping[str, str]) -> DataFrame:
-    """The loaded lines as ``file_name`` and ``columns``. Absent, empty and unreadable fields are null."""
-
-    def field(name: str) -> str:
-        positions = (f"nullif(array_position(header_names, '{n}'), 0)" for n in (name, spellings.get(name)) if n)
-        return f"try_element_at(fields, int(coalesce({', '.join(positions)})))"
-
-    loaded = classified.where("outcome = 'loaded'")
-    picked = loaded.selectExpr("file_name", *aliased({name: field(name) for name in columns}))
-    text = picked.selectExpr("file_name", *aliased({name: f"nullif({unquote(name)}, '')" for name in columns}))
+def typed_rows(classified: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The loaded lines as ``file_name`` and the located ``columns``. Absent, empty and unreadable fields are null."""
+    fields = {name: f"get(fields, {name}_at)" for name in columns}
+    text = classified.where("outcome = 'loaded'").selectExpr("file_name", *aliased(fields))
     return text.selectExpr("file_name", *aliased({name: _PARSERS[columns[name]](name) for name in columns}))
 
 

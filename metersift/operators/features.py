@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +51,27 @@ _HISTORY = [*statistics.CONSUMPTION, *statistics.BILLING, *statistics.METER, *st
 _SIGNALS = ("max_consumption_drop", "consumption_trend", "unusual_billing_gaps", "max_zero_consumption_streak")
 
 
+class FeatureSet(StrEnum):
+    """How a per-client table was built.
+
+    A table carries this in its key's metadata and a model in its manifest, so that scoring builds the very
+    features that training saw.
+    """
+
+    IN_FILE_ORDER = "customer_features"
+    IN_DATE_ORDER = "customer_features_by_date"
+    SERVING = "serving_features"
+
+    def mark(self, features: DataFrame) -> DataFrame:
+        """Note on ``features`` that they are of this set."""
+        return features.withMetadata("client_id", {"feature_set": self.value})
+
+    @classmethod
+    def of(cls, features: DataFrame) -> "FeatureSet":
+        """The set that a table is marked with. An unmarked one, such as CSV, counts as built in file order."""
+        return cls(features.schema["client_id"].metadata.get("feature_set", cls.IN_FILE_ORDER))
+
+
 def zero_undefined(features: DataFrame) -> DataFrame:
     """Turn null, NaN and infinite numbers into 0, keeping types. An unknown label stays unknown."""
     filled = {
@@ -74,9 +96,11 @@ def customer_features(
     profiles = client_profiles(clients_of(merged), as_of)
     profile = indicator_columns(profiles, learn_indicators(profiles) if indicators is None else indicators)
     history = statistics.per_client(with_calendar(with_meter_values(merged)), _HISTORY)
-    described = history.join(profile, "client_id", "left")
     signals = sequence_features(merged, by_date).join(billing_gaps(merged), "client_id", "left")
-    return zero_undefined(described.join(signals.selectExpr("client_id", *_SIGNALS), "client_id", "left"))
+    # Every branch ends partitioned by client, so the joins need no shuffle. The widest is joined last.
+    others = profile.join(signals.selectExpr("client_id", *_SIGNALS), "client_id", "left")
+    feature_set = FeatureSet.IN_DATE_ORDER if by_date else FeatureSet.IN_FILE_ORDER
+    return feature_set.mark(zero_undefined(history.join(others, "client_id", "left")))
 
 
 def complete_serving_features(billed: DataFrame, clients: DataFrame) -> DataFrame:
@@ -90,7 +114,7 @@ def complete_serving_features(billed: DataFrame, clients: DataFrame) -> DataFram
         "consommation_level_1_mean AS avg_monthly_consumption",
         *(name for name in billed.columns if name != "client_id" and name not in described),
     )
-    return zero_undefined(features)
+    return FeatureSet.SERVING.mark(zero_undefined(features))
 
 
 def serving_features(invoices: DataFrame, clients: DataFrame) -> DataFrame:

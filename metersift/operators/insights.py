@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from metersift.functions.risk import PROBABILITY
-from metersift.functions.sql import aggregate, long_form, stack
+from metersift.functions.sql import aggregate, long_form, name_positions, stack
 from metersift.operators import statistics
 from metersift.operators.invoices import with_total_consumption
 from metersift.operators.merge import attach_attributes, resolve_clients
@@ -44,9 +44,8 @@ def most_erratic_clients(invoices: DataFrame, clients: DataFrame, top: int = 100
 
 def fraud_rate_by_segment(clients: DataFrame) -> DataFrame:
     """The labelled fraud rate of each district, category and region, and its lift over the overall rate."""
-    codes = ", ".join(f"'{label}', {column}" for column, label in CODE_LABELS.items())
     known = labelled(resolve_clients(clients, [*CODE_LABELS, "target"]))
-    members = known.selectExpr("target", f"stack({len(CODE_LABELS)}, {codes}) AS (attribute, code)")
+    members = known.withColumnsRenamed(CODE_LABELS).unpivot("target", list(CODE_LABELS.values()), "attribute", "code")
     figures = {"client_count": "count(*)", "fraud_count": "sum(target)", "fraud_rate": "avg(target)"}
     overall = "sum(fraud_count) OVER (PARTITION BY attribute) / sum(client_count) OVER (PARTITION BY attribute)"
     segments = aggregate(members, ["attribute", "code"], figures)
@@ -57,9 +56,9 @@ def cohort_feature_contrast(invoices: DataFrame, clients: DataFrame) -> DataFram
     """The mean and exact median of each main signal among fraud and among honest clients."""
     cohorts = labelled(attach_attributes(main_signals(invoices), clients, ["target"]))
     values = long_form(checkpoint(cohorts.drop("client_id")), ["target"], MAIN_SIGNALS)
-    keys = ["target", "feature"]
+    keys = ["target", "position"]
     means = aggregate(values, keys, {"client_count": "count(*)", "mean_value": "avg(value)"})
-    return means.join(exact_quantiles(values, keys, {"median_value": 0.5}), keys)
+    return name_positions(means.join(exact_quantiles(values, keys, {"median_value": 0.5}), keys), MAIN_SIGNALS)
 
 
 def feature_shift(train_invoices: DataFrame, test_invoices: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from metersift.functions.billing import READING_DIFFERENCE, TOTAL_CONSUMPTION
 from metersift.functions.dates import parse_date
-from metersift.functions.sql import with_columns
+from metersift.functions.sql import evaluated_once, with_columns
 
 
 def with_total_consumption(invoices: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def with_meter_values(invoices: DataFrame) -> DataFrame:
 
 def with_calendar(invoices: DataFrame) -> DataFrame:
     """Turn ``invoice_date`` into a date, null if invalid, and add ``year``, ``month`` and ``quarter``."""
-    dated = with_columns(invoices, {"invoice_date": parse_date("invoice_date")})
+    dated = with_columns(invoices, {"invoice_date": evaluated_once(parse_date("invoice_date"))})
     return dated.selectExpr("*", *(f"{part}(invoice_date) AS {part}" for part in ("year", "month", "quarter")))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from metersift.functions.risk import DECISION_THRESHOLD, PROBABILITY, RISK_LEVEL, prediction
+from metersift.functions.risk import DECISION_THRESHOLD, PROBABILITY, RISK_LEVEL, RISK_LEVELS, prediction
 from metersift.functions.sql import aggregate, double, with_columns
 
 
@@ -32,7 +32,7 @@ def with_decisions(scores: DataFrame, threshold: float = DECISION_THRESHOLD) ->
 
 def batch_summary(predictions: DataFrame) -> DataFrame:
     """Per batch of :func:`with_decisions` rows, the clients at each risk level and their probabilities."""
-    levels = {f"{level.lower()}_risk_customers": f"count_if(risk_level = '{level}')" for level in ("HIGH", "MEDIUM", "LOW")}
+    levels = {f"{level.lower()}_risk_customers": f"count_if(risk_level = '{level}')" for level in RISK_LEVELS}
     figures = {
         "total_customers": "count(*)",
         **levels,

@@ -14,12 +14,11 @@ from metersift.functions.sql import aggregate
 from metersift.ml.model import FraudModel
 from metersift.operators import statistics
 from metersift.operators.accumulation import Accumulator
-from metersift.operators.features import complete_serving_features
+from metersift.operators.features import FeatureSet, complete_serving_features
 from metersift.operators.invoices import with_total_consumption
 from metersift.operators.monitoring import with_decisions
 from metersift.operators.sequences import gaps_in_histogram
 from metersift.plans.scoring import feature_set_of
-from metersift.plans.training import SERVING_FEATURES
 from metersift.runtime import checkpoint, collect_at_most
 from metersift.schemas import TIERS
 from metersift.sources.ledger import Ledger
@@ -88,7 +87,7 @@ def rescore_changed_clients(model: FraudModel, invoices: DataFrame, clients: Dat
     ``model`` is a stored serving model. Scores of different models must not mix in one risk table, so a
     run with another model than the first is refused.
     """
-    if feature_set_of(model) != SERVING_FEATURES:
+    if feature_set_of(model) is not FeatureSet.SERVING:
         raise ValueError("Incremental scoring needs a model that was trained on the serving features")
     ledger = Ledger(invoices.sparkSession, output)
     if ledger.progress.get("model", model.classifier.uid) != model.classifier.uid:
@@ -97,9 +96,9 @@ def rescore_changed_clients(model: FraudModel, invoices: DataFrame, clients: Dat
     if pending or "risk" not in ledger:
         totals, _ = _absorb(ledger, _SERVING_STATE, of_batches(invoices, pending).where("client_id IS NOT NULL"))
         changed = ledger.upsert("clients", totals, ["client_id"])
-        features = complete_serving_features(changed, clients).selectExpr("*", "billing_frequency AS bills")
-        scores = model.score(features, ["client_id", "bills", "last_batch_id"])
-        ledger.upsert("risk", with_decisions(scores.withColumnRenamed("bills", "billing_frequency")), ["client_id"])
+        features = complete_serving_features(changed, clients)
+        scores = model.score(features, ["client_id", "billing_frequency", "last_batch_id"])
+        ledger.upsert("risk", with_decisions(scores), ["client_id"])
         ledger.commit(deliveries=[*applied_deliveries(ledger), *pending], model=model.classifier.uid)
     return ledger.read("risk")
 

@@ -40,7 +40,8 @@ def ingest_lines(lines: DataFrame, kind: FileKind, output: str) -> Ingested:
     """
     ledger = Ledger(lines.sparkSession, output)
     lines = lines.where(F.col("file_name").endswith(kind.suffix))
-    headers = csv_lines.file_headers(lines)
+    columns = {name: sql_type for name, sql_type in kind.layout.columns.items() if name != "target"}
+    headers = csv_lines.locate_columns(csv_lines.file_headers(lines), columns, kind.layout.spellings)
     if "files" in ledger:
         headers = headers.join(ledger.read("files"), "file_name", "left")
     else:
@@ -48,9 +49,9 @@ def ingest_lines(lines: DataFrame, kind: FileKind, output: str) -> Ingested:
     headers = checkpoint(headers)
 
     # Lines written since the headers were read wait for the next run.
-    unread = csv_lines.classify_lines(lines, headers).where("line_no > coalesce(read_to, header_no) AND line_no <= last_no")
-    columns = {name: sql_type for name, sql_type in kind.layout.columns.items() if name != "target"}
-    ledger.append("rows", csv_lines.typed_rows(unread, columns, kind.layout.spellings))
+    is_unread = "line_no > coalesce(read_to, header_no) AND line_no <= last_no"
+    unread = csv_lines.classify_lines(lines, headers).where(is_unread)
+    ledger.append("rows", csv_lines.typed_rows(unread, columns))
     ledger.append("quarantine", csv_lines.quarantined_lines(unread))
     ledger.upsert("files", headers.selectExpr("file_name", "greatest(last_no, read_to) AS read_to"), ["file_name"])
     ledger.commit()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from metersift.functions.dates import timestamp
 from metersift.operators.monitoring import DEFAULT_DRIFT_RULE, DriftRule, drift_alerts, prediction_log
-from metersift.sources.reports import append_once, records
+from metersift.sources.reports import append_once
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,6 @@ def monitor_batches(
     entries = prediction_log(predictions, rule=rule).selectExpr("*", f"{timestamp(run_time)} AS logged_at")
     history = append_once(entries, f"{output}/{MONITORING_LOG}", ["batch_id"])
     alerts = append_once(drift_alerts(history), f"{output}/{DRIFT_ALERTS}", ["batch_id"])
-    for alert in records(drift_alerts(history.where(f"logged_at = {timestamp(run_time)}"))):
-        log.warning("Batch %(batch_id)s drifts: fraud rate %(current_fraud_rate).3f", alert)
+    if drifting := history.where(f"drift_alert AND logged_at = {timestamp(run_time)}").count():
+        log.warning("%d batch(es) of this run drift; see %s/%s", drifting, output, DRIFT_ALERTS)
     return Monitored(history, alerts)

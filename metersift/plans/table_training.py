@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metersift.functions.sql import stack
+from metersift.functions.sql import union_all
 from metersift.ml.columns import numeric_features
 from metersift.ml.learners import BOOSTING, COMPACT_FOREST, FOREST, Forest, Learner
 from metersift.ml.model import FraudModel
@@ -56,12 +56,13 @@ def train_on_table(
     return scores
 
 
-def rank_features(rows: DataFrame, key: str, output: str, learners: Sequence[Learner] = (FOREST, BOOSTING)) -> DataFrame:
+def rank_features(
+    rows: DataFrame, key: str, output: str, learners: Sequence[Learner] = (FOREST, BOOSTING)
+) -> DataFrame:
     """Fit each learner on the numeric columns of the labelled rows, and report which features it relies on."""
     spark, preparation = rows.sparkSession, numeric_preparation(numeric_features(rows, [key]))
 
     def rank(learner: Learner) -> DataFrame:
         return report_importances(spark, FraudModel.fit(labelled(rows), [key], preparation, learner), output)
 
-    rankings = in_parallel(spark, [partial(rank, learner) for learner in learners])
-    return stack({learner.name: ranking.drop("model") for learner, ranking in zip(learners, rankings, strict=True)}, "model")
+    return union_all(in_parallel(spark, [partial(rank, learner) for learner in learners]))

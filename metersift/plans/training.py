@@ -1,73 +1,34 @@
-"""Training jobs on per-client features."""
+"""Training one model on per-client features."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metersift.functions.sql import quote, stack
-from metersift.ml import selection, validation
-from metersift.ml.columns import sanitize
-from metersift.ml.learners import BOOSTING, FOREST, Boosting, Forest, Learner
+from metersift.ml.learners import Forest, Learner
 from metersift.ml.model import FraudModel
-from metersift.ml.preparation import Preparation, numeric_preparation
-from metersift.ml.stages import QuartileScaler
-from metersift.operators import metrics
-from metersift.operators.features import serving_features
+from metersift.ml.preparation import numeric_preparation
+from metersift.operators.features import FeatureSet, serving_features
 from metersift.operators.merge import attach_attributes
-from metersift.operators.neighbours import EXACT
-from metersift.operators.sampling import FOLDS, label_counts, labelled, stratified_split
-from metersift.plans.feature_table import read_labelled_table
-from metersift.runtime import checkpoint, in_parallel, materialize
-from metersift.sources.documents import read_document, write_document
+from metersift.operators.sampling import labelled, stratified_split
+from metersift.runtime import checkpoint
 from metersift.sources.reports import records, write_report
 
 log = logging.getLogger(__name__)
 
 KEY = "client_id"
 
-# The manifest's name for the features that scoring has to build for a model.
-FULL_FEATURES = "customer_features"
-SERVING_FEATURES = "serving_features"
-
-TRAINING_RESULTS = "reports/training_results.json"
-MODEL_COMPARISON = "reports/model_comparison.csv"
-
 SERVING_FOREST = Forest(trees=50, depth=10)
 
 
-@dataclass(frozen=True)
-class TrainingOptions:
-    """The settings of :func:`train_all_models`.
-
-    Attributes:
-        strategy: How to balance the labels; see :func:`metersift.operators.resampling.resample`.
-        reach: Below 1, resampling settles for near instead of nearest neighbours.
-    """
-
-    forest: Forest = FOREST
-    boosting: Boosting = BOOSTING
-    max_features: int = selection.MAX_FEATURES
-    strategy: str = "smote"
-    reach: float = EXACT
-    folds: int = FOLDS
-
-
-DEFAULT_OPTIONS = TrainingOptions()
-
-
 def feature_names(features: DataFrame) -> list[str]:
     """The model inputs of a per-client feature table."""
     return [name for name in features.columns if name not in (KEY, "target", "split")]
 
 
-def train_model(features: DataFrame, learner: Learner, model_path: str, feature_set: str = FULL_FEATURES) -> FraudModel:
+def train_model(features: DataFrame, learner: Learner, model_path: str) -> FraudModel:
     """Fit on every labelled row of a stored feature table and store the model with its feature order."""
     preparation = numeric_preparation(feature_names(features), single_precision=True)
-    model = FraudModel.fit(labelled(features), [KEY], preparation, learner, feature_set=feature_set)
+    model = FraudModel.fit(labelled(features), [KEY], preparation, learner, feature_set=FeatureSet.of(features))
     model.save(features.sparkSession, model_path)
     return model
 
@@ -83,7 +44,7 @@ def train_serving_model(
 ) -> FraudModel:
     """Fit and store a model on the serving features, which can be kept current delivery by delivery."""
     features = labelled(attach_attributes(serving_features(invoices, clients), clients, ["target"]))
-    return train_model(checkpoint(features), learner, model_path, SERVING_FEATURES)
+    return train_model(checkpoint(features), learner, model_path)
 
 
 def report_importances(spark: SparkSession, model: FraudModel, output: str, top: int = 10) -> DataFrame:
@@ -91,103 +52,3 @@ def report_importances(spark: SparkSession, model: FraudModel, output: str, top:
     name, ranked = model.manifest["model"], model.importances(spark)
     log.info("Top features of %s: %s", name, records(ranked.where(f"rank_no <= {top}")))
     return write_report(ranked, f"{output}/reports/{name}_feature_importance.csv", order_by="rank_no")
-
-
-def train_all_models(
-    spark: SparkSession, features_path: str, output: str, run_time: datetime, options: TrainingOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Fit a forest and boosted trees on the same prepared rows, judge both on a held-out fifth, pick the best.
-
-    Stores both models under ``output/models``, and their importances, ``MODEL_COMPARISON`` and
-    ``TRAINING_RESULTS``. Returns the comparison, one row per model.
-    """
-    features = labelled(read_labelled_table(spark, features_path, KEY))
-    clean = sanitize(features, feature_names(features), single_precision=True)
-    split = materialize(stratified_split(clean, [KEY]), "split")
-    train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    preparation, scaled = _select_and_scale(split, options.max_features)
-    selected = preparation.positions
-
-    balancing = {"strategy": options.strategy, "reach": options.reach}
-    main, folds = in_parallel(
-        spark,
-        [
-            partial(validation.Trial.of, scaled, KEY, selected, "split = 'test'", **balancing),
-            partial(validation.fold_trials, scaled.where("split = 'train'"), KEY, selected, options.folds, **balancing),
-        ],
-    )
-    counts = {"train": label_counts(train), "test": label_counts(test), "resampled": label_counts(main.training)}
-    log.info("Label counts: %s", counts)
-
-    def fit(learner: Learner) -> DataFrame:
-        model = FraudModel.of(preparation, learner, learner.fit(main.training, main.keys), feature_set=FULL_FEATURES)
-        model.save(spark, f"{output}/models/{learner.name}")
-        report_importances(spark, model, output)
-        return checkpoint(model.score(test, ["target"]))
-
-    forest_scores, boosting_scores, validated = in_parallel(
-        spark, [partial(fit, options.forest), partial(fit, options.boosting), partial(_validate, main, folds, options)]
-    )
-    scores = stack({Forest.name: forest_scores, Boosting.name: boosting_scores}, "model")
-    judged = metrics.evaluate(scores, ["model"]).selectExpr(
-        "model",
-        f"{sum(counts['train'])}L AS train_rows",
-        f"{sum(counts['test'])}L AS test_rows",
-        f"{len(selected)}L AS feature_count",
-        *metrics.CELLS,
-        *metrics.HEADLINE_METRICS,
-    )
-    ranked = metrics.mark_best(judged, tie_break=f"model <> '{Forest.name}'")
-    comparison = write_report(ranked, f"{output}/{MODEL_COMPARISON}", order_by="model")
-
-    models = records(comparison)
-    results = {
-        "run_time": run_time,
-        "best_model": next(row["model"] for row in models if row["is_best"]),
-        "features": selected,
-        "labels": {stage: stage_counts.as_record() for stage, stage_counts in counts.items()},
-        "models": models,
-        "classification_report": records(metrics.classification_report(scores, ["model"])),
-        **validated,
-    }
-    write_document(spark, f"{output}/{TRAINING_RESULTS}", results)
-    log.info("Best model: %s of %s", results["best_model"], models)
-    return comparison
-
-
-def best_model_path(spark: SparkSession, output: str) -> str:
-    """Where the last :func:`train_all_models` run under ``output`` stored its best model."""
-    return f"{output}/models/{read_document(spark, f'{output}/{TRAINING_RESULTS}')['best_model']}"
-
-
-def _select_and_scale(split: DataFrame, max_features: int) -> tuple[Preparation, DataFrame]:
-    """Learn selection and scaling from the training rows; also return all rows selected and scaled."""
-    names = feature_names(split)
-    constant = selection.constant_features(selection.feature_ranges(split, names))
-    log.info("Dropping %d constant features: %s", len(constant), constant)
-    varying = [name for name in names if name not in constant]
-    if not varying:
-        raise ValueError("Every feature is constant")
-    train = split.where("split = 'train'")
-    selected = selection.best_features(selection.anova_scores(train, varying), varying, max_features)
-    scaler = QuartileScaler(inputCols=selected).fit(train)
-    scaled = scaler.transform(split.selectExpr(*map(quote, [KEY, "target", "split", *selected])))
-    return numeric_preparation(selected, single_precision=True, scaler=scaler), scaled
-
-
-def _validate(main: validation.Trial, folds: Sequence[validation.Trial], options: TrainingOptions) -> dict:
-    """Cross-validate both learners and measure the forest out of bag, all side by side."""
-
-    def fold_scores(learner: Learner) -> list[dict]:
-        return records(validation.cross_validate(folds, learner).orderBy("fold"))
-
-    def oob_accuracy() -> float | None:
-        return validation.out_of_bag(main.training, main.keys, options.forest).first().oob_accuracy
-
-    forest, boosting, accuracy = in_parallel(
-        main.training.sparkSession,
-        [partial(fold_scores, options.forest), partial(fold_scores, options.boosting), oob_accuracy],
-    )
-    validated = {"cross_validation": {Forest.name: forest, Boosting.name: boosting}, "oob_accuracy": accuracy}
-    log.info("Validation: %s", validated)
-    return validated

@@ -8,7 +8,7 @@ from metersift.ml.learners import BOOSTING, FOREST, Learner
 from metersift.ml.model import FraudModel
 from metersift.ml.preparation import numeric_preparation
 from metersift.operators.monitoring import with_decisions
-from metersift.plans import scoring, table_training, training
+from metersift.plans import model_selection, scoring, table_training, training
 from metersift.plans.end_to_end import run_end_to_end
 from metersift.plans.feature_table import FEATURE_TABLE
 from metersift.plans.loading import read_training_tables
@@ -52,7 +52,7 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job on the client features and return its comparison of both models."""
     output = scratch_folder(spark, "training")
     run_feature_job(spark, data_dir, output)
-    return training.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME)
+    return model_selection.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME)
 
 
 def train_forest_on_labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:

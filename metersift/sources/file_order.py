@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metersift.functions.sql import aggregate, quote
 from metersift.operators.lookup import attach
-from metersift.runtime import checkpoint
+from metersift.runtime import checkpoint, materialize
 
 
 def number_rows(scan: DataFrame, column: str, per_file: bool = False) -> DataFrame:
@@ -12,11 +12,13 @@ def number_rows(scan: DataFrame, column: str, per_file: bool = False) -> DataFra
 
     Only one row per file split is sorted, so a huge file is still read and numbered in parallel.
     """
-    rows = scan.selectExpr(
+    placed = scan.selectExpr(
         "*",
         "struct(_metadata.file_path, _metadata.file_block_start) AS _split",
         "monotonically_increasing_id() AS _position",
     )
+    # Splits and positions depend on the executors at hand, so they are fixed before anything relies on them.
+    rows = materialize(placed, "file_rows")
     window = f"{'PARTITION BY _split.file_path' if per_file else ''} ORDER BY _split"
     splits = aggregate(rows, ["_split"], {"row_count": "count(*)", "last": "max(_position)"})
     shifts = splits.selectExpr("_split", f"sum(row_count) OVER ({window}) - last AS _shift")

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from metersift.functions.sql import listed
 from metersift.sources.documents import publish_version, read_latest
 
-# A keyed table with more parts than this is rewritten as one, which bounds the cost of reading it.
-MAX_PARTS = 16
+# This many parts that each stand for equally many runs are rewritten as one. Both the parts of a table and
+# the rewrites of a row then grow only with the logarithm of the number of runs.
+PARTS_PER_FOLD = 16
 
 
 class Ledger:
@@ -36,26 +37,21 @@ class Ledger:
         """A table's current rows; with ``among``, which holds key columns, only those that it lists."""
         if table not in self._tables:
             raise FileNotFoundError(f"No run has stored a table {table!r} in {self._root}")
-        entry = self._tables[table]
-        rows = self._read_parts(entry["parts"], entry["schema"])
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if entry["keys"] and len(entry["parts"]) > 1:
-            age = f"row_number() OVER (PARTITION BY {listed(entry['keys'])} ORDER BY _commit DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        return rows.drop("_commit", "_age")
+        return self._read(self._tables[table], self._tables[table]["parts"], among)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        return self._add_part(table, rows, keys=[])
+        return self.upsert(table, rows, keys=[])
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace rows by key, once per table and commit, and return them as stored."""
-        stored = self._add_part(table, rows, list(keys))
-        if len(self._tables[table]["parts"]) > MAX_PARTS:
-            current = self.read(table)
-            del self._tables[table]
-            self._add_part(table, current, list(keys))
+        entry = self._tables.setdefault(table, {"keys": list(keys), "schema": rows.schema.jsonValue(), "parts": []})
+        parts = entry["parts"]
+        parts.append(self._write(table, rows, runs=1))
+        stored = self._read(entry, parts[-1:])
+        while len(parts) >= PARTS_PER_FOLD and parts[-PARTS_PER_FOLD]["runs"] == parts[-1]["runs"]:
+            folded = self._read(entry, parts[-PARTS_PER_FOLD:])
+            parts[-PARTS_PER_FOLD:] = [self._write(table, folded, runs=PARTS_PER_FOLD * parts[-1]["runs"])]
         return stored
 
     def commit(self, **progress: Any) -> None:
@@ -65,16 +61,18 @@ class Ledger:
         publish_version(self._spark, f"{self._root}/commits", self._commits + 1, head)
         self._commits += 1
 
-    def _add_part(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, runs: int) -> dict:
         number = self._commits + 1
-        part = f"{table}/{number:08d}-{uuid.uuid4().hex}"
-        stamped = rows.selectExpr("*", f"{number}L AS _commit")
-        stamped.write.parquet(f"{self._root}/{part}")
-        earlier = self._tables[table]["parts"] if table in self._tables else []
-        schema = stamped.schema.jsonValue()
-        self._tables[table] = {"keys": keys, "parts": [*earlier, part], "schema": schema}
-        return self._read_parts([part], schema).drop("_commit")
+        folder = f"{table}/{number:08d}-{uuid.uuid4().hex}"
+        rows.selectExpr("*", f"{number}L AS _commit").write.parquet(f"{self._root}/{folder}")
+        return {"folder": folder, "runs": runs}
 
-    def _read_parts(self, parts: Sequence[str], schema: dict) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(f"{self._root}/{part}" for part in parts))
+    def _read(self, entry: dict, parts: Sequence[dict], among: DataFrame | None = None) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(entry["schema"]).add("_commit", "long"))
+        rows = reader.parquet(*(f"{self._root}/{part['folder']}" for part in parts))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if entry["keys"] and len(parts) > 1:
+            age = f"row_number() OVER (PARTITION BY {listed(entry['keys'])} ORDER BY _commit DESC)"
+            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        return rows.drop("_commit", "_age")

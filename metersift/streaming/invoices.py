@@ -54,12 +54,11 @@ def serving_statistics(invoices: DataFrame) -> StreamJob:
     """
     keyed = invoices.where("client_id IS NOT NULL")
     varied = statistics.of_kind(statistics.SERVING, statistics.Kind.DISTINCT)
-    pairs = ", ".join(f"'{name}', {column}" for name, column in varied.items())
-    codes = keyed.selectExpr("client_id", f"stack({len(varied)}, {pairs}) AS (sighting, code)")
+    codes = keyed.unpivot("client_id", list(varied.values()), "sighting", "code")
     events = keyed.unionByName(codes.where("code IS NOT NULL").dropDuplicates(), allowMissingColumns=True)
     figures = {
         **{feature.name: feature.sql for feature in statistics.SERVING},
-        **{name: f"count_if(sighting = '{name}')" for name in varied},
+        **{name: f"count_if(sighting = '{column}')" for name, column in varied.items()},
         "billing_frequency": "count_if(sighting IS NULL)",
     }
     return StreamJob.upserting(zero_undefined(aggregate(events, ["client_id"], figures)), ["client_id"])

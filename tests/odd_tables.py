@@ -38,7 +38,8 @@ def write_odd_tables(folder):
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types.items()})
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
 
-    delivered_client = {"row_id": "bigint", **{name: kind for name, kind in CLIENTS.columns.items() if name != "target"}}
+    delivered_client = {"row_id": "bigint", **CLIENTS.columns}
+    del delivered_client["target"]
     raw_client = {name.replace("district", "disrict"): kind for name, kind in delivered_client.items()}
     write("client_train", {**raw_client, "target": "int"}, _clients(rng))
     write("client_test", raw_client, [{**client, "region": rng.choice([101, 999])} for client in _clients(rng)])

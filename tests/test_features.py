@@ -35,7 +35,7 @@ def bills(client, totals, **columns):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_hand_worked_histories(spark):
-    rows = [bill for name, (totals, months, _) in HISTORIES.items() for bill in bills(name, totals, months_number=months)]
+    rows = [row for name, (totals, months, _) in HISTORIES.items() for row in bills(name, totals, months_number=months)]
     table = features.customer_features(merge_invoices(invoices_of(spark, rows), clients_of(spark, [])), AS_OF)
     for name, row in by_key(table, "client_id").items():
         assert row[-4:] == pytest.approx(HISTORIES[name][2]), name
@@ -77,7 +77,7 @@ def test_temporal_features_skip_bad_dates(spark):
 
 
 def test_each_attribute_is_its_first_known_value(spark):
-    rows = [{"client_id": "a", "region": 1}, {"client_id": "a", "region": 2, "target": 1}, {"client_id": "a", "target": 0}]
+    rows = [{"client_id": "a", **known} for known in ({"region": 1}, {"region": 2, "target": 1}, {"target": 0})]
     assert resolve_clients(clients_of(spark, rows).repartition(3), ["region", "target"]).collect() == [("a", 1, 1)]
 
 

@@ -20,7 +20,8 @@ def test_dates_must_be_written_exactly_and_exist(spark):
     march = dict.fromkeys(["2019-03-05", "2019-03-05 23:59:59", "5/3/2019", "05/03/2019"], date(2019, 3, 5))
     far = {"29/2/2020": date(2020, 2, 29), "1582-10-10": date(1582, 10, 10), "9999-12-31": date(9999, 12, 31)}
     impossible = ["2019-02-30", "12/25/2017", "29/2/1900", "0000-01-01", "2019-03-05 24:00:00", "2019-03-05 10:00:60"]
-    misspelled = [None, "", "2019", "2019-3-5", " 2019-03-05", "2019-03-05\n", "2019-03-05T10:00:00", "5/3/19", "٥/٣/٢٠١٩"]
+    misspelled = [None, "", "2019", "2019-3-5", " 2019-03-05", "2019-03-05\n", "2019-03-05T10:00:00", "5/3/19"]
+    misspelled.append("٥/٣/٢٠١٩")
     check(spark, dates.parse_date("x"), march | far | dict.fromkeys(impossible + misspelled))
 
 
@@ -45,7 +46,8 @@ def test_integers_fit_32_bits(spark):
 
 def test_doubles_are_finite_decimals(spark):
     readable = {"1.5": 1.5, " -1E2 ": -100, ".5": 0.5, "5.": 5}
-    check(spark, numbers.parse_double("x"), readable | dict.fromkeys(["1e999", "NaN", "inf", "1d", "0x1p3", "1,5", "."]))
+    junk = ["1e999", "NaN", "inf", "1d", "0x1p3", "1,5", "."]
+    check(spark, numbers.parse_double("x"), readable | dict.fromkeys(junk))
 
 
 def test_absurd_magnitudes_are_zeroed_not_clipped(spark):

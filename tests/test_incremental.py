@@ -58,7 +58,8 @@ def test_rescoring_equals_scoring_everything_at_once(spark, odd_dir, tmp_path):
 
     billed = invoices.groupBy("client_id").agg({"*": "count", "batch_id": "max"})
     at_once = scoring.predict_fraud(model, invoices, clients, RUN_TIME).join(billed, "client_id")
-    assert_same_rows(risk.collect(), at_once.select("client_id", "count(1)", "max(batch_id)", *risk.columns[3:]).collect())
+    expected = at_once.select("client_id", "count(1)", "max(batch_id)", *risk.columns[3:])
+    assert_same_rows(risk.collect(), expected.collect())
     assert risk.select("fraud_probability").distinct().count() > 10
     with pytest.raises(ValueError, match="another model"):
         incremental.rescore_changed_clients(other, invoices, clients, f"{tmp_path}/risk")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from metersift.functions.csv_text import split_fields, unquote
+from metersift.functions.csv_text import split_fields
 from metersift.operators.csv_lines import OUTCOMES
 from metersift.plans.ingest import CLIENT_FILES, ingest_folder, ingest_lines
 from metersift.queries import ingest
@@ -62,7 +62,8 @@ def judge_all(spark, folder):
         names = parse(header) or []
         for text in texts:
             fields = parse(text)
-            fits = [text in ("", header), "client_id" not in names, fields is None, len(fields or []) > len(names), True]
+            too_many = len(fields or []) > len(names)
+            fits = [text in ("", header), "client_id" not in names, fields is None, too_many, True]
             yield file_name, names, OUTCOMES[fits.index(True)], fields
 
 
@@ -83,12 +84,14 @@ def lines_of(spark, files):
 def test_every_short_line_splits_as_it_does_character_by_character(spark):
     lines = ["".join(line) for length in range(8) for line in itertools.product('a,"', repeat=length)]
     lines += ['"' + 'long "" note, ' * 20_000 + '"', ",".join(['"x"'] * 20_000)]
-    split = small_frame(spark, zip(lines), "line string").selectExpr(f"transform({split_fields('line')}, f -> {unquote('f')})")
+    split = small_frame(spark, zip(lines), "line string").selectExpr(split_fields("line"))
     assert [row[0] for row in split.collect()] == [parse(line) for line in lines]
     assert all(parse(line) in (None, next(csv.reader([line]))) for line in lines[1:-2])
 
 
-@pytest.mark.parametrize(("query", "kind"), [(ingest.ingest_invoice_files, "invoice"), (ingest.ingest_client_files, "client")])
+@pytest.mark.parametrize(
+    ("query", "kind"), [(ingest.ingest_invoice_files, "invoice"), (ingest.ingest_client_files, "client")]
+)
 def test_loaded_rows_equal_a_line_by_line_reading(spark, learnable_dir, query, kind):
     loaded, expected = query(spark, learnable_dir), []
     for file_name, names, outcome, fields in judge_all(spark, learnable_dir):
@@ -114,7 +117,8 @@ def test_broken_lines_are_quarantined_and_a_rerun_loads_nothing_twice(spark, tmp
         stored = ingest_lines(lines_of(spark, FILES), CLIENT_FILES, str(tmp_path))
         assert_same_rows(
             stored.rows.select("client_id", "district", "region").collect(),
-            [('x,"y"', 60, 1), (" short\\", None, None), (None, None, 1), *[("both", 2, None)] * 2, ("short", None, None)],
+            [('x,"y"', 60, 1), (" short\\", None, None), (None, None, 1)]
+            + [("both", 2, None), ("both", 2, None), ("short", None, None)],
         )
         assert_same_rows(
             stored.quarantine.selectExpr("left(file_name, 1)", "line_no", "reason").collect(),

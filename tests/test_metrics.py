@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
@@ -18,7 +17,8 @@ def scored(spark, rows):
 
 
 def test_hand_worked_metrics(spark):
-    scores = scored(spark, [("m", 0.9, 1), ("m", 0.9, 0), ("m", 0.5, 1), ("m", 0.1, 0), ("m", None, 1), ("m", 0.9, None)])
+    outcomes = [(0.9, 1), (0.9, 0), (0.5, 1), (0.1, 0), (None, 1), (0.9, None)]
+    scores = scored(spark, [("m", *outcome) for outcome in outcomes])
     row = metrics.evaluate(scores, []).select(*metrics.CELLS, *metrics.HEADLINE_METRICS).first()
     assert tuple(row) == pytest.approx((1, 1, 1, 1, 0.5, 0.5, 0.5, 0.5, 0.625, 2 / 3))
     curve = metrics.pr_curve(scores, ["model"]).orderBy("flagged").select("threshold", "recall", "precision")
@@ -63,9 +63,9 @@ def test_the_estimated_roc_area_holds_for_tied_crowded_and_inverted_scores(spark
 def test_the_estimated_roc_area_is_null_exactly_when_the_true_one_is(spark, odd_dir):
     exact = by_key(evaluation.roc_auc(spark, odd_dir), "model")
     estimated = by_key(evaluation.approx_roc_auc(spark, odd_dir), "model")
-    assert {model: row[1:] for model, row in estimated.items()} == {
-        model: pytest.approx(row[1:], rel=0.005) for model, row in exact.items()
-    }
+    assert estimated.keys() == exact.keys()
+    for model, row in exact.items():
+        assert estimated[model].roc_auc == (None if row.roc_auc is None else pytest.approx(row.roc_auc, rel=0.005))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "learnable_dir"])

@@ -121,7 +121,8 @@ def test_the_loss_curve_ends_at_the_log_loss_of_the_final_model(rows):
     assert list(curve.index[curve.is_best]) == [curve.test_logloss.idxmin()]
 
     split = numeric_preparation(MEASURES).transform(stratified_split(rows, [PROFILE_KEY]))
-    scores = with_probability(BOOSTING.fit(split.where("split = 'train'"), [PROFILE_KEY]), split).drop("features").toPandas()
+    classifier = BOOSTING.fit(split.where("split = 'train'"), [PROFILE_KEY])
+    scores = with_probability(classifier, split).drop("features").toPandas()
     losses = -np.log(scores.fraud_probability.where(scores.target == 1, 1 - scores.fraud_probability))
     for name, loss in losses.groupby(scores.split).mean().items():
         assert curve[f"{name}_logloss"].iloc[-1] == pytest.approx(loss)

@@ -19,8 +19,8 @@ RNG = np.random.default_rng(3)
 CLOUDS = {
     "uniform": RNG.random((1500, 9)),
     "grid with ties": RNG.integers(0, 7, (1500, 3)).astype(float),
-    "a third are copies": np.where(RNG.random((1500, 1)) < 1 / 3, RNG.choice([0.0, -0.0], (1500, 4)), RNG.normal(size=(1500, 4))),
-    "outliers": np.where(RNG.random((1500, 5)) < 0.002, RNG.choice([1e11, -4e12], (1500, 5)), RNG.normal(size=(1500, 5))),
+    "a third are copies": RNG.normal(size=(1500, 4)) * (RNG.random((1500, 1)) > 1 / 3),
+    "outliers": RNG.normal(size=(1500, 5)) + RNG.choice([0, 1e11, -4e12], (1500, 5), p=[0.998, 0.001, 0.001]),
     "all equal": np.ones((300, 2)),
     "three rows": np.array([[0.0], [1.0], [5.0]]),
     "one row": np.zeros((1, 2)),

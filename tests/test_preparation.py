@@ -26,6 +26,12 @@ def test_hand_worked_robust_scaling_survives_storage(spark, tmp_path):
     assert list(scaled.first().features) == pytest.approx([26 / 11.5, 9])
 
 
+def test_the_scaler_can_settle_for_estimated_quartiles(spark):
+    table = spark.range(1, 10_002).selectExpr("double(id) AS x")
+    scaled = QuartileScaler(inputCols=["x"], approximate=True).fit(table).transform(table)
+    assert tuple(scaled.selectExpr("min(x)", "max(x)").first()) == pytest.approx((-1, 1), abs=0.002)
+
+
 def test_without_rows_to_learn_from_nothing_fails(spark):
     table = small_frame(spark, [(1, "a", 5.0)], "id int, plan string, x double")
     nothing = table.where("false")
@@ -48,7 +54,8 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, learnable_dir):
 
 
 def test_sanitizing_reads_every_type_and_fills_in_missing_columns(spark):
-    table = small_frame(spark, [(date(1970, 1, 3), "1970-01-04", True, 7)], "day date, text string, flag boolean, n int")
+    row = (date(1970, 1, 3), "1970-01-04", True, 7)
+    table = small_frame(spark, [row], "day date, text string, flag boolean, n int")
     clean = columns.sanitize(table, ["day", "text", "flag", "N", "absent"], single_precision=True)
     assert clean.first().asDict() == {"day": 2, "text": 3, "flag": 1, "N": 0, "absent": 0}
 
@@ -79,7 +86,8 @@ def test_selection_order(spark):
     assert found == pytest.approx({"constant": None, "weak": 0.375, "tie_b": 24, "tie_a": 24, "separating": None})
     assert selection.best_features(scores, list(features), 2) == ["tie_a", "separating"]
     assert selection.best_features(scores, list(features), 4) == ["weak", "tie_b", "tie_a", "separating"]
-    assert {row.f_score for row in selection.anova_scores(table.where("target = 1"), list(features)).collect()} == {None}
+    one_label = selection.anova_scores(table.where("target = 1"), list(features))
+    assert {row.f_score for row in one_label.collect()} == {None}
 
 
 def test_client_feature_scores_equal_the_textbook_formula(spark, sample_dir):

@@ -35,7 +35,8 @@ def test_a_small_input_is_one_slice(spark):
 def test_running_totals_equal_a_window_over_the_whole_group(skewed):
     rows = skewed.where("id < 3000").selectExpr("*", "id % 7 AS x")
     expected = rows.selectExpr("*", "sum(x) OVER (PARTITION BY key ORDER BY id)", "sum(x) OVER (PARTITION BY key)")
-    assert_same_rows(running_totals(with_slice(rows, ["key", "id"]), ["key"], ["id"], ["x"]).collect(), expected.collect())
+    totals = running_totals(with_slice(rows, ["key", "id"]), ["key"], ["id"], ["x"])
+    assert_same_rows(totals.collect(), expected.collect())
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -54,7 +54,8 @@ def test_a_report_replaces_the_earlier_one_and_loses_nothing(spark, tmp_path, na
     schema = "model string, score double, best boolean, at timestamp_ntz"
     rows = [("", 1 / 3, True, datetime(2024, 3, 31, 2, 30, 0, 1)), ('a,"b"', None, False, None)]
     reports.write_report(small_frame(spark, [("old", 0.0, True, None)], schema), f"{tmp_path}/{name}", "model")
-    assert sorted(reports.write_report(small_frame(spark, rows, schema), f"{tmp_path}/{name}", "model").collect()) == rows
+    stored = reports.write_report(small_frame(spark, rows, schema), f"{tmp_path}/{name}", "model")
+    assert sorted(stored.collect()) == rows
 
 
 def test_rewriting_a_batch_replaces_it_and_leaves_the_others_alone(spark, tmp_path):
@@ -89,13 +90,15 @@ def test_of_two_concurrent_runs_the_second_fails(spark, tmp_path):
     assert Ledger(spark, str(tmp_path)).progress == {"by": "first"}
 
 
-def test_many_upserts_are_folded_into_one_part(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger, "MAX_PARTS", 2)
+def test_the_parts_of_many_runs_are_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "PARTS_PER_FOLD", 2)
     store = Ledger(spark, str(tmp_path))
-    for step in range(4):
+    for step in range(5):
         store.upsert("t", pairs(spark, [("always", step), (f"at {step}", step)]), ["batch_id"])
+        store.append("log", pairs(spark, [("always", step)]))
         store.commit()
-    assert_same_rows(store.read("t").collect(), [("always", 3), *((f"at {step}", step) for step in range(4))])
+    assert_same_rows(store.read("log").collect(), [("always", step) for step in range(5)])
+    assert_same_rows(store.read("t").collect(), [("always", 4), *((f"at {step}", step) for step in range(5))])
     assert len({Path(file).parent for file in store.read("t").inputFiles()}) == 2
 
 

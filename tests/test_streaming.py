@@ -64,7 +64,8 @@ def test_a_late_invoice_splits_a_streak_and_undoes_a_drop(spark, tmp_path):
         return sorted(result.drop("consumption_trend").collect())
 
     far = 10**12
-    assert deliver(("a", 1, 0), ("a", far, 0), ("b", 3, 100), ("b", 5, 25), ("b", 6, 25)) == [("a", 2, 0, 2), ("b", 3, 0.75, 0)]
+    on_time = [("a", 1, 0), ("a", far, 0), ("b", 3, 100), ("b", 5, 25), ("b", 6, 25)]
+    assert deliver(*on_time) == [("a", 2, 0, 2), ("b", 3, 0.75, 0)]
     assert deliver(("a", 2, -1), ("a", far, 0), ("b", 4, 50)) == [("a", 3, 0, 1), ("b", 4, 0.5, 0)]
 
 
