@@ -21,7 +21,8 @@ from metersift.schemas import INVOICES
 from metersift.sources.tables import conform, read_clients, read_invoices, read_path
 from metersift.streaming import invoices as invoice_streams
 from metersift.streaming import scores as score_streams
-from metersift.streaming.io import DELIVERED_INVOICE_SCHEMA, SCORE_SCHEMA, StreamJob, watch_folder
+from metersift.streaming.feeds import DELIVERED_INVOICE_SCHEMA, SCORE_SCHEMA, watch_folder
+from metersift.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -106,8 +107,7 @@ def score(spark: SparkSession, args: Arguments) -> None:
 @_command("model", "key", "threshold")
 def score_table(spark: SparkSession, args: Arguments) -> None:
     """Score every row of the ready feature table INPUT."""
-    output = f"{args.output}/predictions.parquet"
-    scoring.predict_batch(read_path(spark, args.input), args.key, args.model, output, args.threshold)
+    scoring.predict_batch(read_path(spark, args.input), args.key, args.model, args.output, args.threshold)
 
 
 @_command("run-time", "threshold", "baseline")
@@ -178,7 +178,7 @@ def stream_sequences(spark: SparkSession, args: Arguments) -> None:
 @_command("model", "key", "threshold", "every")
 def stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Score the feature rows that arrive in INPUT, which must already hold one file."""
-    rows = watch_folder(spark, args.input, spark.read.parquet(args.input).schema)
+    rows = watch_folder(spark, args.input, spark.read.parquet(args.input).schema.toDDL())
     _follow(score_streams.score_rows(rows, args.key, args.model, args.threshold), args)
 
 

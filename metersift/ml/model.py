@@ -15,7 +15,7 @@ from metersift.functions.sql import listed
 from metersift.ml.learners import Classifier, Learner, with_probability
 from metersift.ml.preparation import Preparation
 from metersift.runtime import small_frame
-from metersift.sources.documents import count_documents, publish_version, read_latest
+from metersift.sources.documents import publish_version, read_latest
 
 
 class ModelUnavailableError(RuntimeError):
@@ -71,8 +71,8 @@ class FraudModel:
         """
         folder = f"pipelines/{uuid.uuid4().hex}"
         PipelineModel([*self.preparation.stages, self.classifier]).save(f"{path}/{folder}")
-        version = count_documents(spark, f"{path}/manifests") + 1
-        publish_version(spark, f"{path}/manifests", version, {**self.manifest, "pipeline": folder})
+        latest, _ = read_latest(spark, f"{path}/manifests")
+        publish_version(spark, f"{path}/manifests", latest + 1, {**self.manifest, "pipeline": folder})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metersift.functions.draws import SEED, draw, uniform
 from metersift.functions.risk import IS_LABELLED
 from metersift.functions.sql import aggregate, aliased, double, listed, quote
-from metersift.operators.ordering import SLICE, values_at_ranks
+from metersift.operators.ordering import MAX_SLICES, SLICE, values_at_ranks
 from metersift.runtime import parallelism
 
 TEST_SHARE = 0.2
@@ -36,7 +36,7 @@ class LabelCounts(NamedTuple):
 
     def balanced_weight(self) -> str:
         """SQL for a weight that gives each label half of the total."""
-        return f"{double(sum(self))} / (2 * IF(target = 1, {self.fraud}L, {self.honest}L))"
+        return f"try_divide({sum(self)}L, 2 * IF(target = 1, {self.fraud}L, {self.honest}L))"
 
     def boosting_weight(self) -> str:
         """SQL for a weight that raises fraud rows to the total of the honest ones."""
@@ -67,7 +67,7 @@ def deal(rows: DataFrame, keys: Sequence[str], starts: Sequence[str], purpose: s
             ``target`` and ``group_size``, the number of rows with that label.
     """
     ticket = f"struct({draw(keys, purpose, seed)} AS _draw, {listed(keys)})"
-    bits = (_SLICES_PER_TASK * parallelism(rows.sparkSession)).bit_length()
+    bits = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES).bit_length()
     tickets = rows.selectExpr("target", f"{ticket} AS _ticket")
     sliced = tickets.selectExpr("*", f"shiftright(_ticket._draw, {64 - bits}) AS {SLICE}")
     firsts = values_at_ranks(sliced, ["target"], ["_ticket"], f"array({', '.join(starts)})")

@@ -116,14 +116,17 @@ def per_client(invoices: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per non-null ``client_id`` with ``features``; undefined statistics are null.
 
     Aggregates combine before the shuffle and hold constant state, so a huge account costs no more than
-    many small ones. Distinct counts multiply their input rows, so they get a narrow branch of their own;
-    both branches end partitioned by client and join without another shuffle.
+    many small ones. Several distinct counts multiply their input rows, so they get a narrow branch of their
+    own; both branches end partitioned by client and join without another shuffle.
     """
     keyed = invoices.where("client_id IS NOT NULL")
-    table = aggregate(keyed, ["client_id"], of_kind(features, Kind.AGGREGATE))
-    if varied := of_kind(features, Kind.DISTINCT):
-        counts = {name: f"count(DISTINCT {column})" for name, column in varied.items()}
-        table = table.join(aggregate(keyed, ["client_id"], counts), "client_id", "left")
+    plain = of_kind(features, Kind.AGGREGATE)
+    distinct = {name: f"count(DISTINCT {column})" for name, column in of_kind(features, Kind.DISTINCT).items()}
+    if len(distinct) > 1:
+        varieties = aggregate(keyed, ["client_id"], distinct)
+        table = aggregate(keyed, ["client_id"], plain).join(varieties, "client_id", "left")
+    else:
+        table = aggregate(keyed, ["client_id"], plain | distinct)
     columns = {feature.name: feature.name for feature in features} | of_kind(features, Kind.DERIVED)
     return table.selectExpr("client_id", *aliased(columns))
 

@@ -1,5 +1,7 @@
 """Queries that replay a table through a streaming job and return what the job has stored at the end."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metersift.queries.common import DECISIONS_SQL, DELIVERED_CLIENTS_SQL, DELIVERED_SQL, PROFILE_KEY, usage_profiles
@@ -8,19 +10,26 @@ from metersift.queries.models import store_profile_model
 from metersift.queries.monitoring import LOG_FIGURES_SQL
 from metersift.runtime import scratch_folder
 from metersift.schemas import INVOICES
-from metersift.sources.tables import conform, read_clients
+from metersift.sources.tables import conform, find_table, read_clients
 from metersift.streaming import invoices, scores
-from metersift.streaming.io import DELIVERED_INVOICE_SCHEMA, SCORE_SCHEMA, replay_table
+from metersift.streaming.feeds import DELIVERED_INVOICE_SCHEMA, SCORE_SCHEMA, backfill
+from metersift.streaming.job import StreamJob
+
+Job = Callable[[DataFrame], StreamJob]
+
+
+def _replay(spark: SparkSession, data_dir: str, table: str, schema: str, job: Job) -> DataFrame:
+    return backfill(spark, find_table(spark, data_dir, table), schema, job, scratch_folder(spark, "stream"))
 
 
-def _invoice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(replay_table(spark, data_dir, "invoice_data", DELIVERED_INVOICE_SCHEMA), INVOICES)
+def _replay_invoices(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
+    return _replay(spark, data_dir, "invoice_data", DELIVERED_INVOICE_SCHEMA, lambda rows: job(conform(rows, INVOICES)))
 
 
 def stream_merge_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land delivered invoices exactly once, with their client's codes and their total."""
-    job = invoices.land_invoices(_invoice_stream(spark, data_dir), read_clients(spark, data_dir, "client_data"))
-    return job.catch_up(scratch_folder(spark, "landed_invoices"))
+    clients = read_clients(spark, data_dir, "client_data")
+    return _replay_invoices(spark, data_dir, lambda arriving: invoices.land_invoices(arriving, clients))
 
 
 LANDED_INVOICES_SQL = f"""
@@ -30,7 +39,7 @@ FROM {DELIVERED_SQL} LEFT JOIN {DELIVERED_CLIENTS_SQL} USING (client_id)"""
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the quality of arriving invoices hour by hour."""
-    return invoices.quality_counters(_invoice_stream(spark, data_dir)).catch_up(scratch_folder(spark, "quality"))
+    return _replay_invoices(spark, data_dir, invoices.quality_counters)
 
 
 HOURLY_QUALITY_SQL = f"""
@@ -44,12 +53,12 @@ FROM {DELIVERED_SQL} GROUP BY ALL"""
 
 def stream_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every client's scoring statistics up to date from the invoice stream."""
-    return invoices.serving_statistics(_invoice_stream(spark, data_dir)).catch_up(scratch_folder(spark, "serving"))
+    return _replay_invoices(spark, data_dir, invoices.serving_statistics)
 
 
 def stream_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track drops, trend and zero streaks per client although invoices arrive late and twice."""
-    return invoices.sequence_signals(_invoice_stream(spark, data_dir)).catch_up(scratch_folder(spark, "sequences"))
+    return _replay_invoices(spark, data_dir, invoices.sequence_signals)
 
 
 DELIVERED_SEQUENCES_SQL = "SELECT * FROM " + sequence_sql(f"(SELECT DISTINCT ON (invoice_id) * FROM {DELIVERED_SQL})")
@@ -57,8 +66,7 @@ DELIVERED_SEQUENCES_SQL = "SELECT * FROM " + sequence_sql(f"(SELECT DISTINCT ON
 
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor a stream of scores for drift, per model and day."""
-    job = scores.daily_drift(replay_table(spark, data_dir, "score_history", SCORE_SCHEMA))
-    return job.catch_up(scratch_folder(spark, "daily_drift"))
+    return _replay(spark, data_dir, "score_history", SCORE_SCHEMA, scores.daily_drift)
 
 
 DAILY_DRIFT_SQL = f"""
@@ -67,6 +75,5 @@ SELECT model, scored_at::DATE AS score_date, {LOG_FIGURES_SQL} FROM {DECISIONS_S
 
 def stream_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score usage profiles, which arrive without their label, with a stored model and band them by risk."""
-    rows = replay_table(spark, data_dir, "usage_profiles", usage_profiles(spark, data_dir).drop("target").schema)
-    job = scores.score_rows(rows, PROFILE_KEY, store_profile_model(spark, data_dir))
-    return job.catch_up(scratch_folder(spark, "scored_profiles"))
+    schema, model = usage_profiles(spark, data_dir).drop("target").schema.toDDL(), store_profile_model(spark, data_dir)
+    return _replay(spark, data_dir, "usage_profiles", schema, lambda rows: scores.score_rows(rows, PROFILE_KEY, model))

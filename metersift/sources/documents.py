@@ -18,12 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def count_documents(spark: SparkSession, folder: str) -> int:
-    """The number of complete documents in ``folder``; 0 if there is no such folder."""
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of files and folders in ``folder`` whose name matches a glob; 0 if there is no such folder."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return 0
-    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("*.json")))
+    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
@@ -60,7 +60,7 @@ def publish_document(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[int, Any]:
     """The number and content of the newest version in a folder of versions; ``(0, None)`` if it is empty."""
-    number = count_documents(spark, folder)
+    number = count_entries(spark, folder, "*.json")
     return number, read_document(spark, f"{folder}/{number:08d}.json") if number else None
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from metersift.runtime import collect_at_most
 from metersift.sources.documents import exists
-from metersift.sources.tables import TIME_FORMAT, is_csv, write_table
+from metersift.sources.tables import TIME_FORMAT, is_csv, replacing, write_table
 
 MAX_REPORT_RECORDS = 100_000
 
@@ -27,7 +27,7 @@ def write_report(report: DataFrame, path: str, order_by: str) -> DataFrame:
     report = report.orderBy(order_by)
     if is_csv(path):
         return write_table(report, path)
-    report.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+    replacing(report, path).options(**_JSON_OPTIONS).json(path)
     return _read_json_like(report, path)
 
 

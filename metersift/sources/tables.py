@@ -3,12 +3,12 @@
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from metersift.functions.numbers import finite
 from metersift.functions.sql import aliased, quote
 from metersift.schemas import CLIENTS, INVOICES, MERGED, Layout, require_columns
-from metersift.sources.documents import exists
+from metersift.sources.documents import count_entries, exists
 from metersift.sources.file_order import number_rows
 
 # Quotes are doubled and spaces are data, so that awkward text survives a round trip.
@@ -53,10 +53,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_path(spark, find_table(spark, folder, name))
 
 
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``. Anything that Spark did not write is left alone."""
+    spark = frame.sparkSession
+    entries = count_entries(spark, path, "*")
+    if entries and entries > count_entries(spark, path, "{part-*,_*}"):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    return frame.write.mode("overwrite")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store a table in place of an earlier one and return it as read back."""
     reader = frame.sparkSession.read.schema(frame.schema)
-    writer = frame.write.mode("overwrite")
+    writer = replacing(frame, path)
     if is_csv(path):
         writer.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
         # With a null marker that no field has, a bare empty field is null and a quoted one empty text.

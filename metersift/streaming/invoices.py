@@ -16,7 +16,7 @@ from metersift.operators.profiling import QUALITY_COUNTS
 from metersift.runtime import checkpoint
 from metersift.schemas import CODE_LABELS
 from metersift.sources.ledger import Ledger
-from metersift.streaming.io import RESULT, StreamJob
+from metersift.streaming.job import RESULT, StreamJob
 
 # A block is this many consecutive invoice ids, and a section this many consecutive blocks.
 BLOCK_IDS = 2**12

@@ -1,51 +1,16 @@
-"""Stream sources, and a sink that stores every instalment exactly once."""
+"""Running a streaming job so that every instalment is stored exactly once."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from metersift.runtime import scratch_folder
-from metersift.schemas import INVOICES
+from metersift.runtime import configured
 from metersift.sources.ledger import Ledger
-from metersift.sources.tables import find_table, is_csv, read_path
-
-DELIVERED_INVOICE_SCHEMA = "invoice_id bigint, batch_id string, sent_at timestamp_ntz, " + ", ".join(
-    f"{name} {sql_type}" for name, sql_type in INVOICES.columns.items()
-)
-SCORE_SCHEMA = "client_id string, batch_id string, model string, fraud_probability double, scored_at timestamp_ntz"
 
 RESULT = "result"
-
-
-def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_instalment: int | None = None
-) -> DataFrame:
-    """The Parquet files that are in ``folder`` or arrive there, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_instalment} if files_per_instalment else {}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def replay_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str, instalments: int = 3
-) -> DataFrame:
-    """A stored table as a stream of several instalments, to backfill a streaming job.
-
-    A Parquet table of enough files is streamed where it lies. Any other is first copied, in its order, into
-    more files.
-    """
-    path = find_table(spark, folder, name)
-    table = read_path(spark, path)
-    files = len(table.inputFiles())
-    if files < instalments or is_csv(path):
-        path = scratch_folder(spark, name)
-        typed = table.to(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        typed.write.option("maxRecordsPerFile", math.ceil(table.count() / instalments)).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return watch_folder(spark, path, schema, math.ceil(files / instalments))
+CHECKPOINT = "checkpoint"
 
 
 @dataclass(frozen=True)
@@ -72,11 +37,13 @@ class StreamJob:
         """A job whose result follows a streaming aggregation."""
         return cls(aggregates, lambda ledger, changed: ledger.upsert(RESULT, changed, keys), "update")
 
-    def start(self, output: str, every: str | None = None) -> StreamingQuery:
+    def start(self, output: str, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start or resume at ``output``: at an interval such as ``"1 minute"``, or once over all that is there.
 
         After a stop, Spark offers the last instalment again. The ledger commits its number with its rows,
         so it is stored once whichever side of that commit the stop fell on.
+
+        ``partitions`` divides the state, for the job's whole life; by default the session's shuffle partitions do.
         """
 
         def store_once(rows: DataFrame, instalment: int) -> None:
@@ -93,11 +60,13 @@ class StreamJob:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode(self.mode).foreachBatch(store_once).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+        # A stream copies the session's settings as it starts.
+        with configured(self.changes.sparkSession, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
+            return writer.option("checkpointLocation", f"{output}/{CHECKPOINT}").start()
 
-    def catch_up(self, output: str) -> DataFrame:
+    def catch_up(self, output: str, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self.start(output).awaitTermination()
+        self.start(output, partitions=partitions).awaitTermination()
         return stored_result(self.changes.sparkSession, output)
 
 

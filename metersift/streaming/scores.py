@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from metersift.functions.risk import DECISION_THRESHOLD
 from metersift.ml.model import FraudModel
 from metersift.operators.monitoring import DEFAULT_DRIFT_RULE, LOG_FIGURES, DriftRule, prediction_log, with_decisions
-from metersift.streaming.io import StreamJob
+from metersift.streaming.job import StreamJob
 
 
 def score_rows(rows: DataFrame, key: str, model_path: str, threshold: float = DECISION_THRESHOLD) -> StreamJob:

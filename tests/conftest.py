@@ -1,12 +1,12 @@
 """The session and the tables that all tests share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from metersift.runtime import configured
 from tests.odd_tables import write_odd_tables
 
 # Every example runs Spark jobs, so there are few, each with many rows.
@@ -33,36 +33,15 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def configured(spark):
-    """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def change(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return change
-
-
 @pytest.fixture
-def as_if_large(configured):
+def as_if_large(spark):
     """Makes small inputs take the plans of large ones: many slices, salted joins, no automatic broadcast."""
     values = {
         "spark.metersift.minSliceRows": "3",
         "spark.metersift.broadcastBytes": "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with configured(values):
+    with configured(spark, values):
         yield
 
 

@@ -11,7 +11,7 @@ from metersift.functions.csv_text import split_fields
 from metersift.operators.csv_lines import OUTCOMES
 from metersift.plans.ingest import CLIENT_FILES, ingest_folder, ingest_lines
 from metersift.queries import ingest
-from metersift.runtime import small_frame
+from metersift.runtime import configured, small_frame
 from metersift.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -127,14 +127,14 @@ def test_broken_lines_are_quarantined_and_a_rerun_loads_nothing_twice(spark, tmp
         )
 
 
-def test_a_folder_is_read_in_splits_and_later_runs_add_only_what_is_new(spark, configured, tmp_path):
+def test_a_folder_is_read_in_splits_and_later_runs_add_only_what_is_new(spark, tmp_path):
     def drop(office, lines):
         (tmp_path / "drop" / office).mkdir(parents=True, exist_ok=True)
         with (tmp_path / "drop" / office / "client_data.csv").open("a", newline="") as file:
             file.writelines(f"{line}\r\n" for line in lines)
 
     def run():
-        with configured({"spark.sql.files.maxPartitionBytes": "1000"}):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
             return ingest_folder(spark, str(tmp_path / "drop"), CLIENT_FILES, str(tmp_path / "out"))
 
     drop("north", ["region,client_id", *(f"{number},c{number}" for number in range(500)), '1,"cut off'])

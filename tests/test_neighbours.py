@@ -12,6 +12,7 @@ from metersift.operators.cell_search import Cell, Regions
 from metersift.operators.neighbours import APPROXIMATE, nearest_neighbours
 from metersift.queries import sampling as queries
 from metersift.queries.common import MEASURES, labelled_measures
+from metersift.runtime import configured
 from tests.support import pairwise_distances, plan_of
 
 RNG = np.random.default_rng(3)
@@ -35,10 +36,10 @@ def as_rows(spark, points):
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_search_is_exact_across_many_cells(spark, configured, cloud):
+def test_the_search_is_exact_across_many_cells(spark, cloud):
     points = CLOUDS[cloud]
     rows, names = as_rows(spark, points)
-    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         found = nearest_neighbours(rows, ["id"], names, 3, cell_points=64)
         links = sorted(found.selectExpr("id", "rank_no", "neighbour.id", "distance").collect())
     distances = pairwise_distances(points)

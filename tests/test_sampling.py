@@ -8,6 +8,7 @@ import pytest
 
 from metersift.operators import sampling
 from metersift.queries import sampling as queries
+from metersift.runtime import configured
 
 
 def labels(spark, honest, fraud):
@@ -32,10 +33,10 @@ def test_shares_are_exact_within_each_label(spark, honest, fraud):
 @pytest.mark.parametrize(
     "operator", [sampling.stratified_split, sampling.random_split, sampling.stratified_folds, sampling.undersample]
 )
-def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, configured, operator):
+def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, operator):
     rows = labels(spark, 900, 100)
     drawn = set(operator(rows, ["id"]).collect())
-    with configured({"spark.sql.shuffle.partitions": "37"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "37"}):
         assert set(operator(rows.orderBy(-rows.id).repartition(3), ["id"]).collect()) == drawn
     assert set(operator(rows, ["id"], seed=1).collect()) != drawn
 
@@ -52,6 +53,7 @@ def test_hand_worked_weights(spark):
     weights = sampling.class_weights(labels(spark, 16, 4)).drop("id")
     assert set(weights.collect()) == {(0, 0.625, 1.0), (1, 2.5, 4.0)}
     assert set(sampling.class_weights(labels(spark, 4, 0)).drop("id").collect()) == {(0, 0.5, 1.0)}
+    assert sampling.class_weights(labels(spark, 0, 0)).collect() == []
 
 
 def test_a_missing_label_leaves_the_training_rows_as_they_are(spark):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from metersift.operators.lookup import attach, fits_broadcast
 from metersift.operators.ordering import SLICE, exact_quantiles, running_totals, with_slice
-from metersift.runtime import small_frame
+from metersift.runtime import configured, small_frame
 from tests.support import assert_same_rows, plan_of
 
 
@@ -51,9 +51,9 @@ def test_quantiles_equal_numpy(spark, seed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_join_keeps_every_pair_and_fills_tasks_evenly(spark, configured, skewed):
+def test_a_salted_join_keeps_every_pair_and_fills_tasks_evenly(spark, skewed):
     lookup = small_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("2", 4), ("unused", 5)], "key string, code int")
-    with configured({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
         joined = attach(skewed, lookup, "key", spread_by="id")
         assert_same_rows(joined.collect(), skewed.join(lookup, "key", "left").collect())
         loads = joined.selectExpr("spark_partition_id() AS task").toPandas()["task"].value_counts()
@@ -61,8 +61,8 @@ def test_a_salted_join_keeps_every_pair_and_fills_tasks_evenly(spark, configured
     assert loads.max() < loads.sum() / 5
 
 
-def test_only_a_lookup_measured_to_be_small_is_broadcast(spark, configured):
-    with configured({"spark.metersift.broadcastBytes": "10000"}):
+def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
+    with configured(spark, {"spark.metersift.broadcastBytes": "10000"}):
         assert fits_broadcast(spark.range(10).selectExpr("id", "'short' AS note"))
         assert not fits_broadcast(spark.range(10).selectExpr("id", "repeat('long', 500) AS note"))
         assert not fits_broadcast(spark.range(10_000))

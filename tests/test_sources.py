@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from metersift import runtime
-from metersift.runtime import small_frame
+from metersift.runtime import configured, small_frame
 from metersift.schemas import MissingColumnsError
 from metersift.sources import documents, ledger, reports, tables
 from metersift.sources.ledger import Ledger
@@ -20,12 +20,12 @@ def pairs(spark, rows):
     return small_frame(spark, rows, "batch_id string, value int")
 
 
-def test_csv_tables_are_read_by_name_and_numbered_in_file_order(spark, configured, tmp_path):
+def test_csv_tables_are_read_by_name_and_numbered_in_file_order(spark, tmp_path):
     folder = tmp_path / "clients.csv"
     folder.mkdir()
     for name, numbers in (("a.csv", range(1, 40)), ("b.csv", range(40, 400))):
         (folder / name).write_text("\n".join(["extra,disrict,client_id", *(f"x,{n},00{n}" for n in numbers)]))
-    with configured({"spark.sql.files.maxPartitionBytes": "700"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         clients = tables.read_clients(spark, str(tmp_path), "clients")
         rows = clients.select("row_id", "client_id", "district", "region", "extra").collect()
         last = clients.where("district = 399").first()
@@ -58,6 +58,14 @@ def test_a_report_replaces_the_earlier_one_and_loses_nothing(spark, tmp_path, na
     assert sorted(stored.collect()) == rows
 
 
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            tables.write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_rewriting_a_batch_replaces_it_and_leaves_the_others_alone(spark, tmp_path):
     schema, path = "batch_id string, value int", str(tmp_path / "predictions")
     write_predictions(pairs(spark, [("007", 1), ("007", 1), ("7", 2), ("", 3)]), path)

@@ -9,11 +9,13 @@ from metersift.queries import streams
 from metersift.queries.common import PROFILE_KEY, usage_profiles
 from metersift.queries.features import SERVING_STATISTICS_SQL
 from metersift.queries.models import store_profile_model
+from metersift.runtime import configured
 from metersift.schemas import INVOICES
 from metersift.sources.ledger import Ledger
 from metersift.sources.tables import conform, read_clients, read_table
-from metersift.streaming import invoices
-from metersift.streaming.io import DELIVERED_INVOICE_SCHEMA, replay_table, stored_result, watch_folder
+from metersift.streaming import invoices, scores
+from metersift.streaming.feeds import DELIVERED_INVOICE_SCHEMA, SCORE_SCHEMA, backfill, watch_folder
+from metersift.streaming.job import stored_result
 from tests.support import assert_matches_sql, assert_same_rows, invoices_of
 
 JOBS = {
@@ -69,12 +71,15 @@ def test_a_late_invoice_splits_a_streak_and_undoes_a_drop(spark, tmp_path):
     assert deliver(("a", 2, -1), ("a", far, 0), ("b", 4, 50)) == [("a", 3, 0, 1), ("b", 4, 0.5, 0)]
 
 
-def test_a_replay_comes_in_several_instalments(spark, sample_dir, tmp_path):
-    stream = conform(replay_table(spark, sample_dir, "invoice_data", DELIVERED_INVOICE_SCHEMA), INVOICES)
-    query = invoices.quality_counters(stream).start(str(tmp_path))
-    query.awaitTermination()
-    sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == read_table(spark, sample_dir, "invoice_data").count()
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_comes_in_instalments_and_can_be_repeated(spark, odd_dir, tmp_path, files):
+    read_table(spark, odd_dir, "score_history").repartition(files).write.parquet(f"{tmp_path}/table")
+    with configured(spark, {"spark.sql.shuffle.partitions": 200}):
+        for _ in range(2):
+            result = backfill(spark, f"{tmp_path}/table", SCORE_SCHEMA, scores.daily_drift, f"{tmp_path}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert Ledger(spark, f"{tmp_path}/out/tables").progress == {"instalment": 2}
+    assert_matches_sql(result, streams.DAILY_DRIFT_SQL, odd_dir)
 
 
 def test_streamed_scores_equal_batch_scores(spark, odd_dir):
