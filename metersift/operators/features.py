@@ -13,7 +13,7 @@ from metersift.operators.invoices import with_calendar, with_meter_values
 from metersift.operators.merge import attach_attributes, clients_of
 from metersift.operators.profiles import client_profiles, indicator_columns, learn_indicators
 from metersift.operators.sequences import billing_gaps, sequence_features
-from metersift.runtime import small_frame
+from metersift.runtime import checkpoint, small_frame
 from metersift.schemas import TIERS
 
 # The features that an analyst looks at first.
@@ -94,10 +94,13 @@ def customer_features(
         by_date: Take bills in calendar order instead of file order.
     """
     profiles = client_profiles(clients_of(merged), as_of)
-    profile = indicator_columns(profiles, learn_indicators(profiles) if indicators is None else indicators)
+    if indicators is None:
+        profiles = checkpoint(profiles)
+        indicators = learn_indicators(profiles)
+    profile = indicator_columns(profiles, indicators)
     history = statistics.per_client(with_calendar(with_meter_values(merged)), _HISTORY)
     signals = sequence_features(merged, by_date).join(billing_gaps(merged), "client_id", "left")
-    # Every branch ends partitioned by client, so the joins need no shuffle. The widest is joined last.
+    # The invoice branches end partitioned by client and are not shuffled again. The widest is joined last.
     others = profile.join(signals.selectExpr("client_id", *_SIGNALS), "client_id", "left")
     feature_set = FeatureSet.IN_DATE_ORDER if by_date else FeatureSet.IN_FILE_ORDER
     return feature_set.mark(zero_undefined(history.join(others, "client_id", "left")))

@@ -1,10 +1,12 @@
-"""A left join that stays balanced when one key holds much of the large side."""
+"""A left join that stays balanced when one key holds much of a side."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from metersift.functions.sql import aggregate, quote
+from metersift.functions.sql import aggregate, listed, quote
 from metersift.operators.ordering import SAMPLE_PER_SLICE, planning_sample
 from metersift.runtime import checkpoint
 
@@ -23,25 +25,42 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def attach(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``lookup`` to ``facts`` on ``key``.
+    """Left-join ``lookup`` to ``facts`` on ``key``. ``spread_by`` is a column that varies among a key's facts.
 
-    A lookup that is measured to be small is broadcast. Otherwise the rows of each hot key, null included,
-    are salted by the column ``spread_by``, and only those keys' lookup rows are repeated per salt.
+    A lookup that is measured to be small is broadcast. Otherwise the hot keys of either side are salted.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
-    sample = planning_sample(facts.selectExpr(f"{quote(key)} AS _hot_key"))
-    if sample is None:
-        return facts.join(lookup, key, "left")
+    hot_in_facts, hot_in_lookup = _hot_keys(facts, key), _hot_keys(lookup, key)
+    salts = []
+    if hot_in_lookup is not None:
+        salts.append("_lookup_salt")
+        lookup = _salted(lookup, key, hot_in_lookup, f"pmod(hash({listed(lookup.columns)}), _salts) AS _lookup_salt")
+        # Facts are repeated only for the salts in use; any other would leave an unmatched copy behind.
+        in_use = lookup.where("_lookup_salt IS NOT NULL").select(key, "_lookup_salt").distinct()
+        facts = facts.join(F.broadcast(in_use), key, "left").fillna(0, salts)
+        lookup = lookup.fillna(0, salts)
+    if hot_in_facts is not None:
+        salts.append("_fact_salt")
+        facts = _salted(facts, key, hot_in_facts, f"pmod(hash({quote(spread_by)}), coalesce(_salts, 1)) AS _fact_salt")
+        lookup = _salted(lookup, key, hot_in_facts, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _fact_salt")
+    return facts.join(lookup, [key, *salts], "left").drop(*salts)
+
 
-    # A hot key fills a slice of the sample, so there are no more of them than slices.
+def _hot_keys(side: DataFrame, key: str) -> DataFrame | None:
+    """The keys, null included, that fill a slice or more, with the salts they need; ``None`` if there are none.
+
+    There can be no more of them than slices, so they are safe to broadcast.
+    """
+    sample = planning_sample(side.selectExpr(f"{quote(key)} AS _hot_key"))
+    if sample is None:
+        return None
     shares = aggregate(sample, ["_hot_key"], {"_salts": f"int(2 * count(*) / {SAMPLE_PER_SLICE})"})
-    hot = F.broadcast(checkpoint(shares.where("_salts > 1")))
+    hot = checkpoint(shares.where("_salts > 1"))
+    return None if hot.isEmpty() else hot
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot, F.expr(f"{quote(key)} <=> _hot_key"), "left")
-        return marked.selectExpr(*map(quote, side.columns), f"{salt} AS _salt")
 
-    left = salted(facts, f"pmod(hash({quote(spread_by)}), coalesce(_salts, 1))")
-    right = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return left.join(right, [key, "_salt"], "left").drop("_salt")
+def _salted(side: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    """Add the SQL column ``salt``. It may use ``_salts``: how many the row's key needs, or null if it is not hot."""
+    marked = side.join(F.broadcast(hot), F.expr(f"{quote(key)} <=> _hot_key"), "left")
+    return marked.selectExpr(*map(quote, side.columns), salt)

@@ -1,14 +1,14 @@
 """Size, quality and cohort reports on the merged table.
 
-Every figure is a sum over merged rows, so invoices are first reduced to one tally per client and only the
-tallies meet the client table. That shuffles a fraction of the data and leaves no hot key in the join.
+Every figure is a sum over merged rows, so both tables are first reduced to tallies per client and only the
+tallies are joined. That shuffles a fraction of the data and leaves no hot key in the join.
 """
 
 from pyspark.sql import DataFrame
 
 from metersift.functions.billing import IS_ROLLBACK
 from metersift.functions.risk import IS_LABELLED
-from metersift.functions.sql import aggregate, aliased, stack
+from metersift.functions.sql import aggregate, aliased, stack, with_columns
 from metersift.operators.invoices import with_total_consumption
 from metersift.schemas import CLIENT_ATTRIBUTES, CLIENTS, INVOICES, TIERS
 
@@ -52,7 +52,11 @@ def basic_stats(invoices: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def merged_tallies(invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    """Counts and sums over the merged rows of each client row; the input of the reports below."""
+    """Counts and sums over the merged rows of each client; the input of the reports below.
+
+    A client's rows are told apart only by label, region and which attributes they have. ``matches`` counts
+    those that are alike, and is null if the client has none.
+    """
     tallies = {
         "row_count": "count(*)",
         **QUALITY_COUNTS,
@@ -60,7 +64,11 @@ def merged_tallies(invoices: DataFrame, clients: DataFrame) -> DataFrame:
         **{f"{name}_sum": f"sum({name})" for name in (*TIERS, "total_consumption")},
     }
     per_client = aggregate(with_total_consumption(invoices), ["client_id"], tallies)
-    return per_client.join(clients, "client_id", "left")
+    known = {f"has_{name}": f"{name} IS NOT NULL" for name in CLIENT_ATTRIBUTES}
+    variants = clients.selectExpr("client_id", "target", "region", *aliased(known))
+    counted = aggregate(variants, variants.columns, {"matches": "count(*)"})
+    repeated = {name: f"{name} * coalesce(matches, 1)" for name in tallies}
+    return with_columns(per_client.join(counted, "client_id", "left"), repeated)
 
 
 def unlabelled_rows(tallies: DataFrame) -> DataFrame:
@@ -69,8 +77,8 @@ def unlabelled_rows(tallies: DataFrame) -> DataFrame:
         "merged_rows": "true",
         "unlabelled_rows": "target IS NULL",
         "null_key_rows": "client_id IS NULL",
-        "orphan_rows": "client_id IS NOT NULL AND row_id IS NULL",
-        "null_target_rows": "row_id IS NOT NULL AND target IS NULL",
+        "orphan_rows": "client_id IS NOT NULL AND matches IS NULL",
+        "null_target_rows": "matches IS NOT NULL AND target IS NULL",
     }
     return aggregate(tallies, [], {name: _rows_where(condition) for name, condition in conditions.items()})
 
@@ -79,7 +87,7 @@ def null_counts(tallies: DataFrame) -> DataFrame:
     """The number of missing values in each column of the merged table."""
     missing = {
         **{name: f"coalesce(sum(row_count - {name}_count), 0)" for name in _INVOICE_COLUMNS},
-        **{name: _rows_where(f"{name} IS NULL") for name in CLIENT_ATTRIBUTES},
+        **{name: _rows_where(f"has_{name} IS NOT TRUE") for name in CLIENT_ATTRIBUTES},
     }
     return aggregate(tallies, [], missing).unpivot([], None, "column_name", "missing_count")
 

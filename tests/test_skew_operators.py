@@ -61,6 +61,23 @@ def test_a_salted_join_keeps_every_pair_and_fills_tasks_evenly(spark, skewed):
     assert loads.max() < loads.sum() / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(spark, skewed):
+    facts = small_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("unmatched", 4)], "key string, number int")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        joined = attach(facts, skewed, "key", spread_by="number")
+        assert_same_rows(joined.collect(), facts.join(skewed, "key", "left").collect())
+        loads = joined.selectExpr("spark_partition_id() AS task").toPandas()["task"].value_counts()
+    assert loads.max() < loads.sum() / 5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_identical_rows_that_are_hot_on_both_sides_pair_up_exactly(skewed):
+    facts, lookup = skewed.where("id < 300"), skewed.where("id < 200").selectExpr("key", "1 AS code")
+    joined = attach(facts, lookup, "key", spread_by="id")
+    assert_same_rows(joined.collect(), facts.join(lookup, "key", "left").collect())
+
+
 def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
     with configured(spark, {"spark.metersift.broadcastBytes": "10000"}):
         assert fits_broadcast(spark.range(10).selectExpr("id", "'short' AS note"))
