@@ -1,7 +1,5 @@
 """A left join that stays balanced when one key holds much of a side."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
