@@ -12,7 +12,7 @@ from metersift.functions.risk import DECISION_THRESHOLD
 from metersift.ml.learners import BOOSTING, FOREST
 from metersift.ml.model import FraudModel
 from metersift.operators.monitoring import DEFAULT_DRIFT_RULE, DriftRule, with_decisions
-from metersift.operators.neighbours import APPROXIMATE, EXACT
+from metersift.operators.neighbours import EXACT
 from metersift.operators.resampling import STRATEGIES
 from metersift.plans import end_to_end, feature_table, incremental, ingest, loading, monitoring, scoring, training
 from metersift.plans.model_selection import TrainingOptions, train_all_models
@@ -36,7 +36,7 @@ _OPTIONS = {
     "trees": {"type": int, "default": FOREST.trees, "help": "size of the forest (default: %(default)s)"},
     "rounds": {"type": int, "default": BOOSTING.rounds, "help": "boosting rounds (default: %(default)s)"},
     "strategy": {"choices": STRATEGIES, "default": "smote", "help": "how to balance labels (default: %(default)s)"},
-    "approximate": {"action": "store_true", "help": "resample with near instead of nearest neighbours"},
+    "reach": {"type": float, "default": EXACT, "help": "below 1, resample with near instead of nearest neighbours"},
     "threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "flag above this (default: %(default)s)"},
     "baseline": {"type": float, "default": DEFAULT_DRIFT_RULE.baseline, "help": "expected rate (default: %(default)s)"},
     "every": {"help": "keep running, at an interval such as '1 minute' (default: catch up and stop)"},
@@ -74,14 +74,14 @@ def features(spark: SparkSession, args: Arguments) -> None:
     feature_table.build_feature_table(spark, args.input, args.output, args.run_time.date(), args.by_date)
 
 
-@_command("run-time", "trees", "rounds", "strategy", "approximate")
+@_command("run-time", "trees", "rounds", "strategy", "reach")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit, validate and compare a forest and boosted trees on the feature table INPUT."""
     options = TrainingOptions(
         forest=replace(FOREST, trees=args.trees),
         boosting=replace(BOOSTING, rounds=args.rounds),
         strategy=args.strategy,
-        reach=APPROXIMATE if args.approximate else EXACT,
+        reach=args.reach,
     )
     train_all_models(spark, args.input, args.output, args.run_time, options)
 

@@ -42,7 +42,7 @@ def with_slice(rows: DataFrame, order: Sequence[str], like: DataFrame | None = N
     if sample is None:
         return rows.selectExpr("*", f"0 AS {SLICE}")
     spaced = f"filter(sort_array(collect_list({position})), (cut, i) -> (i + 1) % {SAMPLE_PER_SLICE} = 0)"
-    found = sample.selectExpr(f"array_distinct({spaced}) AS cuts")
+    found = sample.selectExpr(f"{spaced} AS cuts")
     text, count = found.selectExpr("to_json(cuts)", "size(cuts)").first()
     cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType)
 
