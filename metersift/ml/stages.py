@@ -73,7 +73,7 @@ class QuartileScaler(_Stage, Estimator):
     Unlike ``RobustScaler``, it interpolates exact quantiles and does not erase a column whose range is 0.
     """
 
-    approximate = Param(Params._dummy(), "approximate", "Whether to estimate the quartiles in a single scan")
+    approximate = Param(Params._dummy(), "approximate", "Whether to estimate the quartiles from sketches")
 
     def _fit(self, dataset: DataFrame) -> "QuartileScalerModel":
         columns = self.getInputCols()

@@ -20,6 +20,8 @@ CELLS = ("tp", "fp", "fn", "tn")
 # The sketch of a model: this many evenly spaced quantiles of each label's scores, each within a rank error.
 SKETCH_POINTS = 2_000
 SKETCH_RANK_ERROR = 1e-4
+# One task merges the partial sketches of this many input partitions at most.
+PARTITIONS_PER_SKETCH = 1_024
 
 _RATES = ("precision", "recall", "f1")
 
@@ -166,13 +168,15 @@ def estimate_roc_auc(scores: DataFrame, keys: Sequence[str], tolerance: float =
     """
     midpoints = ", ".join(f"{(index + 0.5) / SKETCH_POINTS}D" for index in range(SKETCH_POINTS))
     quantiles = f"percentile_approx(-fraud_probability, array({midpoints}), {round(1 / SKETCH_RANK_ERROR)})"
-    sketches = aggregate(inspected(scores), [*keys, "target"], {"row_count": "count(*)", "points": quantiles})
+    shards = inspected(scores).selectExpr("*", f"spark_partition_id() div {PARTITIONS_PER_SKETCH} AS shard")
+    sketches = aggregate(shards, [*keys, "target", "shard"], {"row_count": "count(*)", "points": quantiles})
+    # Each point weighs as much as its whole sketch has rows, which keeps all sums integers.
     points = sketches.selectExpr(*keys, "target", "row_count", "explode(points) AS descent")
-    sizes = {"positives": "max(row_count * target)", "negatives": "max(row_count * (1 - target))"}
-    levels = aggregate(points, [*keys, "descent"], {"fraud": "sum(target)", "honest": "sum(1 - target)", **sizes})
+    weights = {"fraud": "sum(row_count * target)", "honest": "sum(row_count * (1 - target))"}
+    levels = aggregate(points, [*keys, "descent"], weights)
     curve = levels.selectExpr("*", f"sum(fraud) OVER ({per_group(keys)} ORDER BY descent) AS running_fraud")
-    figures = {"positives": "max(positives)", "negatives": "max(negatives)", "roc_auc": _ROC_AUC}
-    estimates = checkpoint(aggregate(curve, keys, figures))
+    sizes = {"positives": f"sum(fraud) div {SKETCH_POINTS}", "negatives": f"sum(honest) div {SKETCH_POINTS}"}
+    estimates = checkpoint(aggregate(curve, keys, {**sizes, "roc_auc": _ROC_AUC}))
 
     error = 1 / SKETCH_POINTS + 2 * SKETCH_RANK_ERROR
     is_doubtful = f"coalesce(roc_auc < {double(error / tolerance + error)}, false)"

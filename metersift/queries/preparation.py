@@ -111,7 +111,7 @@ SELECT customer_id, {each(_ROBUST_SQL, MEASURES)} FROM {MEASURES_SQL}"""
 
 
 def approx_scaling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the medians and quartiles for robust scaling in a single scan."""
+    """Estimate the medians and quartiles for robust scaling from sketches, without a shuffle."""
     return scaling.estimate_quartiles(labelled_measures(spark, data_dir), MEASURES)
 
 

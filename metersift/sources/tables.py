@@ -40,12 +40,17 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_path(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
-    """Any stored table. CSV types are inferred unless ``csv_options`` say otherwise."""
+def _has_multi_line_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. Only files without such lines can be split among tasks."""
+    return not spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
+def read_path(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+    """Any stored table. Without ``infer_types``, the columns of a CSV table stay text."""
     if not is_csv(path):
         return spark.read.parquet(path)
-    options = {**CSV_DIALECT, "enforceSchema": False, "inferSchema": True, **csv_options}
-    return spark.read.options(**options).csv(path)
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, inferSchema=infer_types)
+    return reader.csv(path, multiLine=_has_multi_line_fields(spark, path))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,41 +89,42 @@ def conform(frame: DataFrame, layout: Layout, required: Iterable[str] = (), tabl
         if name not in frame.columns:
             frame = frame.withColumnRenamed(spelling, name)
     require_columns(frame, required, table)
-    declared = {}
-    for name, sql_type in {layout.row_number: "bigint", **layout.columns}.items():
-        value = f"try_cast({name if name in frame.columns else 'NULL'} AS {sql_type})"
-        declared[name] = finite(value) if sql_type == "double" else value
+    stored_types = dict(frame.dtypes)
+
+    def typed(name: str, sql_type: str) -> str:
+        source = name if name in stored_types else "NULL"
+        if stored_types.get(name) == "string" and sql_type in ("int", "bigint"):
+            # Tools without nullable integers export 60 as 60.0.
+            source = rf"regexp_replace({name}, r'\.0+\z', '')"
+        value = f"try_cast({source} AS {sql_type})"
+        return finite(value) if sql_type == "double" else value
+
+    columns = {layout.row_number: "bigint", **layout.columns}
+    declared = {name: typed(name, sql_type) for name, sql_type in columns.items()}
     return frame.selectExpr(*aliased(declared), *(quote(name) for name in frame.columns if name not in declared))
 
 
-def _read_declared(
-    spark: SparkSession, path: str, layout: Layout, required: Iterable[str], line_breaks: bool
-) -> DataFrame:
-    frame = read_path(spark, path, inferSchema=False, multiLine=line_breaks)
+def _read_declared(spark: SparkSession, path: str, layout: Layout, required: Iterable[str]) -> DataFrame:
+    frame = read_path(spark, path, infer_types=False)
     if layout.row_number not in frame.columns:
         frame = number_rows(frame, layout.row_number)
     return conform(frame, layout, required, path)
 
 
-def _raw_line_breaks(spark: SparkSession) -> bool:
-    """Whether fields of raw CSV tables may span lines. Off by default: such files cannot be split."""
-    return spark.conf.get("spark.metersift.csv.multiLine", "false").lower() == "true"
-
-
 def read_invoices(
     spark: SparkSession, folder: str, name: str, required: Iterable[str] = tuple(INVOICES.columns)
 ) -> DataFrame:
     """An invoice table in its declared layout. Without ``invoice_id``, rows are numbered in file order."""
-    return _read_declared(spark, find_table(spark, folder, name), INVOICES, required, _raw_line_breaks(spark))
+    return _read_declared(spark, find_table(spark, folder, name), INVOICES, required)
 
 
 def read_clients(
     spark: SparkSession, folder: str, name: str, required: Iterable[str] = ("client_id",)
 ) -> DataFrame:
     """A client table in its declared layout. Without ``row_id``, rows are numbered in file order."""
-    return _read_declared(spark, find_table(spark, folder, name), CLIENTS, required, _raw_line_breaks(spark))
+    return _read_declared(spark, find_table(spark, folder, name), CLIENTS, required)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """A stored merged table, read by column name into its declared types."""
-    return _read_declared(spark, path, MERGED, [*INVOICES.columns, "total_consumption"], line_breaks=True)
+    return _read_declared(spark, path, MERGED, [*INVOICES.columns, "total_consumption"])

@@ -39,7 +39,8 @@ def test_the_roc_area_equals_mllibs_unbinned_one(spark, learnable_dir):
     assert metrics.evaluate(scores, []).first().roc_auc == pytest.approx(evaluator.evaluate(scores))
 
 
-def test_the_estimated_roc_area_holds_for_tied_crowded_and_inverted_scores(spark):
+def test_the_estimated_roc_area_holds_for_tied_crowded_and_inverted_scores(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "PARTITIONS_PER_SKETCH", 3)
     shapes = {
         "smooth": "signal",
         "crowded": "0.5 + signal / 1e9",
@@ -47,7 +48,8 @@ def test_the_estimated_roc_area_holds_for_tied_crowded_and_inverted_scores(spark
         "constant": "0.5D",
         "inverted": "IF(id % 997 = 0, 1, 0.9 - 0.8 * target + noise / 100)",
     }
-    rows = spark.range(60_000).selectExpr("id", "int(id % 9 = 0) AS target", "pmod(hash(id), 99991) / 99991 AS noise")
+    ids = spark.range(0, 60_000, numPartitions=7)
+    rows = ids.selectExpr("id", "int(id % 9 = 0) AS target", "pmod(hash(id), 99991) / 99991 AS noise")
     pairs = ", ".join(f"'{name}', double({shape})" for name, shape in shapes.items())
     scores = rows.selectExpr("*", "noise * 0.8 + target * 0.2 AS signal").selectExpr(
         "target", f"stack({len(shapes)}, {pairs}) AS (model, fraud_probability)"

@@ -33,6 +33,12 @@ def test_csv_tables_are_read_by_name_and_numbered_in_file_order(spark, tmp_path)
     assert last.row_id == 399
 
 
+def test_csv_tables_may_have_line_breaks_and_integers_written_as_decimals(spark, tmp_path):
+    (tmp_path / "clients.csv").write_text('client_id,region,target\n"two\nlines",100.0,1.0\nb,1.5,\n')
+    clients = tables.read_clients(spark, str(tmp_path), "clients").select("row_id", "client_id", "region", "target")
+    assert_same_rows(clients.collect(), [(1, "two\nlines", 100, 1), (2, "b", None, None)])
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="invoices.parquet"):
         tables.read_invoices(spark, str(tmp_path), "invoices")
