@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_RUN = uuid.uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -33,9 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as that file system names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(location)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/metersift/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. What is put there goes when the application ends."""
+    own = f"{shared_folder(spark)}/metersift-{_RUN}"
+    file_system, location = locate(spark, own)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -46,7 +59,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide tables whose readers each need a few columns."""
-    path = scratch_folder(frame.sparkSession, purpose)
+    return _stored(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function like :func:`materialize` whose tables are removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda frame: _stored(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

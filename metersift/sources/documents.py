@@ -6,55 +6,62 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+from metersift.runtime import locate
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     """The number of files and folders in ``folder`` whose name matches a glob; 0 if there is no such folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return 0
     return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """The content of a document. Raises ``FileNotFoundError`` if there is none."""
-    file_system, location = _locate(spark, path)
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file. Raises ``FileNotFoundError`` if there is none."""
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_document(spark: SparkSession, path: str, content: Any) -> None:
-    """Write ``content`` as JSON in place of what the file held. Dates and times become ISO text."""
-    text = json.dumps(content, indent=2, default=lambda moment: moment.isoformat())
-    file_system, location = _locate(spark, path)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file in place of what it held, and return its full address."""
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    return location.toUri().toString()
+
+
+def read_document(spark: SparkSession, path: str) -> Any:
+    """The content of a document. Raises ``FileNotFoundError`` if there is none."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_document(spark: SparkSession, path: str, content: Any) -> None:
+    """Write ``content`` as JSON in place of what the file held. Dates and times become ISO text."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=lambda moment: moment.isoformat()).encode())
 
 
 def publish_document(spark: SparkSession, path: str, content: Any) -> None:
     """Add a new document that readers see whole or not at all. Fails if ``path`` is taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_document(spark, draft, content)
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another run")
 
 
