@@ -1,6 +1,7 @@
 """Ready-made ``query(spark, folder)`` functions: each applies one operator to a whole table."""
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,28 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, folder), Similarity(shingle_words=3, threshold=0.85))
 
 
+_WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_LOWER_CASE_SQL = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE
+split AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_CASE_SQL)} AS w FROM documents),
+placed AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n - 2, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)),
+reached(doc_id, other) AS (SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     docs, bpe = read_documents(spark, folder), ByteBpe.from_file(tokenizer_file("byte_bpe_50k.json"))
@@ -106,6 +129,22 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+WORDS_LEFT_BY_EARLIER_WINDOWS_SQL = f"""
+WITH split AS (SELECT doc_id, {_WORDS_SQL.format("text")} AS w FROM documents),
+placed AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM split),
+passages AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage FROM placed),
+judged AS (SELECT *, place + 12 <= n AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM passages),
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM judged),
+runs AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256,
+       count(*) FILTER (opens) AS n_repeats
+FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id"""
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the chunks of lines that stand earlier in the corpus."""
     return dedup_lines(spark.read.parquet(f"{folder}/documents.parquet"))
