@@ -24,7 +24,7 @@ SEED_LEXICONS = {
     "foreign": "connard*, salope*, abruti*, crétin*, arschloch*, wichser*, vollidiot*, gilipollas, pendejo*, imbécil*",
 }
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 
 def term_hits(text: str, terms: Sequence[str]) -> Column:
@@ -72,7 +72,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(firsts.groupBy(KEY).count()), KEY).where("count = size(marks)")
 
 
-def learn_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.8) -> tuple[list[str], list[str]]:
+def learn_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.6) -> tuple[list[str], list[str]]:
     """The words and the stems that mark toxic texts, at most ``max_terms`` together, the most telling first.
 
     A term must be toxic in ``min_precision`` of its uses, and further above the base rate than chance would

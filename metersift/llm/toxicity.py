@@ -22,7 +22,7 @@ from metersift.llm.batches import offsets
 from metersift.llm.corpus import KEY, bounded_sample, keyed, with_steps
 from metersift.llm.label_model import DependencyModel, fit_dependencies
 from metersift.llm.lexicons import SEED_LEXICONS, learn_terms, term_hits, with_vocabulary
-from metersift.runtime import materialize, temporary_tables
+from metersift.runtime import materialize, small_frame, temporary_tables
 
 Lexicons = Mapping[str, Sequence[str]]
 
@@ -39,7 +39,8 @@ INTENSITIES = {
     "any_term": "n_hits > 0",
     "several_terms": "n_hits >= 2",
     "many_terms": "n_hits >= 4",
-    "dense_terms": "1000L * n_hits > length(text)",
+    "frequent_terms": "n_hits >= 2 AND 1500L * n_hits > length(text)",
+    "dense_terms": "n_hits >= 2 AND 600L * n_hits > length(text)",
 }
 
 
@@ -71,13 +72,17 @@ def _with_votes(rows: DataFrame, lexicons: Lexicons) -> DataFrame:
 
 
 def _with_posterior(voted: DataFrame, n_voters: int) -> tuple[DependencyModel, DataFrame]:
-    """Fit the label model to all rows, and put its posterior in the place of each null ``label``."""
+    """Fit the label model to all rows, and put its posterior in the place of each null ``label``.
+
+    What is collected and broadcast has a row per pattern of votes and label: at most ``3 * 2 ** n_voters``.
+    """
     counted = voted.groupBy("votes", F.coalesce("label", F.lit(-1.0))).count()
-    seen, known, counts = np.array(sorted(counted.collect())).reshape(-1, 3).T
-    all_votes = np.arange(1 << n_voters)[:, None] >> np.arange(n_voters) & 1
-    model = fit_dependencies(all_votes[seen.astype(int)], counts, np.where(known < 0, np.nan, known))
-    posterior = F.get(constant(model.posterior(all_votes).round(6).tolist(), "array<double>"), "votes")
-    return model, voted.withColumn("label", F.coalesce("label", posterior))
+    seen, known, counts = np.array(sorted(counted.collect()), np.int64).reshape(-1, 3).T
+    votes = seen[:, None] >> np.arange(n_voters) & 1
+    model = fit_dependencies(votes, counts, np.where(known < 0, np.nan, known))
+    by_pattern = dict(zip(seen.tolist(), model.posterior(votes).tolist(), strict=True))
+    posteriors = F.broadcast(small_frame(voted.sparkSession, by_pattern.items(), "votes int, posterior double"))
+    return model, voted.join(posteriors, "votes").withColumn("label", F.coalesce("label", "posterior"))
 
 
 def _learn_lexicons(texts: DataFrame, labels: DataFrame, sample_size: int, max_terms: int) -> Lexicons:
