@@ -67,8 +67,12 @@ def publish_document(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[int, Any]:
     """The number and content of the newest version in a folder of versions; ``(0, None)`` if it is empty."""
-    number = count_entries(spark, folder, "*.json")
-    return number, read_document(spark, f"{folder}/{number:08d}.json") if number else None
+    file_system, pattern = locate(spark, f"{folder}/[0-9]*.json")
+    in_name_order = file_system.globStatus(pattern)
+    if not in_name_order:
+        return 0, None
+    name = in_name_order[-1].getPath().getName()
+    return int(name.removesuffix(".json")), read_document(spark, f"{folder}/{name}")
 
 
 def publish_version(spark: SparkSession, folder: str, number: int, content: Any) -> None:
