@@ -9,6 +9,10 @@ _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _UNQUOTE = """field -> IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 
+# As Spark reads a line, a quote opens a field only at the field's start; one further in, as in 12" pipe, is text.
+_OPENED = '"[^"]*+(?:""[^"]*+)*+'
+ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+
 
 def split_fields(line: str) -> str:
     """The texts of the line's fields; null if it has an unclosed or stray quote."""

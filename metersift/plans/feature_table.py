@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metersift.operators import features
 from metersift.schemas import require_columns
 from metersift.sources.reports import records, write_report
-from metersift.sources.tables import read_merged, read_path, write_table
+from metersift.sources.tables import in_format, read_merged, read_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +26,11 @@ class FeatureTable:
 
 
 def build_feature_table(
-    spark: SparkSession, merged_path: str, output: str, as_of: date, by_date: bool = False
+    spark: SparkSession, merged_path: str, output: str, as_of: date, by_date: bool = False, file_format: str = "parquet"
 ) -> FeatureTable:
     """Store ``FEATURE_TABLE`` and ``FEATURE_METADATA`` under ``output``, replacing earlier ones."""
     computed = features.customer_features(read_merged(spark, merged_path), as_of, by_date=by_date)
-    table = write_table(computed, f"{output}/{FEATURE_TABLE}")
+    table = write_table(computed, in_format(f"{output}/{FEATURE_TABLE}", file_format))
     metadata = write_report(features.feature_metadata(table), f"{output}/{FEATURE_METADATA}", order_by="position")
     log.info("Feature table: %s", records(features.feature_summary(table))[0])
     for client in records(features.preview(table)):
@@ -38,8 +38,9 @@ def build_feature_table(
     return FeatureTable(table, metadata)
 
 
-def read_labelled_table(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """A stored table to learn from. It must have its key and a ``target`` column."""
-    table = read_path(spark, path)
-    require_columns(table, [key, "target"], path)
+def read_labelled_table(spark: SparkSession, path: str, key: str | None) -> DataFrame:
+    """A stored table to learn from. It must have a ``target`` column, and its key if one is named."""
+    keys = [key] if key else []
+    table = read_path(spark, path, text_columns=keys)
+    require_columns(table, [*keys, "target"], path)
     return table

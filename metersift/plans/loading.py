@@ -11,7 +11,7 @@ from metersift.operators.merge import merge_invoices
 from metersift.runtime import checkpoint, in_parallel
 from metersift.sources.documents import write_document
 from metersift.sources.reports import records
-from metersift.sources.tables import read_clients, read_invoices, write_table
+from metersift.sources.tables import in_format, read_clients, read_invoices, write_table
 
 log = logging.getLogger(__name__)
 
@@ -27,30 +27,29 @@ class Loaded:
     report: dict[str, list[dict]]
 
 
-def read_training_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_training_tables(spark: SparkSession, folder: str, ordered: bool = True) -> tuple[DataFrame, DataFrame]:
     """The training invoices and the labelled clients."""
-    invoices = read_invoices(spark, folder, "invoice_train")
-    return invoices, read_clients(spark, folder, "client_train", required=["client_id", "target"])
+    invoices = read_invoices(spark, folder, "invoice_train", ordered=ordered)
+    return invoices, read_clients(spark, folder, "client_train", ["client_id", "target"], ordered)
 
 
-def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The training and held-out tables by name. A missing required column is an error."""
-    invoices, clients = read_training_tables(spark, folder)
+def read_raw_tables(spark: SparkSession, folder: str, ordered: bool = False) -> dict[str, DataFrame]:
+    """The training tables, ``ordered`` on request, and the held-out ones. A missing required column is an error."""
+    invoices, clients = read_training_tables(spark, folder, ordered)
     return {
         "client_train": clients,
         "invoice_train": invoices,
-        "client_test": read_clients(spark, folder, "client_test"),
-        "invoice_test": read_invoices(spark, folder, "invoice_test"),
+        "client_test": read_clients(spark, folder, "client_test", ordered=False),
+        "invoice_test": read_invoices(spark, folder, "invoice_test", ordered=False),
     }
 
 
-def prepare_training_data(spark: SparkSession, folder: str, output: str) -> Loaded:
+def prepare_training_data(spark: SparkSession, folder: str, output: str, file_format: str = "parquet") -> Loaded:
     """Merge the training tables in ``folder``; store ``MERGED_TABLE`` and ``LOADING_REPORT`` under ``output``."""
-    tables = read_raw_tables(spark, folder)
+    tables, path = read_raw_tables(spark, folder, ordered=True), in_format(f"{output}/{MERGED_TABLE}", file_format)
     invoices, clients = tables["invoice_train"], tables["client_train"]
     merged, report = in_parallel(
-        spark,
-        [lambda: write_table(merge_invoices(invoices, clients), f"{output}/{MERGED_TABLE}"), lambda: _profile(tables)],
+        spark, [lambda: write_table(merge_invoices(invoices, clients), path), lambda: _profile(tables)]
     )
     write_document(spark, f"{output}/{LOADING_REPORT}", report)
     for section, rows in report.items():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metersift.ml.columns import sanitize
 from metersift.operators.sampling import labelled
 from metersift.schemas import TIERS
-from metersift.sources.tables import read_table
+from metersift.sources.tables import find_table, read_scores, read_table
 
 # A fixed run time keeps account ages and run names, and so the results, repeatable.
 RUN_TIME = datetime(2025, 1, 1)
@@ -46,7 +46,7 @@ def labelled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of all models and runs, with the findings of later inspections."""
-    return read_table(spark, data_dir, "score_history")
+    return read_scores(spark, find_table(spark, data_dir, "score_history"))
 
 
 def each(template: str, names: Iterable[object], separator: str = ", ") -> str:

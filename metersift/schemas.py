@@ -18,12 +18,12 @@ class Layout:
 
     Attributes:
         columns: SQL type by column name, in output order.
-        row_number: The column that numbers rows in file order.
+        row_number: The column that numbers rows in file order, if that order means something.
         spellings: For a column, another name under which sources deliver it.
     """
 
     columns: Mapping[str, str]
-    row_number: str
+    row_number: str | None = None
     spellings: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -65,6 +65,17 @@ MERGED = Layout(
     spellings=CLIENTS.spellings,
 )
 
+SCORES = Layout(
+    columns={
+        "client_id": "string",
+        "batch_id": "string",
+        "model": "string",
+        "fraud_probability": "double",
+        "scored_at": "timestamp_ntz",
+        "target": "int",
+    }
+)
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job cannot do without."""

@@ -1,14 +1,17 @@
 """Typed access to Parquet and headed CSV tables. A path that ends in ``.csv`` is CSV, any other Parquet."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from metersift.functions.csv_text import ENDS_INSIDE_QUOTES
 from metersift.functions.numbers import finite
 from metersift.functions.sql import aliased, quote
-from metersift.schemas import CLIENTS, INVOICES, MERGED, Layout, require_columns
-from metersift.sources.documents import count_entries, exists
+from metersift.schemas import CLIENTS, INVOICES, MERGED, SCORES, Layout, require_columns
+from metersift.sources.documents import count_entries, exists, read_document, write_document
 from metersift.sources.file_order import number_rows
 
 # Quotes are doubled and spaces are data, so that awkward text survives a round trip.
@@ -26,12 +29,31 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # A CSV file whose fields hold line breaks is read by one task, so the files we write stay moderate.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# Lies in every CSV table that we write. It gives the types, and says that fields may hold line breaks.
+CSV_SCHEMA = "_schema.json"
+
+# Says the latter of all other CSV tables. A quote that is never closed then swallows the lines after it.
+CSV_MULTI_LINE = "spark.metersift.csv.multiLine"
+
+FORMATS = ("parquet", "csv")
+
+
+class UnclosedQuoteError(ValueError):
+    """A line of a CSV table ends inside a quoted field."""
+
 
 def is_csv(path: str) -> bool:
     """Whether ``path`` names a CSV file or a folder of them."""
     return path.rstrip("/").endswith(".csv")
 
 
+def in_format(path: str, file_format: str) -> str:
+    """The path of a Parquet table, or of its counterpart in another of the ``FORMATS``."""
+    if file_format not in FORMATS:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
+    return path if file_format == "parquet" else f"{path.removesuffix('.parquet')}.{file_format}"
+
+
 def find_table(spark: SparkSession, folder: str, name: str) -> str:
     """The path of ``name.parquet`` or, failing that, ``name.csv`` in ``folder``."""
     for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv"):
@@ -40,17 +62,39 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def _has_multi_line_fields(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. Only files without such lines can be split among tasks."""
-    return not spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
+def _require_one_line_records(spark: SparkSession, path: str) -> None:
+    """Fail, naming a file and line, if a line ends inside a quoted field."""
+    is_open = f"""contains(value, '"') AND value RLIKE r'{ENDS_INSIDE_QUOTES}'"""
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value")
+    if (culprit := lines.where(is_open).first()) is None:
+        return
+    numbered = number_rows(lines.where(F.col("file") == culprit.file), "line")
+    raise UnclosedQuoteError(
+        f"Line {numbered.where(is_open).selectExpr('min(line)').first()[0]} of {culprit.file} ends inside a quoted "
+        f"field. Repair it, or set {CSV_MULTI_LINE}=true if fields are meant to hold line breaks"
+    )
+
 
+def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that splits files among tasks, unless their fields are declared to hold line breaks."""
+    multi_line = exists(spark, f"{path}/{CSV_SCHEMA}") or spark.conf.get(CSV_MULTI_LINE, "false").lower() == "true"
+    if not multi_line:
+        _require_one_line_records(spark, path)
+    return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multi_line)
 
-def read_path(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """Any stored table. Without ``infer_types``, the columns of a CSV table stay text."""
+
+def read_path(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
+    """Any stored table. A CSV table from elsewhere has its types guessed, except in the ``text_columns``."""
     if not is_csv(path):
         return spark.read.parquet(path)
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, inferSchema=infer_types)
-    return reader.csv(path, multiLine=_has_multi_line_fields(spark, path))
+    reader = _csv_reader(spark, path)
+    if exists(spark, f"{path}/{CSV_SCHEMA}"):
+        schema = StructType.fromJson(read_document(spark, f"{path}/{CSV_SCHEMA}"))
+        # With a null marker that no field has, a bare empty field is null and a quoted one empty text.
+        return reader.csv(path, schema, nullValue=uuid.uuid4().hex)
+    guessed = reader.csv(path, inferSchema=True).schema
+    fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in guessed]
+    return reader.csv(path, StructType(fields))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,14 +113,13 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store a table in place of an earlier one and return it as read back."""
-    reader = frame.sparkSession.read.schema(frame.schema)
-    writer = replacing(frame, path)
-    if is_csv(path):
-        writer.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
-        # With a null marker that no field has, a bare empty field is null and a quoted one empty text.
-        return reader.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)
-    writer.parquet(path)
-    return reader.parquet(path)
+    spark, writer = frame.sparkSession, replacing(frame, path)
+    if not is_csv(path):
+        writer.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+    writer.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
+    write_document(spark, f"{path}/{CSV_SCHEMA}", frame.schema.jsonValue())
+    return read_path(spark, path)
 
 
 def conform(frame: DataFrame, layout: Layout, required: Iterable[str] = (), table: str = "Input") -> DataFrame:
@@ -99,32 +142,51 @@ def conform(frame: DataFrame, layout: Layout, required: Iterable[str] = (), tabl
         value = f"try_cast({source} AS {sql_type})"
         return finite(value) if sql_type == "double" else value
 
-    columns = {layout.row_number: "bigint", **layout.columns}
+    columns = {layout.row_number: "bigint", **layout.columns} if layout.row_number else layout.columns
     declared = {name: typed(name, sql_type) for name, sql_type in columns.items()}
     return frame.selectExpr(*aliased(declared), *(quote(name) for name in frame.columns if name not in declared))
 
 
-def _read_declared(spark: SparkSession, path: str, layout: Layout, required: Iterable[str]) -> DataFrame:
-    frame = read_path(spark, path, infer_types=False)
-    if layout.row_number not in frame.columns:
-        frame = number_rows(frame, layout.row_number)
-    return conform(frame, layout, required, path)
+def _read_unguessed(spark: SparkSession, path: str) -> DataFrame:
+    return _csv_reader(spark, path).csv(path) if is_csv(path) else spark.read.parquet(path)
+
+
+def _read_declared(spark: SparkSession, path: str, layout: Layout, required: Iterable[str], ordered: bool) -> DataFrame:
+    frame = _read_unguessed(spark, path)
+    typed = conform(frame, layout, required, path)
+    if ordered and layout.row_number not in frame.columns:
+        return conform(number_rows(frame, layout.row_number), layout)
+    return typed
 
 
 def read_invoices(
-    spark: SparkSession, folder: str, name: str, required: Iterable[str] = tuple(INVOICES.columns)
+    spark: SparkSession, folder: str, name: str, required: Iterable[str] = tuple(INVOICES.columns), ordered: bool = True
 ) -> DataFrame:
-    """An invoice table in its declared layout. Without ``invoice_id``, rows are numbered in file order."""
-    return _read_declared(spark, find_table(spark, folder, name), INVOICES, required)
+    """An invoice table in its declared layout.
+
+    If it has no ``invoice_id``, rows are numbered in file order. That takes a copy of the table; a caller to whom
+    order means nothing saves it with ``ordered=False``, and gets null ids.
+    """
+    return _read_declared(spark, find_table(spark, folder, name), INVOICES, required, ordered)
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``invoice_data``, which must say of each row which invoice of which delivery it is."""
+    return read_invoices(spark, folder, "invoice_data", ["invoice_id", "batch_id", *INVOICES.columns])
 
 
 def read_clients(
-    spark: SparkSession, folder: str, name: str, required: Iterable[str] = ("client_id",)
+    spark: SparkSession, folder: str, name: str, required: Iterable[str] = ("client_id",), ordered: bool = True
 ) -> DataFrame:
-    """A client table in its declared layout. Without ``row_id``, rows are numbered in file order."""
-    return _read_declared(spark, find_table(spark, folder, name), CLIENTS, required)
+    """A client table in its declared layout, with ``row_id`` as :func:`read_invoices` has ``invoice_id``."""
+    return _read_declared(spark, find_table(spark, folder, name), CLIENTS, required, ordered)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """A stored merged table, read by column name into its declared types."""
-    return _read_declared(spark, path, MERGED, [*INVOICES.columns, "total_consumption"])
+    return _read_declared(spark, path, MERGED, [*INVOICES.columns, "total_consumption"], ordered=True)
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """A score table in its declared types, so that client ``007`` stays apart from client ``7``."""
+    return conform(_read_unguessed(spark, path), SCORES, ["batch_id", "fraud_probability", "scored_at"], path)
