@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 
 from metersift.functions.sql import aggregate, quote
 from metersift.operators.ordering import running_totals, with_slice
-from metersift.runtime import checkpoint, collect_at_most
-
-# Each category becomes a vector position; far more than this means that a column holds free text.
-MAX_CATEGORIES = 100_000
+from metersift.runtime import checkpoint, collect_small
 
 
 def category_frequencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,7 +27,7 @@ def learn_categories(table: DataFrame, columns: Sequence[str]) -> dict[str, list
     """Each column's categories in the order of :func:`category_index`, to be kept with a model."""
     categories: dict[str, list[str]] = {name: [] for name in columns}
     if columns:
-        counted = collect_at_most(category_frequencies(table, columns), MAX_CATEGORIES, "categories")
+        counted = collect_small(category_frequencies(table, columns), "categories")
         for row in sorted(counted, key=lambda row: (-row.frequency, row.category)):
             categories[row.column_name].append(row.category)
     return categories

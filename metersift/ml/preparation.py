@@ -8,7 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from metersift.ml.columns import MAX_MAGNITUDE, categorical_features, numeric_features
-from metersift.ml.stages import CategoryIndexer, QuartileScalerModel, Sanitizer
+from metersift.ml.stages import CategoryIndexer, QuartileScalerModel, Renamer, Sanitizer
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,11 @@ class Preparation:
     stages: list[Transformer]
     positions: list[str]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns of a table that the stages read."""
+        return self.stages[0].getInputCols()
+
     def pipeline(self) -> PipelineModel:
         """The stages as one model that can be saved."""
         return PipelineModel(self.stages)
@@ -37,22 +42,31 @@ def numeric_preparation(
     return Preparation([cleaner, *([scaler] if scaler else []), assembler], columns)
 
 
+def private_name(number: int) -> str:
+    """What a table's input is called inside its preparation. Text features are numbered first."""
+    return f"_input_{number}"
+
+
 def fit_table_preparation(rows: DataFrame, keys: Sequence[str], standardize: bool = True) -> Preparation:
-    """Learn to prepare any table: indicators of its categories, then its cleaned numeric columns.
+    """Learn to prepare any table, whatever its columns are called: indicators of its categories, then its numbers.
 
-    Along the way each text feature ``x`` gets ``x_index`` and the indicator vector ``x_encoded``, whose last
-    position stands for null and unseen values.
+    Along the way a text feature with the :func:`private_name` ``x`` gets ``x_index`` and the indicator vector
+    ``x_encoded``, whose last position stands for null and unseen values.
     """
     categorical, numeric = categorical_features(rows, keys), numeric_features(rows, keys)
     if not categorical and not numeric:
         raise ValueError("The table has no numeric or categorical column to learn from")
-    encoded = [f"{name}_encoded" for name in categorical]
-    indexer = CategoryIndexer(inputCols=categorical).fit(rows)
-    stages = [Sanitizer(inputCols=numeric, maxMagnitude=MAX_MAGNITUDE)]
+    private = [private_name(number) for number in range(len(categorical) + len(numeric))]
+    texts, numbers = private[: len(categorical)], private[len(categorical) :]
+    indexes, encoded = ([f"{name}_{suffix}" for name in texts] for suffix in ("index", "encoded"))
+    reserved = [*indexes, *encoded, "_raw", "features"]
+    renamer = Renamer(inputCols=[*categorical, *numeric], outputCols=private, reserved=reserved)
+    indexer = CategoryIndexer(inputCols=texts).fit(renamer.transform(rows))
+
+    stages = [renamer, Sanitizer(inputCols=numbers, maxMagnitude=MAX_MAGNITUDE)]
     if categorical:
-        indexes = [f"{name}_index" for name in categorical]
         stages += [indexer, OneHotEncoder(inputCols=indexes, outputCols=encoded, dropLast=False)]
-    stages.append(VectorAssembler(inputCols=[*encoded, *numeric], outputCol="_raw" if standardize else "features"))
+    stages.append(VectorAssembler(inputCols=[*encoded, *numbers], outputCol="_raw" if standardize else "features"))
     if standardize:
         stages.append(StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True))
         if rows.isEmpty():
@@ -60,7 +74,7 @@ def fit_table_preparation(rows: DataFrame, keys: Sequence[str], standardize: boo
             rows = rows.sparkSession.range(1).select()
     indicators = [
         position
-        for name, categories in indexer.getCategories().items()
+        for name, categories in zip(categorical, indexer.getCategories().values(), strict=True)
         for position in [*(f"{name}={category}" for category in categories), f"{name} (other)"]
     ]
     return Preparation(Pipeline(stages=stages).fit(rows).stages, [*indicators, *numeric])

@@ -2,15 +2,16 @@
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metersift.functions.sql import constant, double, quote, with_columns
+from metersift.functions.sql import aliased, double, quote, with_columns
 from metersift.ml.categories import learn_categories
 from metersift.ml.columns import sanitize
 from metersift.ml.scaling import estimate_quartiles, quartiles
+from metersift.runtime import small_frame
 
 
 class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -35,6 +36,24 @@ class Sanitizer(_Stage, Transformer):
         return sanitize(dataset, self.getInputCols(), limit, rounded)
 
 
+class Renamer(_Stage, HasOutputCols, Transformer):
+    """Gives a table's inputs names that MLlib can take, and drops the columns that would get in a pipeline's way.
+
+    An input that the table lacks is null.
+    """
+
+    reserved = Param(Params._dummy(), "reserved", "The columns that later stages add")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        inputs = {
+            private: quote(name) if name in dataset.columns else "string(NULL)"
+            for name, private in zip(self.getInputCols(), self.getOutputCols(), strict=True)
+        }
+        taken = {*inputs, *self.getOrDefault(self.reserved)}
+        others = [quote(name) for name in dataset.columns if name.lower() not in taken]
+        return dataset.selectExpr(*others, *aliased(inputs))
+
+
 class CategoryIndexer(_Stage, Estimator):
     """Learns the categories of text columns.
 
@@ -57,14 +76,15 @@ class CategoryIndexerModel(_Stage, Model):
         return self.getOrDefault(self.categories)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        indexes = []
         for name, categories in self.getCategories().items():
-            known = constant(categories, "array<string>")
-            value = F.expr(f"string({quote(name) if name in dataset.columns else 'NULL'})")
-            index = F.coalesce(F.nullifzero(F.array_position(known, value)) - 1, F.lit(len(categories)))
+            category, index = quote(f"{name}_category"), quote(f"{name}_index")
+            # The categories were counted as they were collected, so they are safe to broadcast.
+            known = small_frame(dataset.sparkSession, enumerate(categories), f"{index} int, {category} string")
+            joined = dataset.join(F.broadcast(known), F.expr(f"string({quote(name)}) = {category}"), "left")
             nominal = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}
-            indexes.append(index.cast("int").alias(f"{name}_index", metadata=nominal))
-        return dataset.select("*", *indexes)
+            number = F.expr(f"coalesce({index}, {len(categories)})").alias(f"{name}_index", metadata=nominal)
+            dataset = joined.select(*map(quote, dataset.columns), number)
+        return dataset
 
 
 class QuartileScaler(_Stage, Estimator):

@@ -28,12 +28,14 @@ _PARSERS = {"int": parse_int, "double": parse_double, "string": "nullif({}, '')"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its first line, the column names in it (null if it is malformed) and its last line number."""
-    files = aggregate(
-        lines,
-        ["file_name"],
-        {"header_no": "min(line_no)", "header_text": "min_by(line_text, line_no)", "last_no": "max(line_no)"},
-    )
+    """Per file, its first and last line, and the column names in the first (null if it is malformed)."""
+    ends = {
+        "header_no": "min(line_no)",
+        "header_text": "min_by(line_text, line_no)",
+        "last_no": "max(line_no)",
+        "last_text": "max_by(line_text, line_no)",
+    }
+    files = aggregate(lines, ["file_name"], ends)
     return files.selectExpr("*", f"{split_fields('header_text')} AS header_names")
 
 
@@ -47,13 +49,17 @@ def locate_columns(headers: DataFrame, columns: Iterable[str], spellings: Mappin
     return headers.selectExpr("*", *aliased(indexes))
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each line its file's header, its ``fields`` and an ``outcome``: header or one of ``OUTCOMES``."""
-    headed = attach(lines, headers, "file_name", spread_by="line_no")
+def judge_lines(headed: DataFrame) -> DataFrame:
+    """Give lines that have their file's header their ``fields`` and an ``outcome``: header or one of ``OUTCOMES``."""
     split = headed.selectExpr("*", f"{evaluated_once(split_fields('line_text'))} AS fields")
     return split.selectExpr("*", f"{_OUTCOME} AS outcome")
 
 
+def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give each line its file's header, and judge it."""
+    return judge_lines(attach(lines, headers, "file_name", spread_by="line_no"))
+
+
 def typed_rows(classified: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The loaded lines as ``file_name`` and the located ``columns``. Absent, empty and unreadable fields are null."""
     fields = {name: f"get(fields, {name}_at)" for name in columns}

@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame
 from metersift.functions.dates import age_in_years
 from metersift.functions.sql import aliased
 from metersift.operators.merge import resolve_clients
-from metersift.runtime import collect_at_most
+from metersift.runtime import collect_small
 from metersift.schemas import CODE_LABELS
 
-# Each indicator becomes a column; far more than this means that a code column holds something else.
-MAX_INDICATORS = 10_000
-
 _LABELS = list(CODE_LABELS.values())
 _INDICATOR = re.compile(rf"({'|'.join(_LABELS)})_(-?[0-9]+)")
 _OWN_INDICATORS = ", ".join(f"{label}_indicator" for label in _LABELS)
@@ -51,7 +48,7 @@ def learn_indicators(profiles: DataFrame) -> list[str]:
         label, code = _label_and_code(indicator)
         return _LABELS.index(label), code
 
-    return sorted((row.name for row in collect_at_most(names, MAX_INDICATORS, "client codes")), key=position)
+    return sorted((row.name for row in collect_small(names, "client codes")), key=position)
 
 
 def indicators_among(features: Iterable[str]) -> list[str]:

@@ -89,12 +89,16 @@ def stratified_split(
     return dealt.selectExpr("*", "IF(_part = 0, 'test', 'train') AS split").drop("_part")
 
 
+def random_part(keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED) -> str:
+    """SQL for ``test``, with chance ``test_share`` for each row on its own, or else ``train``."""
+    return f"IF({uniform(keys, 'random_split', seed)} < {double(test_share)}, 'test', 'train')"
+
+
 def random_split(
     rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``: ``test`` with chance ``test_share`` for each row on its own, else ``train``."""
-    is_test = f"{uniform(keys, 'random_split', seed)} < {double(test_share)}"
-    return rows.selectExpr("*", f"IF({is_test}, 'test', 'train') AS split")
+    """Add ``split``, each row's :func:`random_part`."""
+    return rows.selectExpr("*", f"{random_part(keys, test_share, seed)} AS split")
 
 
 def stratified_folds(rows: DataFrame, keys: Sequence[str], folds: int = FOLDS, seed: int = SEED) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Each call is one run on a :class:`~metersift.sources.ledger.Ledger`. It reads only new input and stored
 per-client state, writes only the clients that changed, and returns the whole current table.
+
+A run may be given any rows: new deliveries, deliveries that it has had before, or invoices that reached an
+applied delivery late. The ledger knows every invoice that its tables include, so each counts exactly once.
 """
 
 from collections.abc import Sequence
@@ -14,16 +17,14 @@ from metersift.functions.sql import aggregate
 from metersift.ml.model import FraudModel
 from metersift.operators import statistics
 from metersift.operators.accumulation import Accumulator
-from metersift.operators.features import FeatureSet, complete_serving_features
+from metersift.operators.features import SERVING_INVOICE_COLUMNS, FeatureSet, complete_serving_features
 from metersift.operators.invoices import with_total_consumption
 from metersift.operators.monitoring import with_decisions
 from metersift.operators.sequences import gaps_in_histogram
 from metersift.plans.scoring import feature_set_of
-from metersift.runtime import checkpoint, collect_at_most
+from metersift.runtime import checkpoint, collect_small, small_frame
 from metersift.schemas import TIERS
-from metersift.sources.ledger import Ledger
-
-MAX_BATCHES = 100_000
+from metersift.sources.ledger import BY_BATCH, BY_CLIENT, Ledger
 
 _FEATURE_STATE = Accumulator(
     measures=["total_consumption"],
@@ -40,7 +41,7 @@ _SERVING_STATE = Accumulator(
 
 def batch_ids(rows: DataFrame) -> list[str]:
     """The deliveries or scoring runs that occur in ``rows``, oldest first."""
-    return sorted(row.batch_id for row in collect_at_most(rows.select("batch_id").distinct(), MAX_BATCHES, "batches"))
+    return sorted(row.batch_id for row in collect_small(rows.select("batch_id").distinct(), "batches"))
 
 
 def of_batches(rows: DataFrame, batches: Sequence[str]) -> DataFrame:
@@ -48,26 +49,24 @@ def of_batches(rows: DataFrame, batches: Sequence[str]) -> DataFrame:
     return rows.where(F.col("batch_id").isin(list(batches)))
 
 
-def applied_deliveries(ledger: Ledger) -> list[str]:
-    """The deliveries that the ledger's tables include."""
-    return ledger.progress.get("deliveries", [])
+def applied_deliveries(ledger: Ledger) -> DataFrame:
+    """The ``batch_id`` of each delivery that the ledger's tables include."""
+    return ledger.read("deliveries").select("batch_id").distinct()
 
 
 def refresh_features(invoices: DataFrame, output: str) -> DataFrame:
-    """Fold the deliveries in ``invoices`` that are not applied yet into the feature table at ``output``.
+    """Fold the ``invoices`` that are not applied yet into the feature table at ``output``.
 
     A resent invoice is a copy of the whole row, delivery included, and counts once.
     """
     ledger = Ledger(invoices.sparkSession, output)
-    pending = _pending_deliveries(ledger, invoices)
-    if pending or "clients" not in ledger:
-        billed = with_total_consumption(of_batches(invoices, pending)).where("client_id IS NOT NULL")
-        used = ["invoice_id", "batch_id", "client_id", "total_consumption", "old_index", "new_index"]
-        fresh = checkpoint(billed.selectExpr(*used, *_FEATURE_STATE.codes).distinct())
+    used = ["client_id", "total_consumption", "old_index", "new_index", *_FEATURE_STATE.codes]
+    fresh = _admit(ledger, with_total_consumption(invoices), used, copies="1L")
+    if fresh is not None:
         totals, frequencies = _absorb(ledger, _FEATURE_STATE, fresh)
         gaps = gaps_in_histogram(frequencies.where("code = 'months_number'"))
-        ledger.upsert("clients", totals.join(gaps, "client_id", "left"), ["client_id"])
-        ledger.commit(deliveries=[*applied_deliveries(ledger), *pending])
+        ledger.upsert("clients", totals.join(gaps, "client_id", "left"), ["client_id"], BY_CLIENT)
+        ledger.commit()
     return ledger.read("clients").selectExpr(
         "client_id",
         "total_consumption_count AS invoice_count",
@@ -82,7 +81,7 @@ def refresh_features(invoices: DataFrame, output: str) -> DataFrame:
 
 
 def rescore_changed_clients(model: FraudModel, invoices: DataFrame, clients: DataFrame, output: str) -> DataFrame:
-    """Score again, on all their invoices so far, the clients that the unapplied deliveries bill.
+    """Score again, on all their invoices so far, the clients that the unapplied invoices bill.
 
     ``model`` is a stored serving model. Scores of different models must not mix in one risk table, so a
     run with another model than the first is refused.
@@ -92,14 +91,14 @@ def rescore_changed_clients(model: FraudModel, invoices: DataFrame, clients: Dat
     ledger = Ledger(invoices.sparkSession, output)
     if ledger.progress.get("model", model.classifier.uid) != model.classifier.uid:
         raise ValueError(f"The risk table at {output} holds the scores of another model")
-    pending = _pending_deliveries(ledger, invoices)
-    if pending or "risk" not in ledger:
-        totals, _ = _absorb(ledger, _SERVING_STATE, of_batches(invoices, pending).where("client_id IS NOT NULL"))
-        changed = ledger.upsert("clients", totals, ["client_id"])
+    fresh = _admit(ledger, invoices, SERVING_INVOICE_COLUMNS, copies="count(*)")
+    if fresh is not None:
+        totals, _ = _absorb(ledger, _SERVING_STATE, fresh)
+        changed = ledger.upsert("clients", totals, ["client_id"], BY_CLIENT)
         features = complete_serving_features(changed, clients)
         scores = model.score(features, ["client_id", "billing_frequency", "last_batch_id"])
         ledger.upsert("risk", with_decisions(scores), ["client_id"])
-        ledger.commit(deliveries=[*applied_deliveries(ledger), *pending], model=model.classifier.uid)
+        ledger.commit(model=model.classifier.uid)
     return ledger.read("risk")
 
 
@@ -117,8 +116,8 @@ def upsert_current_risk(scores: DataFrame, output: str) -> DataFrame:
 
     unseen = arrivals.selectExpr(*sighting)
     if "sightings" in ledger:
-        unseen = unseen.join(of_batches(ledger.read("sightings"), batch_ids(arrivals)), sighting, "left_anti")
-    counted = ledger.append("sightings", unseen).selectExpr(*keys, "1L AS batch_count")
+        unseen = unseen.join(ledger.read_buckets("sightings", arrivals), sighting, "left_anti")
+    counted = ledger.append("sightings", unseen, BY_BATCH).selectExpr(*keys, "1L AS batch_count")
     candidates = arrivals.selectExpr(*keys, "score").unionByName(counted, allowMissingColumns=True)
     if "risk" in ledger:
         stored = ledger.read("risk", among=arrivals.selectExpr(*keys).distinct())
@@ -126,13 +125,34 @@ def upsert_current_risk(scores: DataFrame, output: str) -> DataFrame:
 
     winners = aggregate(candidates, keys, {"score": "max(score)", "batch_count": "sum(batch_count)"})
     shown = [*sighting, "scored_at", "fraud_probability", "fraud_prediction", "risk_level", "batch_count"]
-    ledger.upsert("risk", with_decisions(winners.selectExpr("*", "score.*")).selectExpr(*shown), keys)
+    ledger.upsert("risk", with_decisions(winners.selectExpr("*", "score.*")).selectExpr(*shown), keys, BY_CLIENT)
     ledger.commit()
     return ledger.read("risk")
 
 
-def _pending_deliveries(ledger: Ledger, invoices: DataFrame) -> list[str]:
-    return sorted(set(batch_ids(invoices)) - set(applied_deliveries(ledger)))
+def _admit(ledger: Ledger, invoices: DataFrame, columns: Sequence[str], copies: str) -> DataFrame | None:
+    """Record the billed invoices that the ledger does not include yet, and return their ``columns``.
+
+    A delivery with the size and checksum of one seen before is set aside after a scan of two columns; if all
+    are, the result is ``None``. ``copies`` is the aggregate that says how often a resent invoice counts.
+    """
+    identity = ["batch_id", "invoice_id"]
+    offered = aggregate(invoices, ["batch_id"], {"row_count": "count(*)", "checksum": "sum(hash(invoice_id))"})
+    if "deliveries" in ledger:
+        offered = offered.join(ledger.read("deliveries"), offered.columns, "left_anti")
+    pending = collect_small(offered, "new deliveries in one run")
+    if not pending and "deliveries" in ledger:
+        return None
+    deliveries = ledger.append("deliveries", small_frame(invoices.sparkSession, pending, offered.schema.toDDL()))
+
+    arrived = of_batches(invoices, [row.batch_id for row in pending]).where("client_id IS NOT NULL")
+    counted = aggregate(arrived, [*identity, *columns], {"copies": copies})
+    if "invoices" in ledger:
+        applied = aggregate(ledger.read_buckets("invoices", deliveries), identity, {"applied": "sum(copies)"})
+        counted = counted.join(applied, identity, "left").withColumn("copies", F.expr("copies - coalesce(applied, 0)"))
+    fresh = checkpoint(counted.where("copies > 0"))
+    ledger.append("invoices", fresh.select(*identity, "copies"), BY_BATCH)
+    return fresh.selectExpr("batch_id", *columns, "explode(sequence(1, copies)) AS copy_no")
 
 
 def _absorb(ledger: Ledger, accumulator: Accumulator, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:

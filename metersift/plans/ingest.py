@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metersift.operators import csv_lines
-from metersift.runtime import checkpoint
+from metersift.runtime import checkpoint, collect_small
 from metersift.schemas import CLIENTS, INVOICES, Layout
-from metersift.sources.file_order import read_lines
+from metersift.sources.file_order import list_files, read_lines
 from metersift.sources.ledger import Ledger
 
 
@@ -19,6 +19,11 @@ class FileKind:
     suffix: str
     layout: Layout
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The SQL type of each column that is loaded. Dropped files carry no findings."""
+        return {name: sql_type for name, sql_type in self.layout.columns.items() if name != "target"}
+
 
 INVOICE_FILES = FileKind("invoice_data.csv", INVOICES)
 CLIENT_FILES = FileKind("client_data.csv", CLIENTS)
@@ -32,32 +37,60 @@ class Ingested:
     quarantine: DataFrame
 
 
+def ingested(spark: SparkSession, kind: FileKind, output: str) -> Ingested:
+    """What the runs so far have loaded into ``output``."""
+    ledger = Ledger(spark, output)
+    last = ledger.read("files").selectExpr("*", "last_no AS line_no", "last_text AS line_text")
+    judged = csv_lines.judge_lines(last)
+    return Ingested(
+        ledger.read("settled_rows").unionByName(csv_lines.typed_rows(judged, kind.columns)),
+        ledger.read("settled_quarantine").unionByName(csv_lines.quarantined_lines(judged)),
+    )
+
+
 def ingest_lines(lines: DataFrame, kind: FileKind, output: str) -> Ingested:
-    """Add to the table at ``output`` the lines of ``kind`` that no earlier run has read.
+    """Add to the tables at ``output`` what is new in ``lines``, which holds whole files.
 
     The job remembers how far it has read each file. A rerun loads nothing twice, and picks up new files and
-    lines that were appended to known ones.
+    lines that were appended to known ones. A file's last line may be only half written. It is loaded like any
+    other but stored apart, and the next run replaces it with what the line has become.
     """
     ledger = Ledger(lines.sparkSession, output)
-    lines = lines.where(F.col("file_name").endswith(kind.suffix))
-    columns = {name: sql_type for name, sql_type in kind.layout.columns.items() if name != "target"}
-    headers = csv_lines.locate_columns(csv_lines.file_headers(lines), columns, kind.layout.spellings)
-    if "files" in ledger:
-        headers = headers.join(ledger.read("files"), "file_name", "left")
-    else:
-        headers = headers.selectExpr("*", "bigint(NULL) AS read_to")
-    headers = checkpoint(headers)
-
-    # Lines written since the headers were read wait for the next run.
-    is_unread = "line_no > coalesce(read_to, header_no) AND line_no <= last_no"
-    unread = csv_lines.classify_lines(lines, headers).where(is_unread)
-    ledger.append("rows", csv_lines.typed_rows(unread, columns))
-    ledger.append("quarantine", csv_lines.quarantined_lines(unread))
-    ledger.upsert("files", headers.selectExpr("file_name", "greatest(last_no, read_to) AS read_to"), ["file_name"])
+    _load(ledger, lines.where(F.col("file_name").endswith(kind.suffix)), kind)
     ledger.commit()
-    return Ingested(ledger.read("rows"), ledger.read("quarantine"))
+    return ingested(lines.sparkSession, kind, output)
 
 
 def ingest_folder(spark: SparkSession, folder: str, kind: FileKind, output: str) -> Ingested:
-    """:func:`ingest_lines` for the files anywhere below ``folder``."""
-    return ingest_lines(read_lines(spark, folder), kind, output)
+    """:func:`ingest_lines` for the files below ``folder``. One of unchanged length and time is not opened."""
+    ledger, changed = Ledger(spark, output), list_files(spark, folder, kind.suffix)
+    if "listing" in ledger:
+        changed = changed.join(ledger.read("listing"), changed.columns, "left_anti")
+    changed = checkpoint(changed)
+    names = [row.file_name for row in collect_small(changed, "changed files in one run")]
+    if names or "listing" not in ledger:
+        _load(ledger, read_lines(spark, folder, kind.suffix, names), kind)
+        ledger.upsert("listing", changed, ["file_name"])
+        ledger.commit()
+    return ingested(spark, kind, output)
+
+
+def _load(ledger: Ledger, lines: DataFrame, kind: FileKind) -> None:
+    headers = csv_lines.locate_columns(csv_lines.file_headers(lines), kind.columns, kind.layout.spellings)
+    if "files" in ledger:
+        read_before = ledger.read("files").selectExpr("file_name", "last_no AS resume_at")
+        headers = headers.join(read_before, "file_name", "left").where("resume_at IS NULL OR resume_at <= last_no")
+    else:
+        headers = headers.selectExpr("*", "bigint(NULL) AS resume_at")
+    headers = ledger.upsert("files", headers, ["file_name"]).drop("last_text")
+
+    is_newly_settled = "line_no >= coalesce(resume_at, header_no) AND line_no < last_no"
+    judged = csv_lines.classify_lines(lines, headers).where(is_newly_settled)
+    # Lines are split once for both tables. Loaded ones need their text no more.
+    needed = ["file_name", "line_no", "outcome", "fields", *(f"{name}_at" for name in kind.columns)]
+    judged = judged.selectExpr(*needed, "IF(outcome = 'loaded', NULL, line_text) AS line_text").persist()
+    try:
+        ledger.append("settled_rows", csv_lines.typed_rows(judged, kind.columns))
+        ledger.append("settled_quarantine", csv_lines.quarantined_lines(judged))
+    finally:
+        judged.unpersist()

@@ -1,23 +1,25 @@
-"""Training jobs for any table that has a key and a ``target`` column."""
+"""Training jobs for any table that has a ``target`` column."""
 
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metersift.functions.sql import union_all
+from metersift.functions.sql import quote, union_all
 from metersift.ml.columns import numeric_features
 from metersift.ml.learners import BOOSTING, COMPACT_FOREST, FOREST, Forest, Learner
 from metersift.ml.model import FraudModel
 from metersift.ml.preparation import fit_table_preparation, numeric_preparation
 from metersift.operators import metrics
-from metersift.operators.sampling import labelled, random_split
+from metersift.operators.sampling import labelled, random_part
 from metersift.plans.feature_table import read_labelled_table
 from metersift.plans.training import report_importances
 from metersift.runtime import checkpoint, in_parallel
 from metersift.sources.documents import write_document
+from metersift.sources.file_order import number_rows
 from metersift.sources.reports import records
 
 log = logging.getLogger(__name__)
@@ -25,26 +27,37 @@ log = logging.getLogger(__name__)
 TABLE_MODEL = "model"
 HOLD_OUT_METRICS = "hold_out_metrics.json"
 
+_KEY = "_row_key"
 
-def fit_table_model(rows: DataFrame, key: str, forest: Forest = COMPACT_FOREST) -> FraudModel:
-    """Learn categories, scaling and a forest from the labelled ones of ``rows``."""
+
+def fit_table_model(rows: DataFrame, key: str, forest: Forest = COMPACT_FOREST, **notes: Any) -> FraudModel:
+    """Learn categories, scaling and a forest from the labelled ones of ``rows``. ``notes`` go into the manifest."""
     known = labelled(rows)
-    return FraudModel.fit(known, [key], fit_table_preparation(known, [key]), forest)
+    return FraudModel.fit(known, [key], fit_table_preparation(known, [key]), forest, **notes)
 
 
 def train_on_table(
-    spark: SparkSession, table_path: str, key: str, output: str, run_time: datetime, forest: Forest = COMPACT_FOREST
+    spark: SparkSession,
+    table_path: str,
+    key: str | None,
+    output: str,
+    run_time: datetime,
+    forest: Forest = COMPACT_FOREST,
 ) -> DataFrame:
     """Fit a forest on about four fifths of a stored table's labelled rows and judge it on the others.
 
     Features are chosen by column type and name. Stores ``TABLE_MODEL`` and ``HOLD_OUT_METRICS`` under
-    ``output`` and returns every labelled row's ``split`` and score.
+    ``output`` and returns every labelled row's ``split`` and score. Without a ``key``, a row is known by
+    ``row_no``, its place in the table.
     """
-    split = random_split(labelled(read_labelled_table(spark, table_path, key)), [key])
-    model = fit_table_model(split.where("split = 'train'").drop("split"), key, forest)
+    table = read_labelled_table(spark, table_path, key)
+    rows = labelled(table.withColumnRenamed(key, _KEY) if key else number_rows(table, _KEY))
+    part = random_part([_KEY])
+    model = fit_table_model(rows.where(f"{part} = 'train'"), _KEY, forest, trained_at=run_time.isoformat())
     model.save(spark, f"{output}/{TABLE_MODEL}")
 
-    scores = checkpoint(model.score(split, [key, "target", "split"]))
+    columns = [f"{_KEY} AS {quote(key or 'row_no')}", "target", f"{part} AS split", "fraud_probability"]
+    scores = checkpoint(model.score(rows, [_KEY, "target"]).selectExpr(*columns))
     judged = metrics.evaluate(scores.where("split = 'test'"), ["split"])
     report = {
         "run_time": run_time,

@@ -9,7 +9,7 @@ from metersift.plans import incremental
 from metersift.queries.common import DECISIONS_SQL, DELIVERED_SQL, score_history
 from metersift.queries.models import store_serving_model
 from metersift.runtime import scratch_folder
-from metersift.sources.tables import read_clients, read_invoices
+from metersift.sources.tables import read_clients, read_deliveries
 
 
 def in_runs(rows: DataFrame, runs: int = 3) -> list[DataFrame]:
@@ -22,7 +22,7 @@ def in_runs(rows: DataFrame, runs: int = 3) -> list[DataFrame]:
 def refresh_features_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a feature table current delivery by delivery, touching only the clients that changed."""
     output = scratch_folder(spark, "current_features")
-    for arrived in in_runs(read_invoices(spark, data_dir, "invoice_data")):
+    for arrived in in_runs(read_deliveries(spark, data_dir)):
         features = incremental.refresh_features(arrived, output)
     return features
 
@@ -59,6 +59,6 @@ def rescore_changed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each group of deliveries, score again only the clients with new invoices."""
     model = FraudModel.load(spark, store_serving_model(spark, data_dir))
     clients, output = read_clients(spark, data_dir, "client_data"), scratch_folder(spark, "rescoring")
-    for arrived in in_runs(read_invoices(spark, data_dir, "invoice_data")):
+    for arrived in in_runs(read_deliveries(spark, data_dir)):
         risk = incremental.rescore_changed_clients(model, arrived, clients, output)
     return risk

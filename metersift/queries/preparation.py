@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metersift.ml import categories, columns, scaling, selection
-from metersift.ml.preparation import fit_table_preparation
+from metersift.ml.preparation import fit_table_preparation, private_name
 from metersift.ml.stages import QuartileScaler
 from metersift.operators.sampling import labelled
 from metersift.plans.training import feature_names
@@ -21,12 +21,10 @@ from metersift.queries.common import (
     usage_profiles,
 )
 from metersift.queries.features import customer_features
-from metersift.runtime import checkpoint, collect_at_most, scratch_folder
+from metersift.runtime import checkpoint, collect_small, scratch_folder
 from metersift.sources.documents import write_document
 from metersift.sources.tables import read_table, write_table
 
-MAX_MODEL_INPUTS = 100_000
-
 _NUMERIC = (*MEASURES, "supply_voltage", "feed_in_credit")
 _PLAUSIBLE_NUMBER_SQL = "if(isfinite({0}::DOUBLE) AND abs({0}::DOUBLE) <= 1e10, {0}::DOUBLE, 0)"
 
@@ -66,7 +64,7 @@ PLAUSIBLE_FEATURES_SQL = f"SELECT customer_id, {each(_PLAUSIBLE_NUMBER_SQL + ' A
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape the usage profiles to the stored input list of an outside model."""
-    inputs = collect_at_most(read_table(spark, data_dir, "model_inputs"), MAX_MODEL_INPUTS, "model inputs")
+    inputs = collect_small(read_table(spark, data_dir, "model_inputs"), "model inputs")
     names = [row.feature_name for row in sorted(inputs, key=lambda row: row.slot)]
     return columns.align(usage_profiles(spark, data_dir), [PROFILE_KEY], names)
 
@@ -146,11 +144,10 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's text features as numbers and indicator vectors, with a last slot for null and unseen values."""
     table = usage_profiles(spark, data_dir)
     encoded = fit_table_preparation(labelled(table), [PROFILE_KEY], standardize=False).transform(table)
-    outputs = [
-        column
-        for name in columns.categorical_features(table, [PROFILE_KEY])
-        for column in (f"{name}_index", vector_to_array(f"{name}_encoded").cast("array<int>").alias(f"{name}_encoded"))
-    ]
+    outputs = []
+    for number, name in enumerate(columns.categorical_features(table, [PROFILE_KEY])):
+        indicators = vector_to_array(f"{private_name(number)}_encoded").cast("array<int>")
+        outputs += [F.col(f"{private_name(number)}_index").alias(f"{name}_index"), indicators.alias(f"{name}_encoded")]
     return encoded.select(PROFILE_KEY, *outputs)
 
 

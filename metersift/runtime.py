@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+MAX_COLLECTED_ROWS = "spark.metersift.maxCollectedRows"
+DEFAULT_MAX_COLLECTED_ROWS = 1_000_000
+
 _RUN = uuid.uuid4().hex
 
 
@@ -99,11 +102,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect something that has to be small. More than ``limit`` rows is an error, never a truncation."""
+def collect_small(frame: DataFrame, what: str) -> list[Row]:
+    """Collect model state or a report. More rows than ``MAX_COLLECTED_ROWS`` allows is an error, never a truncation."""
+    limit = int(frame.sparkSession.conf.get(MAX_COLLECTED_ROWS, str(DEFAULT_MAX_COLLECTED_ROWS)))
     rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"Found more than {limit} {what}")
+        raise ValueError(f"Found more than {limit} {what}; if that is right, raise {MAX_COLLECTED_ROWS}")
     return rows
 
 

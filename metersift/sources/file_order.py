@@ -1,6 +1,9 @@
 """Row numbers for files that carry none."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metersift.functions.sql import aggregate, quote
 from metersift.operators.lookup import attach
@@ -26,8 +29,16 @@ def number_rows(scan: DataFrame, column: str, per_file: bool = False) -> DataFra
     return numbered.selectExpr(*map(quote, scan.columns), f"_position + _shift AS {quote(column)}")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every CSV file below ``folder``, as ``file_name``, ``line_no`` and ``line_text``."""
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = text.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``file_name``, ``length`` and ``modified`` of the files below ``folder`` that end so. None is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    return files.selectExpr("_metadata.file_path AS file_name", "length", "unix_micros(modificationTime) AS modified")
+
+
+def read_lines(spark: SparkSession, folder: str, suffix: str, file_names: Sequence[str]) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of some of the files that :func:`list_files` finds."""
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    # A filter on file metadata is applied to the listing, so no other file is opened.
+    chosen = text.where(F.col("_metadata.file_path").isin(list(file_names)))
+    lines = chosen.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
     return number_rows(lines, "line_no", per_file=True).select("file_name", "line_no", "line_text")

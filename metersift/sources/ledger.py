@@ -2,18 +2,42 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metersift.functions.sql import listed
+from metersift.functions.sql import listed, quote
+from metersift.runtime import collect_small
 from metersift.sources.documents import publish_version, read_latest
 
 # This many parts that each stand for equally many runs are rewritten as one. Both the parts of a table and
 # the rewrites of a row then grow only with the logarithm of the number of runs.
 PARTS_PER_FOLD = 16
 
+CLIENT_BUCKETS = "spark.metersift.ledgerBuckets"
+DEFAULT_CLIENT_BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Divides a table into ``count`` folders by a hash of ``column``; by default as many as ``CLIENT_BUCKETS`` says."""
+
+    column: str
+    count: int | None = None
+
+    @property
+    def number(self) -> str:
+        """SQL for a row's bucket."""
+        return f"int(pmod(xxhash64({quote(self.column)}), {self.count}))"
+
+
+BY_CLIENT = Buckets("client_id")
+# So many buckets that each batch has its own.
+BY_BATCH = Buckets("batch_id", 2**31 - 1)
+
 
 class Ledger:
     """One run's view of a job's tables and of how far the job has come.
@@ -35,22 +59,36 @@ class Ledger:
 
     def read(self, table: str, among: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``among``, which holds key columns, only those that it lists."""
-        if table not in self._tables:
-            raise FileNotFoundError(f"No run has stored a table {table!r} in {self._root}")
-        return self._read(self._tables[table], self._tables[table]["parts"], among)
+        entry = self._entry(table)
+        rows = self._scan(table, entry["parts"], near=among)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return _current(rows, entry["keys"], len(entry["parts"]))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def read_buckets(self, table: str, near: DataFrame) -> DataFrame:
+        """All current rows in the buckets of a table that the rows of ``near`` fall into."""
+        entry = self._entry(table)
+        return _current(self._scan(table, entry["parts"], near), entry["keys"], len(entry["parts"]))
+
+    def append(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        return self.upsert(table, rows, keys=[])
+        return self.upsert(table, rows, [], buckets)
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], buckets: Buckets | None = None) -> DataFrame:
+        """Insert or replace rows by key, once per table and commit, and return them as stored.
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert or replace rows by key, once per table and commit, and return them as stored."""
-        entry = self._tables.setdefault(table, {"keys": list(keys), "schema": rows.schema.jsonValue(), "parts": []})
-        parts = entry["parts"]
+        A table that is read by key should have ``buckets``. They are fixed when it is first written.
+        """
+        if table not in self._tables:
+            count = int(self._spark.conf.get(CLIENT_BUCKETS, str(DEFAULT_CLIENT_BUCKETS)))
+            layout = buckets and asdict(Buckets(buckets.column, buckets.count or count))
+            schema = rows.schema.jsonValue()
+            self._tables[table] = {"keys": list(keys), "buckets": layout, "schema": schema, "parts": []}
+        parts = self._tables[table]["parts"]
         parts.append(self._write(table, rows, runs=1))
-        stored = self._read(entry, parts[-1:])
+        stored = _current(self._scan(table, parts[-1:]), keys, 1)
         while len(parts) >= PARTS_PER_FOLD and parts[-PARTS_PER_FOLD]["runs"] == parts[-1]["runs"]:
-            folded = self._read(entry, parts[-PARTS_PER_FOLD:])
+            folded = _current(self._scan(table, parts[-PARTS_PER_FOLD:]), keys, PARTS_PER_FOLD)
             parts[-PARTS_PER_FOLD:] = [self._write(table, folded, runs=PARTS_PER_FOLD * parts[-1]["runs"])]
         return stored
 
@@ -61,18 +99,44 @@ class Ledger:
         publish_version(self._spark, f"{self._root}/commits", self._commits + 1, head)
         self._commits += 1
 
+    def _entry(self, table: str) -> dict:
+        if table not in self._tables:
+            raise FileNotFoundError(f"No run has stored a table {table!r} in {self._root}")
+        return self._tables[table]
+
+    def _buckets(self, table: str) -> Buckets | None:
+        layout = self._tables[table].get("buckets")
+        return layout and Buckets(**layout)
+
     def _write(self, table: str, rows: DataFrame, runs: int) -> dict:
         number = self._commits + 1
-        folder = f"{table}/{number:08d}-{uuid.uuid4().hex}"
-        rows.selectExpr("*", f"{number}L AS _commit").write.parquet(f"{self._root}/{folder}")
-        return {"folder": folder, "runs": runs}
+        name, rows = f"{number:08d}-{uuid.uuid4().hex}", rows.selectExpr("*", f"{number}L AS _commit")
+        if buckets := self._buckets(table):
+            # Rebalancing merges small buckets and splits large ones. Sorted files can be skipped within, too.
+            dealt = rows.selectExpr("*", f"{buckets.number} AS _bucket").hint("rebalance", "_bucket")
+            ordered = dealt.sortWithinPartitions("_bucket", *map(quote, self._tables[table]["keys"]))
+            name, writer = f"_part={name}", ordered.write.partitionBy("_bucket")
+        else:
+            writer = rows.write
+        writer.parquet(f"{self._root}/{table}/{name}")
+        return {"folder": f"{table}/{name}", "runs": runs}
 
-    def _read(self, entry: dict, parts: Sequence[dict], among: DataFrame | None = None) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(entry["schema"]).add("_commit", "long"))
-        rows = reader.parquet(*(f"{self._root}/{part['folder']}" for part in parts))
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if entry["keys"] and len(parts) > 1:
-            age = f"row_number() OVER (PARTITION BY {listed(entry['keys'])} ORDER BY _commit DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        return rows.drop("_commit", "_age")
+    def _scan(self, table: str, parts: Sequence[dict], near: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"]).add("_commit", "long")
+        folders, buckets = [f"{self._root}/{part['folder']}" for part in parts], self._buckets(table)
+        if buckets is None:
+            return self._spark.read.schema(schema).parquet(*folders)
+        reader = self._spark.read.schema(schema.add("_part", "string").add("_bucket", "integer"))
+        rows = reader.option("basePath", f"{self._root}/{table}").parquet(*folders)
+        if near is not None:
+            touched = collect_small(near.selectExpr(buckets.number).distinct(), "buckets")
+            rows = rows.where(F.col("_bucket").isin([number for (number,) in touched]))
+        return rows.drop("_part", "_bucket")
+
+
+def _current(versions: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """The latest version of each row."""
+    if keys and parts > 1:
+        age = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY _commit DESC)"
+        versions = versions.selectExpr("*", f"{age} AS _age").where("_age = 1")
+    return versions.drop("_commit", "_age")

@@ -4,18 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from metersift.runtime import collect_at_most
+from metersift.runtime import collect_small
 from metersift.sources.documents import exists
 from metersift.sources.tables import TIME_FORMAT, is_csv, replacing, write_table
 
-MAX_REPORT_RECORDS = 100_000
-
 _JSON_OPTIONS = {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": False}
 
 
 def records(report: DataFrame) -> list[dict]:
     """The rows of an aggregate report as plain dictionaries, for a log line or a JSON document."""
-    return [row.asDict(recursive=True) for row in collect_at_most(report, MAX_REPORT_RECORDS, "report rows")]
+    return [row.asDict(recursive=True) for row in collect_small(report, "report rows")]
 
 
 def _read_json_like(report: DataFrame, path: str) -> DataFrame:

@@ -26,7 +26,17 @@ def test_features_survive_a_stop_and_a_repeated_delivery(spark, odd_dir, tmp_pat
 
     assert_same_rows(incremental.refresh_features(first, output).collect(), before)
     assert_matches_sql(incremental.refresh_features(invoices, output), CURRENT_FEATURES_SQL, odd_dir)
-    assert incremental.applied_deliveries(Ledger(spark, output)) == incremental.batch_ids(invoices)
+    assert incremental.batch_ids(incremental.applied_deliveries(Ledger(spark, output))) == incremental.batch_ids(invoices)
+
+
+def test_late_invoices_of_an_applied_delivery_count_once(spark, odd_dir, tmp_path):
+    invoices, is_late = read_invoices(spark, odd_dir, "invoice_data"), "invoice_id % 7 = 0"
+    for arrived in (invoices.where(f"NOT ({is_late})"), invoices.where(is_late), invoices):
+        features = incremental.refresh_features(arrived, str(tmp_path))
+    assert_matches_sql(features, CURRENT_FEATURES_SQL, odd_dir)
+    commits = set((tmp_path / "commits").iterdir())
+    incremental.refresh_features(invoices, str(tmp_path))
+    assert set((tmp_path / "commits").iterdir()) == commits
 
 
 def test_a_run_writes_only_its_clients_and_keeps_deviations_precise(spark, tmp_path):
@@ -39,21 +49,29 @@ def test_a_run_writes_only_its_clients_and_keeps_deviations_precise(spark, tmp_p
     assert {row.client_id for row in spark.read.parquet(str(last_part)).collect()} == {"busy", "new"}
 
 
-def test_scores_may_come_late_twice_and_in_pieces(spark, odd_dir, tmp_path):
+def test_scores_may_come_late_twice_in_pieces_and_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     scores = score_history(spark, odd_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Ledger, "commit", fail)
+        incremental.upsert_current_risk(scores, str(tmp_path))
     newest_first = ["day(scored_at) = 2", "day(scored_at) = 1", "day(scored_at) = 31", "batch_id = '7'"]
     for arrived in newest_first:
         risk = incremental.upsert_current_risk(scores.where(arrived), str(tmp_path))
     assert_matches_sql(risk, CURRENT_RISK_SQL, odd_dir)
 
 
-def test_rescoring_equals_scoring_everything_at_once(spark, odd_dir, tmp_path):
+def test_rescoring_equals_scoring_everything_at_once(spark, odd_dir, tmp_path, monkeypatch):
     model, other = (
         training.train_serving_model(*read_training_tables(spark, odd_dir), f"{tmp_path}/model", Forest(trees, 6, 1))
         for trees in (30, 2)
     )
     invoices, clients = read_invoices(spark, odd_dir, "invoice_data"), read_clients(spark, odd_dir, "client_data")
-    for arrived in [*in_runs(invoices), invoices]:
+    first, second = in_runs(invoices.dropDuplicates(["invoice_id"]).where("invoice_id % 7 > 0"), runs=2)
+    incremental.rescore_changed_clients(model, first, clients, f"{tmp_path}/risk")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Ledger, "commit", fail)
+        incremental.rescore_changed_clients(model, second, clients, f"{tmp_path}/risk")
+    for arrived in [second, invoices, first]:
         risk = incremental.rescore_changed_clients(model, arrived, clients, f"{tmp_path}/risk")
 
     billed = invoices.groupBy("client_id").agg({"*": "count", "batch_id": "max"})

@@ -3,6 +3,7 @@
 import csv
 import itertools
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -144,3 +145,26 @@ def test_a_folder_is_read_in_splits_and_later_runs_add_only_what_is_new(spark, t
     stored = run()
     assert_same_rows(stored.rows.select("client_id", "region").collect(), [(f"c{n}", n) for n in range(502)])
     assert stored.quarantine.select("line_no", "line_text").collect() == [(502, '1,"cut off')]
+
+
+def test_a_half_written_line_is_replaced_and_unchanged_files_are_not_opened(spark, tmp_path):
+    growing, finished = (tmp_path / "drop" / f"{name} client_data.csv" for name in ("growing", "finished"))
+    growing.parent.mkdir()
+
+    def run():
+        stored = ingest_folder(spark, str(growing.parent), CLIENT_FILES, str(tmp_path / "out"))
+        return sorted(stored.rows.select("client_id", "region", "district").collect()), stored.quarantine.count()
+
+    finished.write_text("client_id\nc0")
+    growing.write_text("client_id,region,district\nc1,1,1\nc2,12")
+    assert run() == ([("c0", None, None), ("c1", 1, 1), ("c2", 12, None)], 0)
+
+    # A change that keeps the length and the time can be seen only by opening the file.
+    before = finished.stat()
+    finished.write_text("client_id\nxx")
+    os.utime(finished, ns=(before.st_atime_ns, before.st_mtime_ns))
+    growing.write_text(growing.read_text() + '345,9\n"c')
+    complete = [("c0", None, None), ("c1", 1, 1), ("c2", 12345, 9)]
+    assert run() == (complete, 1)
+    growing.write_text(growing.read_text() + '3",3,3\n')
+    assert run() == run() == ([*complete, ("c3", 3, 3)], 0)

@@ -1,5 +1,6 @@
 """Cleaning, selection, encoding and scaling."""
 
+import json
 import math
 from datetime import date
 
@@ -10,12 +11,13 @@ from pyspark.ml import PipelineModel
 
 from metersift.ml import columns, scaling, selection
 from metersift.ml.preparation import fit_table_preparation, numeric_preparation
-from metersift.ml.stages import QuartileScaler
+from metersift.ml.stages import CategoryIndexer, QuartileScaler, QuartileScalerModel
+from metersift.queries import features as feature_queries
 from metersift.queries import preparation as queries
-from metersift.queries.common import labelled_measures
+from metersift.queries.common import clean_measures, labelled_measures, usage_profiles
 from metersift.queries.features import customer_features
 from metersift.runtime import small_frame
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key, plan_of
 
 
 def test_hand_worked_robust_scaling_survives_storage(spark, tmp_path):
@@ -72,6 +74,37 @@ def test_features_are_chosen_by_type_and_name(spark):
         fit_table_preparation(table.select("key", "meter_ID", "target"), ["key"])
 
 
+def test_any_number_of_categories_is_indexed_by_hash_lookup(spark):
+    table = spark.range(150_000).selectExpr("id", "format_string('%06d', id) AS plan")
+    indexed = CategoryIndexer(inputCols=["plan"]).fit(table).transform(table)
+    assert indexed.where("plan_index = id").count() == 150_000 and "BroadcastHashJoin" in plan_of(indexed)
+
+
+def test_what_the_queries_learn_is_stored(spark, sample_dir, tmp_path, monkeypatch):
+    for module in (queries, feature_queries):
+        monkeypatch.setattr(module, "scratch_folder", lambda spark, purpose: f"{tmp_path}/{purpose}")
+
+    def stored(path):
+        return json.loads((tmp_path / path).read_text())
+
+    constant = {row.feature for row in queries.drop_constant_features(spark, sample_dir).where("dropped").collect()}
+    left = spark.read.parquet(f"{tmp_path}/varying_features").columns
+    assert constant and set(usage_profiles(spark, sample_dir).columns) - set(left) == constant
+
+    scaled = queries.robust_scale(spark, sample_dir)
+    again = QuartileScalerModel.load(f"{tmp_path}/scaler").transform(clean_measures(spark, sample_dir))
+    assert_same_rows(again.drop("target").collect(), scaled.collect())
+
+    width = len(queries.standard_scale(spark, sample_dir).first().features)
+    assert {len(values) for values in stored("scaler/standardization.json").values()} == {width}
+
+    chosen = {row.feature for row in queries.anova_select_k(spark, sample_dir).where("selected").collect()}
+    assert set(stored("selection/selected_features.json")) == chosen
+
+    indicators = {row.feature for row in feature_queries.profile_dummies(spark, sample_dir).collect()}
+    assert set(stored("profiles/indicators.json")) == indicators
+
+
 def test_selection_order(spark):
     features = {
         "constant": [4, 4, 4, 4, 4, 4],

@@ -4,6 +4,7 @@ import itertools
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -35,10 +36,38 @@ def test_csv_tables_are_read_by_name_and_numbered_in_file_order(spark, tmp_path)
 
 def test_csv_tables_may_have_line_breaks_and_integers_written_as_decimals(spark, tmp_path):
     (tmp_path / "clients.csv").write_text('client_id,region,target\n"two\nlines",100.0,1.0\nb,1.5,\n')
-    clients = tables.read_clients(spark, str(tmp_path), "clients").select("row_id", "client_id", "region", "target")
+    with configured(spark, {tables.CSV_MULTI_LINE: "true"}):
+        clients = tables.read_clients(spark, str(tmp_path), "clients").select("row_id", "client_id", "region", "target")
     assert_same_rows(clients.collect(), [(1, "two\nlines", 100, 1), (2, "b", None, None)])
 
 
+@pytest.mark.parametrize("broken", ['c10,"cut off', '"cut ""off""', '"a,b"x,"', '12" pipe,"cut off'])
+def test_a_line_that_ends_inside_quotes_is_named(spark, tmp_path, broken):
+    lines = ["client_id,note", *(f'c{n},"fine, really"' for n in range(1000))]
+    lines[11] = broken
+    (tmp_path / "clients.csv").write_text("\n".join(lines))
+    with pytest.raises(tables.UnclosedQuoteError, match=r"Line 12 of \S*clients.csv"):
+        tables.read_clients(spark, str(tmp_path), "clients")
+
+
+def test_a_stray_quote_is_text_and_leaves_the_file_splittable(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("\n".join(["key,note", '007,12" pipe', *(f"{n},plain" for n in range(999))]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = tables.read_path(spark, f"{tmp_path}/t.csv", text_columns=["key"])
+        rows = table.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.key for row in rows}) == 1000 and len({row.task for row in rows}) >= 10
+    assert rows[0][:2] == ("007", '12" pipe')
+
+
+def test_the_keys_of_a_csv_score_table_stay_text(spark, tmp_path):
+    lines = ["client_id,batch_id,model,fraud_probability,scored_at", "007,01,m,0.9,2024-03-31 02:30:00", "7,1,m,,"]
+    (tmp_path / "scores.csv").write_text("\n".join(lines))
+    assert tables.read_scores(spark, f"{tmp_path}/scores.csv").collect() == [
+        ("007", "01", "m", 0.9, datetime(2024, 3, 31, 2, 30), None),
+        ("7", "1", "m", None, None, None),
+    ]
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="invoices.parquet"):
         tables.read_invoices(spark, str(tmp_path), "invoices")
@@ -116,6 +145,25 @@ def test_the_parts_of_many_runs_are_folded_together(spark, tmp_path, monkeypatch
     assert len({Path(file).parent for file in store.read("t").inputFiles()}) == 2
 
 
+def test_a_read_by_key_opens_only_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "PARTS_PER_FOLD", 2)
+    store = Ledger(spark, str(tmp_path))
+    for step, size in enumerate([200, 0, 100]):
+        rows = pairs(spark, [(f"key {n}", step) for n in range(size)])
+        store.upsert("t", rows, ["batch_id"], ledger.Buckets("batch_id"))
+        store.commit()
+    wanted = pairs(spark, [("key 5", 0), ("key 150", 0)]).select("batch_id")
+    assert_same_rows(store.read("t", among=wanted).collect(), [("key 5", 2), ("key 150", 0)])
+    assert "PartitionFilters: [_bucket" in plan_of(store.read("t", among=wanted))
+    assert 2 <= store.read_buckets("t", wanted).count() < 100 and store.read("t").count() == 200
+
+
+def test_the_newest_version_is_found_after_old_ones_are_pruned(spark, tmp_path):
+    for number in (3, 4, 2):
+        documents.publish_version(spark, str(tmp_path), number, f"version {number}")
+    assert documents.read_latest(spark, str(tmp_path)) == (4, "version 4")
+
+
 def test_documents_round_trip(spark, tmp_path):
     path = f"{tmp_path}/deep/report.json"
     documents.write_document(spark, path, {"text": "é" * 100_000})
@@ -124,9 +172,18 @@ def test_documents_round_trip(spark, tmp_path):
 
 
 def test_too_many_rows_are_an_error_not_a_truncation(spark):
-    assert len(runtime.collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 2 things"):
-        runtime.collect_at_most(spark.range(3), 2, "things")
+    with configured(spark, {runtime.MAX_COLLECTED_ROWS: 2}):
+        assert len(runtime.collect_small(spark.range(2), "things")) == 2
+        with pytest.raises(ValueError, match=f"more than 2 things.*{runtime.MAX_COLLECTED_ROWS}"):
+            runtime.collect_small(spark.range(3), "things")
+
+
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with pytest.raises(InterruptedError), runtime.temporary_tables(spark, "test") as store:
+        file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+        raise InterruptedError
+    assert not file.parent.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
