@@ -18,7 +18,7 @@ from metersift.plans import end_to_end, feature_table, incremental, ingest, load
 from metersift.plans.model_selection import TrainingOptions, train_all_models
 from metersift.plans.table_training import train_on_table
 from metersift.schemas import INVOICES
-from metersift.sources.tables import conform, read_clients, read_invoices, read_path
+from metersift.sources.tables import FORMATS, conform, read_clients, read_deliveries, read_path, read_scores
 from metersift.streaming import invoices as invoice_streams
 from metersift.streaming import scores as score_streams
 from metersift.streaming.feeds import DELIVERED_INVOICE_SCHEMA, SCORE_SCHEMA, watch_folder
@@ -29,7 +29,10 @@ Command = Callable[[SparkSession, Arguments], None]
 
 _OPTIONS = {
     "model": {"required": True, "help": "location of a stored model"},
-    "key": {"required": True, "help": "the column that identifies a row"},
+    "key": {"help": "the column that identifies a row, if there is one"},
+    "format": {"choices": FORMATS, "default": "parquet", "help": "how to store the table (default: %(default)s)"},
+    "fill-absent": {"action": "store_true", "help": "take columns of the model that INPUT lacks as 0 or unseen"},
+    "files": {"type": int, "default": 1000, "help": "the most files in one instalment (default: %(default)s)"},
     "clients": {"required": True, "help": "the folder that holds client_data"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time that names and dates the run (default: now)"},
     "by-date": {"action": "store_true", "help": "take bills in calendar order instead of file order"},
@@ -62,16 +65,16 @@ def ingest_files(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_folder(spark, args.input, ingest.CLIENT_FILES, f"{args.output}/clients")
 
 
-@_command()
+@_command("format")
 def load(spark: SparkSession, args: Arguments) -> None:
     """Merge and profile the training tables in INPUT."""
-    loading.prepare_training_data(spark, args.input, args.output)
+    loading.prepare_training_data(spark, args.input, args.output, args.format)
 
 
-@_command("run-time", "by-date")
+@_command("run-time", "by-date", "format")
 def features(spark: SparkSession, args: Arguments) -> None:
     """Build the feature table from the merged table INPUT."""
-    feature_table.build_feature_table(spark, args.input, args.output, args.run_time.date(), args.by_date)
+    feature_table.build_feature_table(spark, args.input, args.output, args.run_time.date(), args.by_date, args.format)
 
 
 @_command("run-time", "trees", "rounds", "strategy", "reach")
@@ -98,22 +101,24 @@ def train_table(spark: SparkSession, args: Arguments) -> None:
     train_on_table(spark, args.input, args.key, args.output, args.run_time)
 
 
-@_command("model", "run-time", "threshold")
+@_command("model", "run-time", "threshold", "format")
 def score(spark: SparkSession, args: Arguments) -> None:
-    """Score the delivered clients in INPUT from their raw invoices."""
-    scoring.batch_process(spark, args.model, args.input, args.output, args.run_time, threshold=args.threshold)
+    """Score the delivered clients in INPUT from their raw invoices. MODEL may be the OUTPUT of train."""
+    options = {"threshold": args.threshold, "file_format": args.format}
+    scoring.batch_process(spark, args.model, args.input, args.output, args.run_time, **options)
 
 
-@_command("model", "key", "threshold")
+@_command("model", "key", "threshold", "fill-absent", "format")
 def score_table(spark: SparkSession, args: Arguments) -> None:
     """Score every row of the ready feature table INPUT."""
-    scoring.predict_batch(read_path(spark, args.input), args.key, args.model, args.output, args.threshold)
+    table = read_path(spark, args.input, text_columns=[args.key])
+    scoring.predict_batch(table, args.key, args.model, args.output, args.threshold, args.fill_absent, args.format)
 
 
 @_command("run-time", "threshold", "baseline")
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Log the new batches of the score table INPUT and alert on drift."""
-    predictions = with_decisions(read_path(spark, args.input), args.threshold)
+    predictions = with_decisions(read_scores(spark, args.input), args.threshold)
     monitoring.monitor_batches(predictions, args.output, args.run_time, DriftRule(baseline=args.baseline))
 
 
@@ -126,66 +131,66 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
 @_command()
 def refresh_features(spark: SparkSession, args: Arguments) -> None:
     """Fold the new deliveries in INPUT into the current feature table."""
-    incremental.refresh_features(read_invoices(spark, args.input, "invoice_data"), args.output)
+    incremental.refresh_features(read_deliveries(spark, args.input), args.output)
 
 
 @_command("model")
 def rescore(spark: SparkSession, args: Arguments) -> None:
     """Score again the clients that the new deliveries in INPUT bill."""
-    invoices, clients = read_invoices(spark, args.input, "invoice_data"), read_clients(spark, args.input, "client_data")
+    invoices, clients = read_deliveries(spark, args.input), read_clients(spark, args.input, "client_data")
     incremental.rescore_changed_clients(FraudModel.load(spark, args.model), invoices, clients, args.output)
 
 
 @_command()
 def upsert_risk(spark: SparkSession, args: Arguments) -> None:
     """Merge the score table INPUT into the table of current risks."""
-    incremental.upsert_current_risk(read_path(spark, args.input), args.output)
+    incremental.upsert_current_risk(read_scores(spark, args.input), args.output)
 
 
 def _arriving_invoices(spark: SparkSession, args: Arguments) -> DataFrame:
-    return conform(watch_folder(spark, args.input, DELIVERED_INVOICE_SCHEMA), INVOICES)
+    return conform(watch_folder(spark, args.input, DELIVERED_INVOICE_SCHEMA, args.files), INVOICES)
 
 
 def _follow(job: StreamJob, args: Arguments) -> None:
     job.start(args.output, args.every).awaitTermination()
 
 
-@_command("clients", "every")
+@_command("clients", "every", "files")
 def stream_invoices(spark: SparkSession, args: Arguments) -> None:
     """Land the invoices that arrive in INPUT exactly once."""
     clients = read_clients(spark, args.clients, "client_data")
     _follow(invoice_streams.land_invoices(_arriving_invoices(spark, args), clients), args)
 
 
-@_command("every")
+@_command("every", "files")
 def stream_quality(spark: SparkSession, args: Arguments) -> None:
     """Count the defects of the invoices that arrive in INPUT, hour by hour."""
     _follow(invoice_streams.quality_counters(_arriving_invoices(spark, args)), args)
 
 
-@_command("every")
+@_command("every", "files")
 def stream_features(spark: SparkSession, args: Arguments) -> None:
     """Keep serving statistics current from the invoices that arrive in INPUT."""
     _follow(invoice_streams.serving_statistics(_arriving_invoices(spark, args)), args)
 
 
-@_command("every")
+@_command("every", "files")
 def stream_sequences(spark: SparkSession, args: Arguments) -> None:
     """Keep drops, trends and zero streaks current from the invoices that arrive in INPUT."""
     _follow(invoice_streams.sequence_signals(_arriving_invoices(spark, args)), args)
 
 
-@_command("model", "key", "threshold", "every")
+@_command("model", "key", "threshold", "fill-absent", "every", "files")
 def stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Score the feature rows that arrive in INPUT, which must already hold one file."""
-    rows = watch_folder(spark, args.input, spark.read.parquet(args.input).schema.toDDL())
-    _follow(score_streams.score_rows(rows, args.key, args.model, args.threshold), args)
+    rows = watch_folder(spark, args.input, spark.read.parquet(args.input).schema.toDDL(), args.files)
+    _follow(score_streams.score_rows(rows, args.key, args.model, args.threshold, args.fill_absent), args)
 
 
-@_command("baseline", "every")
+@_command("baseline", "every", "files")
 def stream_drift(spark: SparkSession, args: Arguments) -> None:
     """Watch the scores that arrive in INPUT for drift, per model and day."""
-    scores = watch_folder(spark, args.input, SCORE_SCHEMA)
+    scores = watch_folder(spark, args.input, SCORE_SCHEMA, args.files)
     _follow(score_streams.daily_drift(scores, DriftRule(baseline=args.baseline)), args)
 
 

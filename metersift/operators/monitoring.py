@@ -30,7 +30,7 @@ def with_decisions(scores: DataFrame, threshold: float = DECISION_THRESHOLD) ->
     return with_columns(scores, decisions)
 
 
-def batch_summary(predictions: DataFrame) -> DataFrame:
+def batch_summary(predictions: DataFrame, keys: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Per batch of :func:`with_decisions` rows, the clients at each risk level and their probabilities."""
     levels = {f"{level.lower()}_risk_customers": f"count_if(risk_level = '{level}')" for level in RISK_LEVELS}
     figures = {
@@ -40,7 +40,7 @@ def batch_summary(predictions: DataFrame) -> DataFrame:
         "max_fraud_probability": "max(fraud_probability)",
         "processing_time": "max(scored_at)",
     }
-    return aggregate(predictions, ["batch_id"], figures)
+    return aggregate(predictions, keys, figures)
 
 
 def prediction_log(

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from metersift.functions.dates import timestamp
 from metersift.operators.monitoring import DEFAULT_DRIFT_RULE, DriftRule, drift_alerts, prediction_log
+from metersift.runtime import checkpoint
 from metersift.sources.reports import append_once
 
 log = logging.getLogger(__name__)
 
 MONITORING_LOG = "monitoring_log"
 DRIFT_ALERTS = "drift_alerts"
+CHANGED_BATCHES = "changed_batches"
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,18 @@ def monitor_batches(
 
     Alerts are derived from the stored history, and both logs skip the batches that they hold. So a run that
     stops anywhere is completed by the next, and nothing is recorded twice.
+
+    A record is never rewritten. If a logged batch comes again with another number of rows, as it does when rows
+    were stored late, the job warns and puts the figures of those rows into the log ``CHANGED_BATCHES``.
     """
-    entries = prediction_log(predictions, rule=rule).selectExpr("*", f"{timestamp(run_time)} AS logged_at")
+    entries = checkpoint(prediction_log(predictions, rule=rule).selectExpr("*", f"{timestamp(run_time)} AS logged_at"))
     history = append_once(entries, f"{output}/{MONITORING_LOG}", ["batch_id"])
     alerts = append_once(drift_alerts(history), f"{output}/{DRIFT_ALERTS}", ["batch_id"])
     if drifting := history.where(f"drift_alert AND logged_at = {timestamp(run_time)}").count():
         log.warning("%d batch(es) of this run drift; see %s/%s", drifting, output, DRIFT_ALERTS)
+    compared = entries.join(history.selectExpr("batch_id", "total_predictions AS logged_predictions"), "batch_id")
+    changed = compared.where("total_predictions != logged_predictions")
+    if differing := changed.count():
+        append_once(changed, f"{output}/{CHANGED_BATCHES}", ["batch_id", "total_predictions", "scored_at"])
+        log.warning("%d logged batch(es) came again with other rows; see %s/%s", differing, output, CHANGED_BATCHES)
     return Monitored(history, alerts)

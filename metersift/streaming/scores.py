@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 
 from metersift.functions.risk import DECISION_THRESHOLD
-from metersift.ml.model import FraudModel
 from metersift.operators.monitoring import DEFAULT_DRIFT_RULE, LOG_FIGURES, DriftRule, prediction_log, with_decisions
+from metersift.plans.scoring import score_table
 from metersift.streaming.job import StreamJob
 
 
-def score_rows(rows: DataFrame, key: str, model_path: str, threshold: float = DECISION_THRESHOLD) -> StreamJob:
+def score_rows(
+    rows: DataFrame, key: str | None, model_path: str, threshold: float = DECISION_THRESHOLD, fill_absent: bool = False
+) -> StreamJob:
     """Score feature rows as they arrive with a stored model, and band them by risk. It keeps no state."""
-    model = FraudModel.load(rows.sparkSession, model_path)
-    return StreamJob.appending(with_decisions(model.score(rows, [key]), threshold))
+    return StreamJob.appending(score_table(rows, key, model_path, threshold, fill_absent))
 
 
 def daily_drift(scores: DataFrame, rule: DriftRule = DEFAULT_DRIFT_RULE) -> StreamJob:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from metersift import cli
+from metersift.plans.ingest import CLIENT_FILES, INVOICE_FILES, ingested
 from metersift.sources.ledger import Ledger
 from metersift.sources.tables import read_table
 from metersift.streaming.job import stored_result
@@ -36,6 +37,11 @@ def test_from_raw_tables_to_scores(spark, sample_dir, tmp_path):
     run("score", sample_dir, tmp_path / "scores", "--model", tmp_path / "models" / "boosted_trees", "--threshold", 0)
     assert {row.fraud_prediction for row in spark.read.parquet(f"{tmp_path}/scores/predictions").collect()} == {1}
 
+    run("score", sample_dir, tmp_path / "best", "--model", tmp_path, "--format", "csv", *dated)
+    by_best_model = spark.read.csv(f"{tmp_path}/best/predictions_20250304_050607.csv", header=True)
+    assert by_best_model.columns == ["client_id", "fraud_probability", "fraud_prediction", "risk_level", "scored_at"]
+    assert by_best_model.count() == spark.read.parquet(f"{tmp_path}/scores/predictions").count()
+
 
 def test_incremental_commands(spark, sample_dir, tmp_path):
     scores = Path(sample_dir, "score_history.parquet")
@@ -72,6 +78,6 @@ def test_ingest_command(spark, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "invoice_data.csv").write_text("months_number,client_id\n4,a\n", encoding="utf-8-sig")
     run("ingest-files", tmp_path / "drop", tmp_path)
-    invoices = Ledger(spark, f"{tmp_path}/invoices").read("rows")
+    invoices = ingested(spark, INVOICE_FILES, f"{tmp_path}/invoices").rows
     assert invoices.select("client_id", "months_number").collect() == [("a", 4)]
-    assert Ledger(spark, f"{tmp_path}/clients").read("rows").isEmpty()
+    assert ingested(spark, CLIENT_FILES, f"{tmp_path}/clients").rows.isEmpty()
