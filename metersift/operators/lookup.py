@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 
 from metersift.functions.sql import aggregate, listed, quote
 from metersift.operators.ordering import SAMPLE_PER_SLICE, planning_sample
-from metersift.runtime import checkpoint
+from metersift.runtime import small_frame
 
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -54,8 +54,8 @@ def _hot_keys(side: DataFrame, key: str) -> DataFrame | None:
     if sample is None:
         return None
     shares = aggregate(sample, ["_hot_key"], {"_salts": f"int(2 * count(*) / {SAMPLE_PER_SLICE})"})
-    hot = checkpoint(shares.where("_salts > 1"))
-    return None if hot.isEmpty() else hot
+    hot = shares.where("_salts > 1").collect()
+    return small_frame(side.sparkSession, hot, shares.schema.toDDL()) if hot else None
 
 
 def _salted(side: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:

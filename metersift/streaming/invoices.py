@@ -1,7 +1,7 @@
 """Jobs on the stream of delivered invoices.
 
 Bills arrive months late and must still count, so no job sets a watermark. State therefore grows with the
-clients or invoices seen; on a cluster keep it in the RocksDB state store. Every state row has a bounded size.
+clients or invoices seen, which is why it is kept in RocksDB. Every state row has a bounded size.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,9 @@ from metersift.operators.invoices import with_total_consumption
 from metersift.operators.lookup import attach
 from metersift.operators.merge import resolve_clients
 from metersift.operators.profiling import QUALITY_COUNTS
-from metersift.runtime import checkpoint
+from metersift.runtime import checkpoint, temporary_tables
 from metersift.schemas import CODE_LABELS
-from metersift.sources.ledger import Ledger
+from metersift.sources.ledger import BY_CLIENT, Ledger
 from metersift.streaming.job import RESULT, StreamJob
 
 # A block is this many consecutive invoice ids, and a section this many consecutive blocks.
@@ -31,8 +31,9 @@ def land_invoices(invoices: DataFrame, clients: DataFrame) -> StreamJob:
 
     def store(ledger: Ledger, new: DataFrame) -> None:
         # Joining per instalment lets the join see, and spread, the instalment's hot clients.
-        described = attach(checkpoint(new), codes, "client_id", spread_by="invoice_id")
-        ledger.append(RESULT, described.selectExpr(*copied, *CODE_LABELS, "total_consumption"))
+        with temporary_tables(new.sparkSession, "instalment") as keep:
+            described = attach(keep(new), codes, "client_id", spread_by="invoice_id")
+            ledger.append(RESULT, described.selectExpr(*copied, *CODE_LABELS, "total_consumption"))
 
     return StreamJob(firsts, store, "append")
 
@@ -78,7 +79,8 @@ def sequence_signals(invoices: DataFrame) -> StreamJob:
 
     def store(ledger: Ledger, changed: DataFrame) -> None:
         bills = changed.selectExpr(*block_keys, "inline(bills)")
-        updated = ledger.upsert("blocks", sequences.summarise_totals(bills, block_keys, ["invoice_id"]), block_keys)
+        summaries = sequences.summarise_totals(bills, block_keys, ["invoice_id"])
+        updated = ledger.upsert("blocks", summaries, block_keys, BY_CLIENT)
         histories = ledger.read("blocks", among=updated.select("client_id").distinct())
         sectioned = histories.selectExpr("*", f"block div {SECTION_BLOCKS} AS section")
         sections = sequences.combine_summaries(sectioned, ["client_id", "section"], ["block"])

@@ -12,6 +12,14 @@ from metersift.sources.ledger import Ledger
 RESULT = "result"
 CHECKPOINT = "checkpoint"
 
+# State that no watermark prunes outgrows the heap. RocksDB keeps it on disk, and commits only what changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,6 +52,7 @@ class StreamJob:
         so it is stored once whichever side of that commit the stop fell on.
 
         ``partitions`` divides the state, for the job's whole life; by default the session's shuffle partitions do.
+        State is kept in RocksDB unless the session names another provider.
         """
 
         def store_once(rows: DataFrame, instalment: int) -> None:
@@ -60,8 +69,10 @@ class StreamJob:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode(self.mode).foreachBatch(store_once).trigger(**trigger)
+        spark = self.changes.sparkSession
+        settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
         # A stream copies the session's settings as it starts.
-        with configured(self.changes.sparkSession, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
+        with configured(spark, settings | ({"spark.sql.shuffle.partitions": partitions} if partitions else {})):
             return writer.option("checkpointLocation", f"{output}/{CHECKPOINT}").start()
 
     def catch_up(self, output: str, partitions: int | None = None) -> DataFrame:

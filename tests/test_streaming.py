@@ -1,5 +1,9 @@
 """Streaming jobs lose nothing and count nothing twice, wherever they are stopped."""
 
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +13,7 @@ from metersift.queries import streams
 from metersift.queries.common import PROFILE_KEY, usage_profiles
 from metersift.queries.features import SERVING_STATISTICS_SQL
 from metersift.queries.models import store_profile_model
-from metersift.runtime import configured
+from metersift.runtime import configured, shared_folder
 from metersift.schemas import INVOICES
 from metersift.sources.ledger import Ledger
 from metersift.sources.tables import conform, read_clients, read_table
@@ -57,6 +61,36 @@ def test_a_job_resumes_after_stops_on_both_sides_of_its_commit(spark, odd_dir, t
     assert_matches_sql(run(), sql, odd_dir)
 
 
+@pytest.mark.parametrize("table", ["score_history", "usage_profiles"])
+def test_the_jobs_on_scores_resume_in_the_middle_of_a_backfill(spark, odd_dir, tmp_path, monkeypatch, table):
+    rows, commit = read_table(spark, odd_dir, table), Ledger.commit
+    job = scores.daily_drift
+    if table == "usage_profiles":
+        job = partial(scores.score_rows, key=PROFILE_KEY, model_path=store_profile_model(spark, odd_dir))
+    run = partial(backfill, spark, f"{odd_dir}/{table}.parquet", rows.schema.toDDL(), job, str(tmp_path))
+
+    def stop_at_the_second(ledger, instalment):
+        if instalment == 1:
+            raise InterruptedError
+        commit(ledger, instalment=instalment)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Ledger, "commit", stop_at_the_second)
+        run()
+    assert_same_rows(run().collect(), job(rows).changes.collect())
+
+
+def test_state_is_in_rocksdb_and_instalments_leave_no_scratch_data(spark, odd_dir, tmp_path):
+    def scratch_files():
+        return {path for path in Path(urlparse(shared_folder(spark)).path).rglob("*") if path.is_file()}
+
+    read_table(spark, odd_dir, "invoice_data").write.parquet(f"{tmp_path}/inbox")
+    job = invoices.land_invoices(arriving(spark, f"{tmp_path}/inbox"), read_clients(spark, odd_dir, "client_data"))
+    before = scratch_files()
+    job.catch_up(f"{tmp_path}/out", partitions=2)
+    assert scratch_files() <= before and list((tmp_path / "out" / "checkpoint" / "state").rglob("*.changelog"))
+
+
 def test_a_late_invoice_splits_a_streak_and_undoes_a_drop(spark, tmp_path):
     def deliver(*bills):
         names = ("client_id", "invoice_id", "consommation_level_1")
