@@ -1,13 +1,14 @@
 """The neighbour join and the resampling built on it, against all-pairs distances."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from metersift.operators import resampling
+from metersift.operators import neighbours, resampling
 from metersift.operators.cell_search import Cell, Regions
 from metersift.operators.neighbours import APPROXIMATE, nearest_neighbours
 from metersift.queries import sampling as queries
@@ -50,6 +51,18 @@ def test_the_search_is_exact_across_many_cells(spark, cloud):
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
+@pytest.mark.parametrize("cloud", ["uniform", "a third are copies"])
+def test_cells_are_divided_again_when_one_sample_cannot_shape_them(spark, monkeypatch, cloud):
+    points = CLOUDS[cloud]
+    rows, names = as_rows(spark, points)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_VALUES", 100 * len(names))
+    monkeypatch.setattr(neighbours, "_search", Mock(wraps=neighbours._search))
+    links = sorted(nearest_neighbours(rows, ["id"], names, 1, cell_points=64).select("id", "neighbour.id").collect())
+    assert [other for _, other in links] == list(pairwise_distances(points).argmin(axis=1))
+    cells = neighbours._search.call_args.kwargs["cells"]
+    assert np.bincount(cells.locate(np.unique(points, axis=0))).max() < 100
+
+
 @pytest.mark.parametrize("cloud", ["uniform", "grid with ties", "a third are copies", "outliers"])
 def test_the_search_is_exact_within_one_large_cell(cloud):
     points = CLOUDS[cloud]
