@@ -12,7 +12,7 @@ from metersift.operators import statistics
 from metersift.operators.invoices import with_calendar, with_meter_values
 from metersift.operators.merge import attach_attributes, clients_of
 from metersift.operators.profiles import client_profiles, indicator_columns, learn_indicators
-from metersift.operators.sequences import billing_gaps, sequence_features
+from metersift.operators.sequences import gaps_in_histogram, sequence_features
 from metersift.runtime import checkpoint, small_frame
 from metersift.schemas import TIERS
 
@@ -48,6 +48,7 @@ SERVING_INVOICE_COLUMNS = (
 )
 
 _HISTORY = [*statistics.CONSUMPTION, *statistics.BILLING, *statistics.METER, *statistics.TEMPORAL]
+_GAPS = statistics.Feature("unusual_billing_gaps", "unusual_billing_gaps", statistics.Kind.DERIVED)
 _SIGNALS = ("max_consumption_drop", "consumption_trend", "unusual_billing_gaps", "max_zero_consumption_streak")
 
 
@@ -82,6 +83,25 @@ def zero_undefined(features: DataFrame) -> DataFrame:
     return with_columns(features, filled)
 
 
+def _varieties_and_gaps(invoices: DataFrame) -> DataFrame:
+    """The distinct counts of ``_HISTORY`` and the billing gaps, all from one table of each client's code values."""
+    counted = statistics.of_kind(_HISTORY, statistics.Kind.DISTINCT)
+    types = dict(invoices.dtypes)
+    codes = ", ".join(
+        f"struct({code} AS code, double(NULL) AS number, {name} AS text)"
+        if types[name] == "string"
+        else f"struct({code} AS code, double({name}) AS number, string(NULL) AS text)"
+        for code, name in enumerate(["months_number", *counted.values()])
+    )
+    values = invoices.where("client_id IS NOT NULL").selectExpr("client_id", f"inline(array({codes}))")
+    frequencies = aggregate(values.dropna("all", subset=["number", "text"]), values.columns, {"frequency": "count(*)"})
+    # Only period lengths stay apart, so a client's many other values are counted before any task sorts its rows.
+    periods = frequencies.selectExpr("*", "IF(code = 0, number, NULL) AS value")
+    counts = {name: f"count_if(code = {code})" for code, name in enumerate(counted, 1)}
+    histogram = aggregate(periods, ["client_id", "value"], {"frequency": "sum(frequency)", **counts})
+    return gaps_in_histogram(histogram, list(counts))
+
+
 def customer_features(
     merged: DataFrame, as_of: date, indicators: Sequence[str] | None = None, by_date: bool = False
 ) -> DataFrame:
@@ -98,12 +118,13 @@ def customer_features(
         profiles = checkpoint(profiles)
         indicators = learn_indicators(profiles)
     profile = indicator_columns(profiles, indicators)
-    history = statistics.per_client(with_calendar(with_meter_values(merged)), _HISTORY)
-    signals = sequence_features(merged, by_date).join(billing_gaps(merged), "client_id", "left")
+    invoices = with_calendar(with_meter_values(merged))
+    history = statistics.per_client(invoices, [*_HISTORY, _GAPS], _varieties_and_gaps(invoices))
     # The invoice branches end partitioned by client and are not shuffled again. The widest is joined last.
-    others = profile.join(signals.selectExpr("client_id", *_SIGNALS), "client_id", "left")
+    others = profile.join(sequence_features(merged, by_date), "client_id", "left")
+    columns = ["client_id", *(feature.name for feature in _HISTORY), *profile.columns[1:], *_SIGNALS]
     feature_set = FeatureSet.IN_DATE_ORDER if by_date else FeatureSet.IN_FILE_ORDER
-    return feature_set.mark(zero_undefined(history.join(others, "client_id", "left")))
+    return feature_set.mark(zero_undefined(history.join(others, "client_id", "left").selectExpr(*map(quote, columns))))
 
 
 def complete_serving_features(billed: DataFrame, clients: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ tallies are joined. That shuffles a fraction of the data and leaves no hot key i
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metersift.functions.billing import IS_ROLLBACK
 from metersift.functions.risk import IS_LABELLED
 from metersift.functions.sql import aggregate, aliased, stack, with_columns
 from metersift.operators.invoices import with_total_consumption
+from metersift.operators.lookup import fits_broadcast
 from metersift.schemas import CLIENT_ATTRIBUTES, CLIENTS, INVOICES, TIERS
 
 QUALITY_COUNTS = {
@@ -137,11 +139,20 @@ def cohort_insights(tallies: DataFrame) -> DataFrame:
     return aggregate(tallies.where(IS_LABELLED), ["target"], {**figures, **tier_means})
 
 
-def estimate_cohort_clients(tallies: DataFrame) -> DataFrame:
-    """Per label and region, exact invoices and a HyperLogLog estimate of the clients behind them."""
+def estimate_cohort_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per label and region, exact merged rows and a HyperLogLog estimate of the clients behind them.
+
+    If the labelled clients fit a broadcast, invoices are sketched where they lie and only sketches are shuffled.
+    Otherwise they are counted per client first, which leaves no hot key in the join.
+    """
+    known = clients.where(IS_LABELLED).select("client_id", "target", "region")
+    if fits_broadcast(known):
+        merged = invoices.selectExpr("client_id", "1L AS bills").join(F.broadcast(known), "client_id")
+    else:
+        merged = aggregate(invoices, ["client_id"], {"bills": "count(*)"}).join(known, "client_id")
     figures = {
-        "invoice_count": "sum(row_count)",
+        "invoice_count": "sum(bills)",
         "client_estimate": f"hll_sketch_estimate(hll_sketch_agg(xxhash64(client_id), {HLL_PRECISION}))",
     }
-    cohorts = aggregate(tallies.where(IS_LABELLED), ["target", "region"], figures)
+    cohorts = aggregate(merged, ["target", "region"], figures)
     return cohorts.selectExpr("*", "invoice_count / client_estimate AS avg_invoices")

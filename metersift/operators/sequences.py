@@ -101,10 +101,14 @@ def consumption_trend(invoices: DataFrame) -> DataFrame:
     return aggregate(totals, ["client_id"], ends).selectExpr("client_id", f"{_TREND} AS consumption_trend")
 
 
-def gaps_in_histogram(periods: DataFrame) -> DataFrame:
-    """:func:`billing_gaps` from ``client_id``, a period's length ``value`` and its ``frequency``."""
+def gaps_in_histogram(periods: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """:func:`billing_gaps` from ``client_id``, a period's length ``value`` and its ``frequency``.
+
+    The columns ``summed`` are added up per client along the way.
+    """
     client = "PARTITION BY client_id ORDER BY value"
-    known = periods.selectExpr("client_id", "double(value) AS value", "IF(value IS NULL, 0, frequency) AS bills")
+    bills = "IF(value IS NULL, 0, frequency) AS bills"
+    known = periods.selectExpr("client_id", "double(value) AS value", bills, *summed)
     ranked = known.selectExpr(
         "*",
         f"sum(bills) OVER ({client} ROWS UNBOUNDED PRECEDING) AS reached",
@@ -117,6 +121,7 @@ def gaps_in_histogram(periods: DataFrame) -> DataFrame:
     figures = {
         "median_months": "max(median)",
         "unusual_billing_gaps": f"sum(IF(value > {LONG_PERIOD_FACTOR} * median, bills, 0))",
+        **{name: f"sum({name})" for name in summed},
     }
     return aggregate(ranked.selectExpr("*", f"({lower} + {upper}) / 2 AS median"), ["client_id"], figures)
 

@@ -146,7 +146,7 @@ COHORT_TIER_MEANS_SQL = f"SELECT target, COLUMNS('^level_') FROM ({COHORT_INSIGH
 
 def approx_cohort_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate billed clients and invoices per client for each label and region."""
-    return profiling.estimate_cohort_clients(_tallies(spark, data_dir))
+    return profiling.estimate_cohort_clients(*read_training_tables(spark, data_dir, ordered=False))
 
 
 def total_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from metersift.operators import features, profiles, sequences, statistics
 from metersift.operators.merge import merge_invoices, resolve_clients
 from metersift.queries import features as queries
 from metersift.queries.common import MERGED_SQL
+from metersift.queries.loading import approx_cohort_clients
 from tests.support import assert_same_rows, by_key, clients_of, database, invoices_of, plan_of
 
 AS_OF = date(2025, 1, 1)
@@ -133,3 +134,8 @@ def test_the_feature_table_stays_in_the_jvm_and_gathers_no_history(spark, sample
     plan = plan_of(queries.customer_features(spark, sample_dir))
     for unwanted in ("Python", "Arrow", "collect_", "SinglePartition", "Cartesian", "Broadcast"):
         assert unwanted not in plan
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 7)
+
+
+def test_cohorts_are_sketched_before_any_shuffle(spark, sample_dir):
+    assert plan_of(approx_cohort_clients(spark, sample_dir)).count("Exchange hashpartitioning") == 1
