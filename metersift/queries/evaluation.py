@@ -135,8 +135,8 @@ SELECT * EXCLUDE (positives, negatives), row_number() OVER (ORDER BY f1 DESC, mo
 FROM {_quality_sql("model")} JOIN ({PR_AUC_SQL}) USING (model)"""
 
 
-def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each model's results record: what it was judged on, all its metrics, and the run time."""
+def model_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each outside model's results record: what it was judged on, all its metrics, and the run time."""
     report = metrics.evaluate(score_history(spark, data_dir), _MODEL).selectExpr(
         "model",
         "positives + negatives AS test_rows",

@@ -12,6 +12,7 @@ from metersift.plans import model_selection, scoring, table_training, training
 from metersift.plans.end_to_end import run_end_to_end
 from metersift.plans.feature_table import FEATURE_TABLE
 from metersift.plans.loading import read_training_tables
+from metersift.plans.model_selection import TrainingOptions
 from metersift.queries.common import MEASURES, PROFILE_KEY, RUN_TIME, labelled_measures, usage_profiles
 from metersift.queries.features import run_feature_job
 from metersift.runtime import scratch_folder
@@ -50,9 +51,17 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job on the client features and return its comparison of both models."""
-    output = scratch_folder(spark, "training")
+    output, options = scratch_folder(spark, "training"), TrainingOptions(FOREST, BOOSTING)
     run_feature_job(spark, data_dir, output)
-    return model_selection.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME)
+    return model_selection.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME, options)
+
+
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and cross-validate both models; report the run's shapes and fraud rates and each model's figures."""
+    output, options = scratch_folder(spark, "training"), TrainingOptions(FOREST, BOOSTING, out_of_bag=False)
+    run_feature_job(spark, data_dir, output)
+    model_selection.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME, options)
+    return model_selection.training_report(spark, output)
 
 
 def train_forest_on_labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +83,13 @@ def cross_validated_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boosted_cross_validated_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted trees' fraud F1 over the same five folds as the forest's."""
+    return validation.cross_validate(
+        validation.fold_trials(labelled_measures(spark, data_dir), PROFILE_KEY, MEASURES), BOOSTING
+    )
+
+
 def compare_resampling_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest under each way of balancing the labels and judge all on the same held-out rows."""
     return validation.compare_strategies(labelled_measures(spark, data_dir), PROFILE_KEY, MEASURES, FOREST)
@@ -86,7 +102,8 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the usage profiles' numeric features by their importance in the forest and in the boosted trees."""
-    return table_training.rank_features(usage_profiles(spark, data_dir), PROFILE_KEY, scratch_folder(spark, "ranking"))
+    table, output = usage_profiles(spark, data_dir), scratch_folder(spark, "ranking")
+    return table_training.rank_features(table, PROFILE_KEY, output, [FOREST, BOOSTING])
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +138,4 @@ def batch_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_tables_to_monitored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from loading to monitoring and return the held-out clients' stored scores."""
-    return run_end_to_end(spark, data_dir, scratch_folder(spark, "end_to_end"), RUN_TIME)
+    return run_end_to_end(spark, data_dir, scratch_folder(spark, "end_to_end"), RUN_TIME, FOREST)

@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,12 +11,13 @@ from metersift.ml import validation
 from metersift.ml.learners import Boosting, Forest, with_probability
 from metersift.ml.model import FraudModel, ModelUnavailableError
 from metersift.ml.preparation import numeric_preparation
+from metersift.operators import resampling
 from metersift.operators.sampling import label_counts, stratified_split
 from metersift.plans import table_training
 from metersift.queries import models
 from metersift.queries.common import MEASURES, PROFILE_KEY, labelled_measures, usage_profiles
 from metersift.sources.documents import publish_version
-from tests.support import by_key, pairwise_auc
+from tests.support import assert_same_rows, by_key, pairwise_auc
 
 FOREST = Forest(trees=12, depth=5)
 BOOSTING = Boosting(rounds=6, depth=3)
@@ -105,6 +107,16 @@ def test_cross_validation_judges_each_real_row_once_and_learns_nothing_from_it(r
     assert 0.35 < folds.mean_f1[0] < 0.85
 
 
+@pytest.mark.parametrize(("left_out", "searches"), [(1 / 3, 0), (0, 1)])
+def test_a_shared_search_changes_no_synthetic_row(rows, monkeypatch, left_out, searches):
+    subset = rows.where(f"pmod(hash({PROFILE_KEY}), 3) > 0")
+    expected = resampling.smote(subset, PROFILE_KEY, MEASURES).collect()
+    searched = resampling.rare_neighbours(rows, PROFILE_KEY, MEASURES, left_out)
+    monkeypatch.setattr(resampling, "nearest_neighbours", Mock(wraps=resampling.nearest_neighbours))
+    assert_same_rows(resampling.smote(subset, PROFILE_KEY, MEASURES, searched=searched).collect(), expected)
+    assert resampling.nearest_neighbours.call_count == searches
+
+
 def test_strategies_are_judged_on_the_same_untouched_rows(rows):
     honest, fraud = (count - round(count / 5) for count in label_counts(rows))
     results = by_key(validation.compare_strategies(rows, PROFILE_KEY, MEASURES, FOREST), "strategy")

@@ -73,7 +73,7 @@ CASES = [
     (evaluation.pr_curve, evaluation.PR_CURVE_SQL),
     (evaluation.pr_auc, evaluation.PR_AUC_SQL),
     (evaluation.compare_models, evaluation.MODEL_COMPARISON_SQL),
-    (evaluation.training_report, evaluation.RESULTS_REPORT_SQL),
+    (evaluation.model_results_report, evaluation.RESULTS_REPORT_SQL),
     (evaluation.model_quality_by_batch, evaluation.QUALITY_BY_BATCH_SQL),
     (evaluation.best_f1_threshold, evaluation.BEST_F1_THRESHOLD_SQL),
     (monitoring.prediction_sink, monitoring.PREDICTIONS_SQL),
