@@ -64,9 +64,8 @@ def with_steps(rows: DataFrame, steps: Mapping[str, str]) -> DataFrame:
 def bounded_sample(rows: DataFrame, keys: Sequence[str], size: int, purpose: str) -> DataFrame:
     """About ``size`` rows with distinct ``keys``, or all there are. The draw depends on the keys alone."""
     drawn = rows.where(f"{uniform(keys, purpose)} < {double(size / max(rows.count(), 1))}")
-    marked = drawn.selectExpr("*", f"{draw(keys, purpose)} AS _draw")
-    spread = marked.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_draw")
-    return spread.dropDuplicates(["_draw"]).drop("_draw")
+    distinct = drawn.selectExpr("*", f"{draw(keys, purpose)} AS _draw").dropDuplicates(["_draw"])
+    return distinct.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_draw").drop("_draw")
 
 
 def group_totals(rows: DataFrame, key: str, totals: Mapping[str, str]) -> DataFrame:

@@ -23,9 +23,9 @@ def fitted_rates(spark, tokens, posteriors, targets, **options):
 def test_expected_tokens_match_the_targets_with_rates_at_both_bounds(spark):
     rng = np.random.default_rng(0)
     tokens, posteriors = rng.integers(1, 1000, 2000), rng.dirichlet([0.3, 0.1, 0.05], 2000)
-    rates = fitted_rates(spark, tokens, posteriors, {"a": 1, "b": 2, "c": 2}, total_tokens=400_000, max_rate=2)
+    rates = fitted_rates(spark, tokens, posteriors, {"a": 1, "b": 2, "c": 2}, total_tokens=400_000, max_rate=1.5)
     assert (rates * tokens) @ posteriors == pytest.approx([80_000, 160_000, 160_000], rel=0.01)
-    assert (rates.min(), rates.max()) == (0, 2)
+    assert (rates.min(), rates.max()) == (0, 1.5)
 
 
 def test_targets_out_of_reach_are_approached_and_reported(spark):
