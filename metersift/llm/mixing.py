@@ -2,7 +2,8 @@
 
 A classifier, trained on a labelled table, gives document ``i`` a posterior ``p[i, d]`` for each domain. Drawn at
 rate ``r[i]``, it brings ``r[i] * tokens[i] * p[i, d]`` expected tokens of domain ``d``. Projected gradient descent
-minimises the squared distance between these totals and the targets, over rates from 0 to a ceiling.
+minimises the squared distance between these totals and the targets, over rates from 0 to a ceiling. Nesterov's
+momentum keeps it quick where domains overlap or many rates sit on a bound.
 
 A document's gradient is its posterior times the domains' residuals, so its rate follows from its posterior and the
 residuals so far. Rates are therefore never stored or collected: each step is one distributed sum, and a retried
@@ -74,14 +75,14 @@ class Mixture:
 
     Attributes:
         target_tokens, expected_tokens: Per domain of the classifier, what was asked for and what the rates give.
-        start_rate, max_rate, steps: Where descent began, its ceiling, and the residuals that it went against.
+        start_rate, max_rate, steps: Where descent began, its ceiling, and each step's momentum and residuals.
     """
 
     target_tokens: np.ndarray
     expected_tokens: np.ndarray
     start_rate: float
     max_rate: float
-    steps: tuple[np.ndarray, ...] = ()
+    steps: tuple[tuple[float, np.ndarray], ...] = ()
 
     def rate(self) -> Column:
         """The rate of a classified row. A document without words is never drawn."""
@@ -90,9 +91,10 @@ class Mixture:
         @F.arrow_udf("double")
         def descend(posteriors: pa.Array) -> pa.Array:
             memberships = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
-            rates = np.full(len(posteriors), start)
-            for residuals in steps:
-                rates = np.clip(rates - memberships @ residuals, 0, ceiling)
+            before = rates = np.full(len(posteriors), start)
+            for momentum, residuals in steps:
+                ahead = rates + momentum * (rates - before)
+                before, rates = rates, np.clip(ahead - memberships @ residuals, 0, ceiling)
             return pa.array(rates)
 
         return F.when(F.col("n_tokens") > 0, descend("posterior") if steps else F.lit(start)).otherwise(0.0)
@@ -126,7 +128,7 @@ def fit_mixture(
             no domain has a weight there is nothing to mix by, and every document is drawn once.
         total_tokens: The size of the mixture; by default that of the corpus.
         max_rate: The most copies of a document. With 1 nothing is repeated.
-        tolerance: Descent ends when a step moves no domain's total by more than this share of the mixture.
+        tolerance: Descent ends when two steps in a row move no domain's total by this share of the mixture.
     """
     if any(weight < 0 for weight in targets.values()):
         raise ValueError("Target weights cannot be negative")
@@ -136,14 +138,17 @@ def fit_mixture(
         return Mixture(held, held, 1.0, max_rate)
     wanted = (held.sum() if total_tokens is None else total_tokens) * weights / weights.sum()
     start = float(min(wanted.sum() / held.sum(), max_rate))
-    mixture = Mixture(wanted, start * held, start, max_rate)
+    mixture, before, streak = Mixture(wanted, start * held, start, max_rate), start * held, 0
     for _ in range(max_steps):
-        # Residuals relative to what a domain holds bound the curvature by 1, so a full step always descends.
-        before = mixture.expected_tokens
-        mixture = replace(mixture, steps=(*mixture.steps, (before - wanted) / np.maximum(held, 1)))
+        now, momentum = mixture.expected_tokens, max(streak - 1, 0) / (streak + 2)
+        # Residuals relative to what a domain holds bound the curvature by 1, so a full step is never too long.
+        residuals = (now + momentum * (now - before) - wanted) / np.maximum(held, 1)
+        mixture = replace(mixture, steps=(*mixture.steps, (momentum, residuals)))
         mixture = replace(mixture, expected_tokens=_domain_tokens(classified, mixture.rate(), len(domains)))
-        if np.abs(mixture.expected_tokens - before).max() <= tolerance * wanted.sum():
+        moved = mixture.expected_tokens - now
+        if np.abs([moved, now - before]).max() <= tolerance * wanted.sum():
             break
+        before, streak = now, streak + 1 if residuals @ moved < 0 else 0
     if np.abs(mixture.expected_tokens - wanted).max() > 0.01 * wanted.sum():
         reached = dict(zip(domains, mixture.expected_tokens.round().tolist(), strict=True))
         warnings.warn(f"The targets are out of reach; the closest mixture has these tokens: {reached}", stacklevel=2)
