@@ -119,8 +119,12 @@ def fit_dependencies(
 ) -> DependencyModel:
     """Estimate a :class:`DependencyModel`, tree included, from patterns of votes and how often each occurs.
 
-    ``known`` holds the label of a pattern's documents, or NaN where it is hidden.
+    ``known`` holds the label of a pattern's documents, or NaN where it is hidden. No tree describes real voters
+    fully, and left alone the hidden label drifts to explain the rest. Known labels are therefore weighted up
+    (Nigam et al., 2000), towards three quarters of the evidence as there get to be enough of them.
     """
+    n_known, n_hidden = counts[~np.isnan(known)].sum(), counts[np.isnan(known)].sum()
+    counts = counts * np.where(np.isnan(known), 1, max(1, min(3 * n_hidden / max(n_known, 1), n_known)))
     yes = np.where(np.isnan(known), 1 - 0.5 ** np.maximum(votes.sum(axis=1) - 1, 0), known)
     # Half an imagined document per rate: until the counts say otherwise, firing speaks for yes.
     imagined_fires = np.array([[0.01], [0.25]])

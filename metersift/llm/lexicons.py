@@ -26,6 +26,11 @@ SEED_LEXICONS = {
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
+# The words of a larger vocabulary share this much weight, so that one long text cannot condemn its language.
+_WORDS_PER_DOCUMENT = 300
+
+_SEED_PATTERN = f"^(?:{', '.join(SEED_LEXICONS.values()).replace(', ', '|').replace('*', '.*')})$"
+
 
 def term_hits(text: str, terms: Sequence[str]) -> Column:
     """The ``start`` and the number of the ``term`` for every match in a whole text, whatever its case."""
@@ -73,7 +78,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 
 def learn_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.6) -> tuple[list[str], list[str]]:
-    """The words and the stems that mark toxic texts, at most ``max_terms`` together, the most telling first.
+    """The words and stems beyond the seeds that mark toxic texts: at most ``max_terms``, the most telling first.
 
     A term must be toxic in ``min_precision`` of its uses, and further above the base rate than chance would
     carry any one of all the terms that were tried.
@@ -81,9 +86,11 @@ def learn_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.6) -
     Args:
         sample: A bounded table from :func:`with_vocabulary` with ``KEY`` and a ``label`` from 0 to 1.
     """
-    uses = _without_copies(sample).selectExpr("explode(vocabulary) AS word", "label")
+    weight = f"{_WORDS_PER_DOCUMENT} / greatest(size(vocabulary), {_WORDS_PER_DOCUMENT}) AS weight"
+    uses = _without_copies(sample).selectExpr("*", weight).selectExpr("explode(vocabulary) AS word", "label", "weight")
+    counted = aggregate(uses, ["word"], {"uses": "sum(weight)", "toxic": "sum(weight * label)"})
     with temporary_tables(sample.sparkSession, "word_counts") as store:
-        counts = store(aggregate(uses, ["word"], {"uses": "count(*)", "toxic": "sum(label)"}))
+        counts = store(counted).where(~F.col("word").rlike(_SEED_PATTERN))
         n_words, base = counts.selectExpr("count(*)", "sum(toxic) / sum(uses)").first()
         if not base or base >= min_precision:
             return [], []

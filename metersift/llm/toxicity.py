@@ -43,6 +43,9 @@ INTENSITIES = {
     "dense_terms": "n_hits >= 2 AND 600L * n_hits > length(text)",
 }
 
+# How many hand labels the label model's opinion of a pattern of votes is worth.
+_PRIOR_LABELS = 2
+
 
 def _terms(lexicons: Lexicons) -> list[str]:
     return [term for terms in lexicons.values() for term in terms]
@@ -80,7 +83,11 @@ def _with_posterior(voted: DataFrame, n_voters: int) -> tuple[DependencyModel, D
     seen, known, counts = np.array(sorted(counted.collect()), np.int64).reshape(-1, 3).T
     votes = seen[:, None] >> np.arange(n_voters) & 1
     model = fit_dependencies(votes, counts, np.where(known < 0, np.nan, known))
-    by_pattern = dict(zip(seen.tolist(), model.posterior(votes).tolist(), strict=True))
+    # Where hand labels share a pattern they refine the model's posterior for it, which acts as their prior.
+    _, pattern = np.unique(seen, return_inverse=True)
+    n_toxic, n_known = (np.bincount(pattern, counts * chosen)[pattern] for chosen in (known == 1, known >= 0))
+    refined = (n_toxic + _PRIOR_LABELS * model.posterior(votes)) / (n_known + _PRIOR_LABELS)
+    by_pattern = dict(zip(seen.tolist(), refined.tolist(), strict=True))
     posteriors = F.broadcast(small_frame(voted.sparkSession, by_pattern.items(), "votes int, posterior double"))
     return model, voted.join(posteriors, "votes").withColumn("label", F.coalesce("label", "posterior"))
 
