@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -28,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from metersift.functions.sql import aggregate
-from metersift.llm.batches import SLICE_BYTES, as_bytes, as_lists, offsets, slices
+from metersift.llm.batches import SLICE_BYTES, as_bytes, as_lists, list_offsets, offsets, slices
 from metersift.llm.corpus import KEY, bounded_sample, keyed
 from metersift.runtime import locate, parallelism
 from metersift.sources.documents import count_entries, publish_document, read_bytes, read_document, write_bytes
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 1000
 _DICTIONARY_BYTES = 112 << 10
 
@@ -51,27 +52,34 @@ class _Serializer:
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._by_word = by_word
-        self._words: dict[bytes, bytes] = {}
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return [np.array(encoding.ids, self.dtype).tobytes() + self._end for encoding in encodings]
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._words))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        serialized = [b"".join(map(self._words.__getitem__, words)) + self._end for words in split]
-        # Frequent words are among the first to be seen, so the latest ones make room.
-        while len(self._words) > _CACHED_WORDS:
-            self._words.popitem()
-        return serialized
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode([*map(bytes.decode, words)], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
-        bounds = (self.dtype.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._words.update(zip(words, [ids[a:b] for a, b in pairwise(bounds)], strict=True))
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        numbered = words.flatten().dictionary_encode()
+        pieces = as_lists(self._ids_of(numbered.dictionary).take(numbered.indices), list_offsets(words))
+        return [ids + self._end for ids in as_bytes(pc.binary_join(pieces, b""))]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. Frequent words are among the first to be seen, and so are remembered."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.table({"word": unknown, "ids": pa.array(self._encode_each(unknown), pa.binary())})
+        if len(self._known) < _CACHED_WORDS:
+            self._known = pa.concat_tables([self._known, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _encode_each(self, words: pa.Array) -> Iterator[bytes]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, self.dtype).tobytes()
+            bounds = self.dtype.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield from (ids[a:b] for a, b in pairwise(bounds.tolist()))
 
 
 def _train_dictionary(samples: list[bytes], level: int) -> bytes:
@@ -112,8 +120,8 @@ def write_token_store(
 
     serialize = _Serializer(definition.value, end_id, by_word)
     sample = bounded_sample(rows, KEY, dictionary_sample, "dictionary").select("text")
-    short_texts = sorted(as_bytes(sample.where(f"octet_length(text) <= {_SHORT_TEXT_BYTES}").toArrow()["text"]))
-    dictionary = _train_dictionary(serialize(short_texts), level)
+    short_texts = sample.where(f"octet_length(text) <= {_SHORT_TEXT_BYTES}").toArrow()["text"]
+    dictionary = _train_dictionary(sorted(serialize(short_texts.combine_chunks())), level)
     write_bytes(spark, f"{folder}/dictionary.zdict", dictionary)
     hadoop, shards = locate(spark, f"{folder}/shards")
     hadoop.mkdirs(shards)
@@ -127,7 +135,7 @@ def write_token_store(
         name, tokens_written = f"{shard:06d}-{uuid.uuid4().hex}.zst", 0
         with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
             for batch in slices(batches):
-                arrays = serialize(as_bytes(batch["text"]))
+                arrays = serialize(batch["text"])
                 frames = [compressor.compress(array) for array in arrays]
                 places = file.tell() + offsets([len(frame) for frame in frames])
                 starts = tokens_written + offsets([len(array) for array in arrays]) // serialize.dtype.itemsize
