@@ -25,7 +25,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Thousands of tiny queries spend their time compiling, not running.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         # A zone with daylight saving time exposes code that takes zone-less times through the session's zone.

@@ -26,7 +26,8 @@ def test_features_survive_a_stop_and_a_repeated_delivery(spark, odd_dir, tmp_pat
 
     assert_same_rows(incremental.refresh_features(first, output).collect(), before)
     assert_matches_sql(incremental.refresh_features(invoices, output), CURRENT_FEATURES_SQL, odd_dir)
-    assert incremental.batch_ids(incremental.applied_deliveries(Ledger(spark, output))) == incremental.batch_ids(invoices)
+    applied = incremental.applied_deliveries(Ledger(spark, output))
+    assert incremental.batch_ids(applied) == incremental.batch_ids(invoices)
 
 
 def test_late_invoices_of_an_applied_delivery_count_once(spark, odd_dir, tmp_path):
