@@ -137,7 +137,7 @@ class PermutationIndex:
     pivots: np.ndarray
     length: int
 
-    def search(self, queries: DataFrame, k: int, depth: int = 256, block_size: int = 2048) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, depth: int = 512, block_size: int = 2048) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
 
         The score is the inner product in double precision, and ties go to the smaller id. A vector with the
