@@ -82,15 +82,14 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return keyed(docs).select("doc_id", "_version", "text").mapInArrow(sign, schema)
 
 
-def _neighbourhoods(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """``leader``, its number of ``blocks``, and a member's ``doc_id``, ``n_shingles`` and ``bands`` shared with it."""
+def _neighbourhoods(signatures: DataFrame) -> DataFrame:
+    """``leader``, and a member's ``doc_id``, ``n_shingles`` and the ``bands`` that it shares with the leader."""
     one_of_each = {"doc_id": "min(doc_id)", "buckets": "first(buckets)"}
     distinct = aggregate(signatures, ["digest", "n_shingles"], one_of_each)
     postings = distinct.selectExpr("doc_id", "n_shingles", "posexplode(buckets) AS (band, bucket)")
     shared = group_totals(postings, "bucket", {"leader": "min(doc_id)", "size": "count(*)"}).where("size > 1")
     member = {"bands": "bit_or(shiftleft(1L, band))", "n_shingles": "max(n_shingles)"}
-    members = aggregate(postings.join(shared, "bucket"), ["leader", "doc_id"], member)
-    return with_group_totals(members, "leader", {"blocks": similarity.blocks_needed})
+    return aggregate(postings.join(shared, "bucket"), ["leader", "doc_id"], member)
 
 
 def _own_block(count: str) -> str:
@@ -171,39 +170,43 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return tiles.join(texts, "doc_id").groupBy("leader", "block", "batch").applyInArrow(compare, "a long, b long")
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
-
-    ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, and that document is the one kept.
-    A text that is null or has no words is linked with nothing. Rows that share a ``doc_id`` count as one node.
-    A row without a ``doc_id`` takes no part: it has no component and is kept.
-    """
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with temporary_tables(docs.sparkSession, "near_duplicates") as store:
         signatures = store(_signatures(docs, similarity))
         takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
         usable = signatures.where(takes_part)
-        members = store(_neighbourhoods(usable, similarity))
+        members = store(_neighbourhoods(usable))
+        large = store(aggregate(members, ["leader"], {"blocks": similarity.blocks_needed}).where("blocks > 1"))
 
         version = ["doc_id", "_version"]
         wanted = store(usable.join(members, "doc_id", "left_semi").select(*version, "sketch").distinct())
         texts = store(keyed(docs).join(wanted, version).dropDuplicates(version).select("doc_id", "sketch", "text"))
 
-        components = connected_components(_links(_first_tiles(members), texts, similarity), store)
-        split = members.where("blocks > 1")
-        if not split.isEmpty():
-            tiles = _remaining_tiles(store(_mark_outsiders(split, components)), similarity)
+        tiles = _first_tiles(members.join(large, "leader", "left").fillna(1, ["blocks"]))
+        components = connected_components(_links(tiles, texts, similarity), store)
+        if not large.isEmpty():
+            tiles = _remaining_tiles(store(_mark_outsiders(members.join(large, "leader"), components)), similarity)
             components = connected_components(components.toDF("a", "b").union(_links(tiles, texts, similarity)), store)
 
-        copies = with_group_totals(usable.select("doc_id", "n_shingles", "digest"), "digest", {"first": "min(doc_id)"})
-        linked = _with_component(copies, "first", components).select("doc_id", "n_shingles", "component")
-        alone = signatures.where(f"NOT ({takes_part})").select("doc_id", "n_shingles", "doc_id")
-        columns = ["doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"]
+        own = [*version, "n_shingles"]
+        copies = with_group_totals(usable.select(*own, "digest"), "digest", {"first": "min(doc_id)"})
+        linked = _with_component(copies, "first", components).select(*own, "component")
+        alone = signatures.where(f"NOT ({takes_part})").select(*own, "doc_id")
+        columns = [*own, "component AS component_id", "doc_id <=> component AS kept"]
         return materialize(linked.union(alone).selectExpr(*columns), "components")
 
 
+def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
+
+    ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, and that document is the one kept.
+    A text that is null or has no words is linked with nothing. Links run between ids, so rows that share a
+    ``doc_id`` share their near duplicates. A row without one takes no part: it has no component and is kept.
+    """
+    return _grouped(docs, similarity).drop("_version")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps, unchanged; of repeated rows, one."""
-    ids = find_near_duplicates(docs, similarity).where("NOT kept").selectExpr("doc_id AS _id")
-    # Joining on the whole key spreads the rows without an id, and leaves repeated rows side by side.
-    dropped = keyed(docs).select(KEY).join(ids, "_id", "left_semi")
+    dropped = _grouped(docs, similarity).where("NOT kept").selectExpr("doc_id AS _id", "_version")
     return keyed(docs).join(dropped, KEY, "left_anti").dropDuplicates(KEY).select("_row.*")
