@@ -14,11 +14,12 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metersift.functions.sql import aggregate
 from metersift.llm.batches import as_bytes, as_lists, list_offsets, slices
 from metersift.llm.byte_bpe import WORD_PATTERN, ByteBpe, end_to_end, per_word
 from metersift.llm.corpus import keyed
 from metersift.llm.transducer import Transducer, compile_transducer
-from metersift.runtime import scratch_folder
+from metersift.runtime import scratch_folder, temporary_tables
 from metersift.sources.documents import write_bytes
 
 # Longer words hardly ever repeat. Like all words outside the lexicon, they are merged where they occur.
@@ -37,20 +38,37 @@ def _words() -> Column:
     return F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
 
 
+def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
+    """The words above the lowest count that at most ``max_words`` exceed, found without sorting any words."""
+    histogram = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(max_words + 1)
+    reached = histogram.selectExpr("uses", "sum(count) OVER (ORDER BY uses DESC) AS words")
+    too_rare = reached.where(f"words > {max_words}").selectExpr("coalesce(max(uses), 0)").first()[0]
+    return counts.where(f"uses > {too_rare}").select("word")
+
+
+def _compiled(words: DataFrame, bpe: ByteBpe) -> bytes:
+    """The transducer of a bounded list of words. Building it takes many times its size, so a task does that."""
+
+    def compile_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = [word for batch in batches for word in as_bytes(batch["word"])]
+        ids = as_lists(*per_word(*bpe.merge(*end_to_end(frequent)), len(frequent)))
+        entries = dict(zip(frequent, ids.to_pylist(), strict=True))
+        entries |= {token.encode(): [number] for token, number in bpe.special_ids.items()}
+        yield pa.record_batch({"file": [compile_transducer(entries)]})
+
+    return bytes(words.coalesce(1).mapInArrow(compile_words, "file binary").collect()[0].file)
+
+
 def build_lexicon(docs: DataFrame, bpe: ByteBpe, max_words: int = 100_000) -> Lexicon:
-    """Compile the ``max_words`` most frequent words that occur twice or more in the whole of ``docs``.
+    """Compile at most ``max_words`` of the most frequent words that occur twice or more in the whole of ``docs``.
 
     The size of the lexicon decides how fast encoding is, never what it gives.
     """
-    spark = docs.sparkSession
-    words = keyed(docs).select(F.explode(_words()).alias("word"))
-    counts = words.where(f"octet_length(word) <= {_MAX_LEXICON_WORD_BYTES}").groupBy("word").count()
-    frequent = as_bytes(counts.where("count > 1").orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"])
-    ids = as_lists(*per_word(*bpe.merge(*end_to_end(frequent)), len(frequent)))
-    entries = dict(zip(frequent, ids.to_pylist(), strict=True))
-    entries |= {token.encode(): [number] for token, number in bpe.special_ids.items()}
-
-    path = write_bytes(spark, f"{scratch_folder(spark, 'lexicon')}.arrow", compile_transducer(entries))
+    spark, words = docs.sparkSession, keyed(docs).select(F.explode(_words()).alias("word"))
+    counts = aggregate(words.where(f"octet_length(word) <= {_MAX_LEXICON_WORD_BYTES}"), ["word"], {"uses": "count(*)"})
+    with temporary_tables(spark, "word_counts") as store:
+        transducer = _compiled(_most_frequent(store(counts.where("uses > 1")), max_words), bpe)
+    path = write_bytes(spark, f"{scratch_folder(spark, 'lexicon')}.arrow", transducer)
     spark.sparkContext.addFile(path)
     return Lexicon(bpe, path.rpartition("/")[2])
 
