@@ -4,7 +4,7 @@ The input has ``file_name``, ``line_no`` and ``line_text``. Only headers are gro
 judged where they lie, so one very long file is no bottleneck.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -60,11 +60,11 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return judge_lines(attach(lines, headers, "file_name", spread_by="line_no"))
 
 
-def typed_rows(classified: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The loaded lines as ``file_name`` and the located ``columns``. Absent, empty and unreadable fields are null."""
+def typed_rows(classified: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The loaded lines as ``keep`` and the located ``columns``. Absent, empty and unreadable fields are null."""
     fields = {name: f"get(fields, {name}_at)" for name in columns}
-    text = classified.where("outcome = 'loaded'").selectExpr("file_name", *aliased(fields))
-    return text.selectExpr("file_name", *aliased({name: _PARSERS[columns[name]](name) for name in columns}))
+    text = classified.where("outcome = 'loaded'").selectExpr(*keep, *aliased(fields))
+    return text.selectExpr(*keep, *aliased({name: _PARSERS[columns[name]](name) for name in columns}))
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:

@@ -127,10 +127,10 @@ def customer_features(
     return feature_set.mark(zero_undefined(history.join(others, "client_id", "left").selectExpr(*map(quote, columns))))
 
 
-def complete_serving_features(billed: DataFrame, clients: DataFrame) -> DataFrame:
+def complete_serving_features(billed: DataFrame, clients: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The serving features from each client's ``statistics.SERVING``. Other columns stay, at the end."""
     described = [feature.name for feature in statistics.SERVING if feature.name != "billing_frequency"]
-    features = attach_attributes(billed, clients, SERVING_CODES).selectExpr(
+    features = attach_attributes(billed, clients, SERVING_CODES, within).selectExpr(
         "client_id",
         *described,
         *SERVING_CODES,
@@ -141,9 +141,13 @@ def complete_serving_features(billed: DataFrame, clients: DataFrame) -> DataFram
     return FeatureSet.SERVING.mark(zero_undefined(features))
 
 
-def serving_features(invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    """Per billed client, 35 features that need neither dates nor the order of its bills."""
-    return complete_serving_features(statistics.per_client(invoices, statistics.SERVING), clients)
+def serving_features(invoices: DataFrame, clients: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per billed client, 35 features that need neither dates nor the order of its bills.
+
+    The columns ``within`` divide both tables into batches that know nothing of each other.
+    """
+    billed = statistics.per_client(invoices, statistics.SERVING, within=within)
+    return complete_serving_features(billed, clients, within)
 
 
 def feature_summary(features: DataFrame) -> DataFrame:

@@ -25,12 +25,16 @@ def clients_of(merged: DataFrame) -> DataFrame:
     return merged.selectExpr("client_row_id AS row_id", "client_id", *CLIENT_ATTRIBUTES).distinct()
 
 
-def resolve_clients(clients: DataFrame, attributes: Sequence[str] = CLIENT_ATTRIBUTES) -> DataFrame:
-    """One row per client, with each attribute's first non-null value in file order."""
+def resolve_clients(
+    clients: DataFrame, attributes: Sequence[str] = CLIENT_ATTRIBUTES, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per client and value of ``within``, with each attribute's first non-null value in file order."""
     firsts = {name: f"min_by({name}, row_id) FILTER (WHERE {name} IS NOT NULL)" for name in attributes}
-    return aggregate(clients.where("client_id IS NOT NULL"), ["client_id"], firsts)
+    return aggregate(clients.where("client_id IS NOT NULL"), ["client_id", *within], firsts)
 
 
-def attach_attributes(per_client: DataFrame, clients: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def attach_attributes(
+    per_client: DataFrame, clients: DataFrame, attributes: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """Add resolved attributes to a table with one row per client. Neither side can have a hot key."""
-    return per_client.join(resolve_clients(clients, attributes), "client_id", "left")
+    return per_client.join(resolve_clients(clients, attributes, within), ["client_id", *within], "left")

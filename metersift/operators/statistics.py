@@ -112,25 +112,27 @@ def of_kind(features: Sequence[Feature], kind: Kind) -> dict[str, str]:
     return {feature.name: feature.sql for feature in features if feature.kind is kind}
 
 
-def per_client(invoices: DataFrame, features: Sequence[Feature], varieties: DataFrame | None = None) -> DataFrame:
+def per_client(
+    invoices: DataFrame, features: Sequence[Feature], varieties: DataFrame | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-null ``client_id`` with ``features``; undefined statistics are null.
 
     Aggregates combine before the shuffle and hold constant state, so a huge account costs no more than
     many small ones. Several distinct counts multiply their input rows, so they get a narrow branch of their
     own; both branches end partitioned by client and join without another shuffle. A caller that has those
-    counts already passes them as ``varieties``.
+    counts already passes them as ``varieties``. The columns ``within`` divide the invoices into separate batches.
     """
-    keyed = invoices.where("client_id IS NOT NULL")
+    keyed, keys = invoices.where("client_id IS NOT NULL"), ["client_id", *within]
     plain = of_kind(features, Kind.AGGREGATE)
     distinct = {name: f"count(DISTINCT {column})" for name, column in of_kind(features, Kind.DISTINCT).items()}
     if varieties is None and len(distinct) > 1:
-        varieties = aggregate(keyed, ["client_id"], distinct)
+        varieties = aggregate(keyed, keys, distinct)
     if varieties is not None:
-        table = aggregate(keyed, ["client_id"], plain).join(varieties, "client_id", "left")
+        table = aggregate(keyed, keys, plain).join(varieties, keys, "left")
     else:
-        table = aggregate(keyed, ["client_id"], plain | distinct)
+        table = aggregate(keyed, keys, plain | distinct)
     columns = {feature.name: feature.name for feature in features} | of_kind(features, Kind.DERIVED)
-    return table.selectExpr("client_id", *aliased(columns))
+    return table.selectExpr(*keys, *aliased(columns))
 
 
 def consumption_features(invoices: DataFrame) -> DataFrame:

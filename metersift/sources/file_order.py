@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metersift.functions.sql import aggregate, quote
 from metersift.operators.lookup import attach
-from metersift.runtime import checkpoint, materialize
+from metersift.runtime import checkpoint, locate, materialize
 
 
 def number_rows(scan: DataFrame, column: str, per_file: bool = False) -> DataFrame:
@@ -35,10 +35,17 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS file_name", "length", "unix_micros(modificationTime) AS modified")
 
 
-def read_lines(spark: SparkSession, folder: str, suffix: str, file_names: Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of some of the files that :func:`list_files` finds."""
+def read_lines(spark: SparkSession, folder: str, suffix: str, file_names: Sequence[str] | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of all or some of the files that :func:`list_files` finds."""
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     # A filter on file metadata is applied to the listing, so no other file is opened.
-    chosen = text.where(F.col("_metadata.file_path").isin(list(file_names)))
+    chosen = text if file_names is None else text.where(F.col("_metadata.file_path").isin(list(file_names)))
     lines = chosen.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
     return number_rows(lines, "line_no", per_file=True).select("file_name", "line_no", "line_text")
+
+
+def relative_to(lines: DataFrame, folder: str) -> DataFrame:
+    """Turn each ``file_name`` from a full, escaped address into the plain path below ``folder``."""
+    depth = locate(lines.sparkSession, folder)[1].depth()
+    below = F.regexp_replace("file_name", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    return lines.withColumn("file_name", F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))

@@ -1,7 +1,7 @@
 """Typed access to Parquet and headed CSV tables. A path that ends in ``.csv`` is CSV, any other Parquet."""
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -102,18 +102,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_path(spark, find_table(spark, folder, name))
 
 
-def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+def replacing(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces an earlier result at ``path``. Anything that Spark did not write is left alone."""
     spark = frame.sparkSession
     entries = count_entries(spark, path, "*")
-    if entries and entries > count_entries(spark, path, "{part-*,_*}"):
+    written = f"{partition_by[0]}=*" if partition_by else "part-*"
+    if entries and entries > count_entries(spark, path, f"{{{written},_*}}"):
         raise FileExistsError(f"{path} holds something other than an earlier result")
-    return frame.write.mode("overwrite")
+    writer = frame.write.mode("overwrite")
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a table in place of an earlier one and return it as read back."""
-    spark, writer = frame.sparkSession, replacing(frame, path)
+    spark, writer = frame.sparkSession, replacing(frame, path, partition_by)
     if not is_csv(path):
         writer.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
