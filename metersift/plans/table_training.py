@@ -27,7 +27,13 @@ log = logging.getLogger(__name__)
 TABLE_MODEL = "model"
 HOLD_OUT_METRICS = "hold_out_metrics.json"
 
-_KEY = "_row_key"
+ROW_KEY = "_row_key"
+
+
+def read_labelled_rows(spark: SparkSession, table_path: str, key: str | None) -> DataFrame:
+    """The labelled rows of a stored table. ``ROW_KEY`` holds their ``key``, or else their place in the table."""
+    table = read_labelled_table(spark, table_path, key)
+    return labelled(table.withColumnRenamed(key, ROW_KEY) if key else number_rows(table, ROW_KEY))
 
 
 def fit_table_model(rows: DataFrame, key: str, forest: Forest = COMPACT_FOREST, **notes: Any) -> FraudModel:
@@ -50,14 +56,13 @@ def train_on_table(
     ``output`` and returns every labelled row's ``split`` and score. Without a ``key``, a row is known by
     ``row_no``, its place in the table.
     """
-    table = read_labelled_table(spark, table_path, key)
-    rows = labelled(table.withColumnRenamed(key, _KEY) if key else number_rows(table, _KEY))
-    part = random_part([_KEY])
-    model = fit_table_model(rows.where(f"{part} = 'train'"), _KEY, forest, trained_at=run_time.isoformat())
+    rows = read_labelled_rows(spark, table_path, key)
+    part = random_part([ROW_KEY])
+    model = fit_table_model(rows.where(f"{part} = 'train'"), ROW_KEY, forest, trained_at=run_time.isoformat())
     model.save(spark, f"{output}/{TABLE_MODEL}")
 
-    columns = [f"{_KEY} AS {quote(key or 'row_no')}", "target", f"{part} AS split", "fraud_probability"]
-    scores = checkpoint(model.score(rows, [_KEY, "target"]).selectExpr(*columns))
+    columns = [f"{ROW_KEY} AS {quote(key or 'row_no')}", "target", f"{part} AS split", "fraud_probability"]
+    scores = checkpoint(model.score(rows, [ROW_KEY, "target"]).selectExpr(*columns))
     judged = metrics.evaluate(scores.where("split = 'test'"), ["split"])
     report = {
         "run_time": run_time,
