@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from metersift.operators import features
+from metersift.runtime import temporary_tables
 from metersift.schemas import require_columns
 from metersift.sources.reports import records, write_report
-from metersift.sources.tables import in_format, read_merged, read_path, write_table
+from metersift.sources.tables import in_format, is_csv, read_merged, read_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,11 @@ def build_feature_table(
     spark: SparkSession, merged_path: str, output: str, as_of: date, by_date: bool = False, file_format: str = "parquet"
 ) -> FeatureTable:
     """Store ``FEATURE_TABLE`` and ``FEATURE_METADATA`` under ``output``, replacing earlier ones."""
-    computed = features.customer_features(read_merged(spark, merged_path), as_of, by_date=by_date)
-    table = write_table(computed, in_format(f"{output}/{FEATURE_TABLE}", file_format))
+    merged = read_merged(spark, merged_path)
+    with temporary_tables(spark, "merged") as store:
+        # Several passes read a few columns each, so text is parsed only once, into a columnar copy.
+        computed = features.customer_features(store(merged) if is_csv(merged_path) else merged, as_of, by_date=by_date)
+        table = write_table(computed, in_format(f"{output}/{FEATURE_TABLE}", file_format))
     metadata = write_report(features.feature_metadata(table), f"{output}/{FEATURE_METADATA}", order_by="position")
     log.info("Feature table: %s", records(features.feature_summary(table))[0])
     for client in records(features.preview(table)):
