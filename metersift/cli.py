@@ -15,8 +15,12 @@ from metersift.operators.monitoring import DEFAULT_DRIFT_RULE, DriftRule, with_d
 from metersift.operators.neighbours import EXACT
 from metersift.operators.resampling import STRATEGIES
 from metersift.plans import end_to_end, feature_table, incremental, ingest, loading, monitoring, scoring, training
+from metersift.plans.backfill import backfill_yearly_risk
+from metersift.plans.dropped_scoring import score_dropped_files
+from metersift.plans.handover import hand_over_as_csv
 from metersift.plans.model_selection import TrainingOptions, train_all_models
 from metersift.plans.table_training import train_on_table
+from metersift.plans.tuning import DEPTHS, LEAF_SIZES, tune_forest
 from metersift.schemas import INVOICES
 from metersift.sources.tables import FORMATS, conform, read_clients, read_deliveries, read_path, read_scores
 from metersift.streaming import invoices as invoice_streams
@@ -38,6 +42,10 @@ _OPTIONS = {
     "by-date": {"action": "store_true", "help": "take bills in calendar order instead of file order"},
     "trees": {"type": int, "default": FOREST.trees, "help": "size of the forest (default: %(default)s)"},
     "rounds": {"type": int, "default": BOOSTING.rounds, "help": "boosting rounds (default: %(default)s)"},
+    "depths": {"type": int, "nargs": "+", "default": DEPTHS, "help": "tree depths to try (default: %(default)s)"},
+    "leaf-sizes": {"type": int, "nargs": "+", "default": LEAF_SIZES, "help": "sizes to try (default: %(default)s)"},
+    "population": {"default": "test", "help": "read invoice_POPULATION and client_POPULATION (default: %(default)s)"},
+    "show": {"nargs": "+", "default": (), "metavar": "FEATURE", "help": "features to store beside each score"},
     "strategy": {"choices": STRATEGIES, "default": "smote", "help": "how to balance labels (default: %(default)s)"},
     "reach": {"type": float, "default": EXACT, "help": "below 1, resample with near instead of nearest neighbours"},
     "threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "flag above this (default: %(default)s)"},
@@ -77,6 +85,12 @@ def features(spark: SparkSession, args: Arguments) -> None:
     feature_table.build_feature_table(spark, args.input, args.output, args.run_time.date(), args.by_date, args.format)
 
 
+@_command("run-time")
+def csv_features(spark: SparkSession, args: Arguments) -> None:
+    """Go from the training tables in INPUT to the feature table, with CSV at every hand-over."""
+    hand_over_as_csv(spark, args.input, args.output, args.run_time.date())
+
+
 @_command("run-time", "trees", "rounds", "strategy", "reach")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit, validate and compare a forest and boosted trees on the feature table INPUT."""
@@ -101,13 +115,31 @@ def train_table(spark: SparkSession, args: Arguments) -> None:
     train_on_table(spark, args.input, args.key, args.output, args.run_time)
 
 
-@_command("model", "run-time", "threshold", "format")
+@_command("key", "run-time", "depths", "leaf-sizes")
+def tune(spark: SparkSession, args: Arguments) -> None:
+    """Choose a forest's depth and leaf size on any labelled table INPUT, and store the winner."""
+    tune_forest(spark, args.input, args.key, args.output, args.run_time, args.depths, args.leaf_sizes)
+
+
+@_command("model", "run-time", "threshold", "format", "show")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score the delivered clients in INPUT from their raw invoices. MODEL may be the OUTPUT of train."""
-    options = {"threshold": args.threshold, "file_format": args.format}
+    options = {"threshold": args.threshold, "file_format": args.format, "show": args.show}
     scoring.batch_process(spark, args.model, args.input, args.output, args.run_time, **options)
 
 
+@_command("model", "run-time", "threshold")
+def score_files(spark: SparkSession, args: Arguments) -> None:
+    """Turn each folder of CSV files dropped below INPUT into its own predictions and summary."""
+    score_dropped_files(spark, args.model, args.input, args.output, args.run_time, args.threshold)
+
+
+@_command("model", "population", "threshold", "format")
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Score the clients in INPUT as their histories stood at the end of each year."""
+    backfill_yearly_risk(spark, args.model, args.input, args.output, args.population, args.threshold, args.format)
+
+
 @_command("model", "key", "threshold", "fill-absent", "format")
 def score_table(spark: SparkSession, args: Arguments) -> None:
     """Score every row of the ready feature table INPUT."""

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metersift.functions.risk import IS_LABELLED
+from metersift.functions.sql import double
 from metersift.ml import validation
+from metersift.ml.columns import align, sanitize
 from metersift.ml.learners import BOOSTING, FOREST, Learner
 from metersift.ml.model import FraudModel
 from metersift.ml.preparation import numeric_preparation
 from metersift.operators.monitoring import with_decisions
-from metersift.plans import model_selection, scoring, table_training, training
+from metersift.plans import backfill, dropped_scoring, model_selection, scoring, table_training, training, tuning
 from metersift.plans.end_to_end import run_end_to_end
 from metersift.plans.feature_table import FEATURE_TABLE
+from metersift.plans.handover import hand_over_as_csv
 from metersift.plans.loading import read_training_tables
 from metersift.plans.model_selection import TrainingOptions
 from metersift.queries.common import MEASURES, PROFILE_KEY, RUN_TIME, labelled_measures, usage_profiles
@@ -56,12 +59,44 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_selection.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME, options)
 
 
+def _store_training_run(spark: SparkSession, data_dir: str, **options) -> str:
+    """Build the client features and train both models on them; return where the run is stored."""
+    output, settings = scratch_folder(spark, "training"), TrainingOptions(FOREST, BOOSTING, out_of_bag=False, **options)
+    run_feature_job(spark, data_dir, output)
+    model_selection.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME, settings)
+    return output
+
+
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and cross-validate both models; report the run's shapes and fraud rates and each model's figures."""
-    output, options = scratch_folder(spark, "training"), TrainingOptions(FOREST, BOOSTING, out_of_bag=False)
-    run_feature_job(spark, data_dir, output)
-    model_selection.train_all_models(spark, f"{output}/{FEATURE_TABLE}", output, RUN_TIME, options)
-    return model_selection.training_report(spark, output)
+    return model_selection.training_report(spark, _store_training_run(spark, data_dir))
+
+
+def training_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and cross-validate both models; from the stored report, their counts on the hold-out and on each fold."""
+    return model_selection.results_by_part(spark, _store_training_run(spark, data_dir))
+
+
+def score_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the delivered clients into CSV with the better model of a stored training run, and say why it won."""
+    run, output = _store_training_run(spark, data_dir, folds=0), scratch_folder(spark, "scoring")
+    stored = scoring.batch_process(spark, run, data_dir, output, RUN_TIME, file_format="csv", show=["meter_rollbacks"])
+    best, f1 = model_selection.hold_out_f1(spark, run)
+    contest = [f"{double(f1[FOREST.name])} AS forest_f1", f"{double(f1[BOOSTING.name])} AS boosted_f1"]
+    return stored.selectExpr("client_id", f"'{best}' AS model", *contest, *stored.columns[1:])
+
+
+def csv_feature_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and build features with CSV at every hand-over; return the feature file as the numbers to learn from."""
+    table = hand_over_as_csv(spark, data_dir, scratch_folder(spark, "handover"), RUN_TIME.date())
+    names = training.feature_names(table)
+    return align(sanitize(table, names), ["client_id", "target"], names).select("client_id", "features", "target")
+
+
+def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the compact forest's depth and leaf size on the usage profiles; return every candidate's folds."""
+    path, output = find_table(spark, data_dir, "usage_profiles"), scratch_folder(spark, "tuning")
+    return tuning.tune_forest(spark, path, PROFILE_KEY, output, RUN_TIME)
 
 
 def train_forest_on_labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +171,18 @@ def batch_process(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.batch_process(spark, model_path, data_dir, scratch_folder(spark, "scoring"), RUN_TIME)
 
 
+def score_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each office's dropped CSV files into its own prediction CSV and summary; return the predictions."""
+    lines, output = find_table(spark, data_dir, "csv_lines"), scratch_folder(spark, "offices")
+    return dropped_scoring.score_dropped_files(spark, store_serving_model(spark, data_dir), lines, output, RUN_TIME)
+
+
+def backfill_yearly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each held-out client as its history stood at each year's end, to show since when it looks like fraud."""
+    model_path = store_serving_model(spark, data_dir)
+    return backfill.backfill_yearly_risk(spark, model_path, data_dir, scratch_folder(spark, "backfill"))
+
+
 def raw_tables_to_monitored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from loading to monitoring and return the held-out clients' stored scores."""
     return run_end_to_end(spark, data_dir, scratch_folder(spark, "end_to_end"), RUN_TIME, FOREST)

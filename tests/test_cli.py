@@ -1,5 +1,6 @@
 """Every subcommand reaches its job and leaves its output where the documentation says."""
 
+import inspect
 import shutil
 from pathlib import Path
 
@@ -81,3 +82,19 @@ def test_ingest_command(spark, tmp_path):
     invoices = ingested(spark, INVOICE_FILES, f"{tmp_path}/invoices").rows
     assert invoices.select("client_id", "months_number").collect() == [("a", 4)]
     assert ingested(spark, CLIENT_FILES, f"{tmp_path}/clients").rows.isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "expected"),
+    [
+        ("hand_over_as_csv", ["csv-features"], {"folder": "in"}),
+        ("tune_forest", ["tune", "--depths", 3, 6, "--leaf-sizes", 2], {"depths": [3, 6], "leaf_sizes": [2]}),
+        ("score_dropped_files", ["score-files", "--model", "m"], {"model_path": "m", "source": "in"}),
+        ("backfill_yearly_risk", ["backfill", "--model", "m", "--population", "data"], {"population": "data"}),
+    ],
+)
+def test_options_reach_the_parameters_they_name(spark, monkeypatch, job, arguments, expected):
+    signature, received = inspect.signature(getattr(cli, job)), {}
+    monkeypatch.setattr(cli, job, lambda *values: received.update(signature.bind(*values).arguments))
+    run(arguments[0], "in", "out", *arguments[1:])
+    assert received["output"] == "out" and {name: received[name] for name in expected} == expected

@@ -52,6 +52,24 @@ def test_the_training_report_describes_the_run(spark, sample_dir):
         assert len(row.fold_f1) == 5 and row.mean_f1 == pytest.approx(sum(row.fold_f1) / 5)
 
 
+def test_the_stored_run_accounts_for_every_client_and_its_best_model_scores(spark, sample_dir):
+    parts = models.training_run_results(spark, sample_dir).toPandas().set_index(["model", "part"])
+    run, judged, f1 = parts.iloc[0], parts[["tp", "fp", "fn", "tn"]].sum(axis=1), parts.f1.xs("holdout", level="part")
+    assert len(parts) == 12 and run.run_at == RUN_TIME
+    assert run.resampled_rows == 2 * round(run.train_rows * (1 - run.train_fraud_rate))
+    for model in f1.index:
+        assert (judged[model]["holdout"], judged[model].drop("holdout").sum()) == (run.test_rows, run.train_rows)
+        folds = parts.loc[model].drop("holdout")
+        assert folds.mean_f1.iloc[0] == pytest.approx(folds.f1.mean())
+        assert folds.f1_spread.iloc[0] == pytest.approx(2 * folds.f1.std(ddof=0))
+
+    scores = by_key(models.score_with_best_model(spark, sample_dir), "client_id")
+    best = "random_forest" if f1.random_forest >= f1.boosted_trees else "boosted_trees"
+    assert {row[1:4] for row in scores.values()} == {(best, f1.random_forest, f1.boosted_trees)}
+    assert scores.keys() == by_key(features.serving_features(spark, sample_dir), "client_id").keys()
+    assert all(0 <= row.fraud_probability <= 1 and row.meter_rollbacks >= 0 for row in scores.values())
+
+
 def test_the_sidecar_lists_the_feature_table(spark, sample_dir):
     names = [row.feature_name for row in sorted(features.feature_table_sink(spark, sample_dir).collect())]
     assert names == features.customer_features(spark, sample_dir).columns[1:]
