@@ -112,8 +112,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the corpus as compressed token ids, and read back each document's place, length and checksum."""
     docs, tokenizer = spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("word_bpe_49k.json")
     store = write_token_store(docs, scratch_folder(spark, "tokens"), tokenizer, end_id=1, by_word=True)
-    return store.read().select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.crc32(packed("ids")).alias("ids_crc32")
+    return store.read(packed=True).selectExpr(
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -13,7 +13,9 @@ lost executor can therefore leave a stray file, but no damaged store. Executors
 """
 
 import hashlib
+import json
 import math
+import struct
 import uuid
 from collections.abc import Iterator
 from itertools import chain, groupby, pairwise
@@ -31,7 +33,7 @@ from tokenizers import Tokenizer
 from metersift.functions.sql import aggregate
 from metersift.llm.batches import SLICE_BYTES, as_bytes, as_lists, list_offsets, offsets, slices
 from metersift.llm.corpus import KEY, bounded_sample, keyed
-from metersift.runtime import locate, parallelism
+from metersift.runtime import configured, locate, parallelism
 from metersift.sources.documents import count_entries, publish_document, read_bytes, read_document, write_bytes
 
 _CACHED_WORDS = 2_000_000
@@ -41,6 +43,44 @@ _DICTIONARY_BYTES = 112 << 10
 # A dictionary matters for short documents, so it is trained on texts up to this size.
 _SHORT_TEXT_BYTES = 8 << 10
 
+# A plain word is Latin-1 letters, perhaps followed by punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?"
+
+# These steps, which are CLIP's, respell a plain word character by character and cut it only before its punctuation.
+_PLAIN_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+
+def _plain_spelling(definition: str, tokenizer: Tokenizer) -> dict[int, str]:
+    """How each character of a plain word reaches the tokenizer's model; empty unless its steps make that certain."""
+    parts, characters = json.loads(definition), set(_LETTERS + _MARKS)
+    has_plain_token = any(set(token["content"]) <= characters for token in parts.get("added_tokens", []))
+    if has_plain_token or any(parts.get(name) != step for name, step in _PLAIN_STEPS.items()):
+        return {}
+    normalize, cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(character): cut(normalize(character))[0][0] for character in characters}
+
 
 class _Serializer:
     """Turns texts into the bytes of their ids, each followed by an end id."""
@@ -52,6 +92,7 @@ class _Serializer:
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._by_word = by_word
+        self._spelling = _plain_spelling(definition, self._tokenizer) if by_word else {}
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
@@ -67,12 +108,27 @@ class _Serializer:
         """The ids of some distinct words. Frequent words are among the first to be seen, and so are remembered."""
         known = self._known.filter(pc.is_in(self._known["word"], words))
         unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        new = pa.table({"word": unknown, "ids": pa.array(self._encode_each(unknown), pa.binary())})
+        is_plain = pc.and_(pc.match_substring_regex(unknown, f"^[{_LETTERS}]+[{_MARKS}]*$"), bool(self._spelling))
+        plain, others = unknown.filter(is_plain), unknown.filter(pc.invert(is_plain))
+        ids = pa.array(chain(self._encode_plain(plain), self._encode_each(others)), pa.binary())
+        new = pa.table({"word": pa.concat_arrays([plain, others]), "ids": ids})
         if len(self._known) < _CACHED_WORDS:
             self._known = pa.concat_tables([self._known, new])
         both = pa.concat_tables([known, new])
         return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
 
+    def _encode_plain(self, words: pa.Array) -> Iterator[bytes]:
+        """Hand plain words straight to the model. The steps before it take most of the library's time."""
+        tokenize, kind = self._tokenizer.model.tokenize, "H" if self.dtype.itemsize == 2 else "I"
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            for word in words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False):
+                spelled = word.translate(self._spelling)
+                letters = spelled.rstrip(_MARKS)
+                tokens = tokenize(letters)
+                if marks := spelled[len(letters) :]:
+                    tokens += tokenize(marks)
+                yield struct.pack(f"<{len(tokens)}{kind}", *[token.id for token in tokens])
+
     def _encode_each(self, words: pa.Array) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
@@ -152,12 +208,17 @@ def write_token_store(
                         "n_tokens": np.diff(starts),
                     }
                 )
+        # The worker outlives its task, and Arrow would keep the pages of the word cache for as long.
+        del serialize
+        pa.default_memory_pool().release_unused()
 
     text_bytes = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
     n_shards = max(math.ceil(text_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
     schema = "doc_id long, shard long, file string, offset long, size long, shard_start long, n_tokens long"
     ordered = rows.repartitionByRange(n_shards, *KEY).sortWithinPartitions(KEY)
-    ordered.mapInArrow(write_shard, schema).write.parquet(f"{folder}/index")
+    # Slicing in the task comes too late for the buffers in which the JVM and Python each hold a whole batch.
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES * 7 // 8}):
+        ordered.mapInArrow(write_shard, schema).write.parquet(f"{folder}/index")
 
     totals = aggregate(spark.read.parquet(f"{folder}/index"), ["shard"], {"tokens": "sum(n_tokens)"})
     firsts = totals.selectExpr("shard", "sum(tokens) OVER (ORDER BY shard) - tokens AS first_token")
@@ -203,8 +264,12 @@ class TokenStore:
         columns = ["doc_id", "first_token + shard_start AS start", "n_tokens", "file", "offset", "size"]
         return entries.join(shards, "shard").selectExpr(*columns)
 
-    def read(self, entries: DataFrame | None = None) -> DataFrame:
-        """``doc_id``, ``start`` and ``ids`` of some rows of :meth:`index`, or all. No other frame is read."""
+    def read(self, entries: DataFrame | None = None, packed: bool = False) -> DataFrame:
+        """``doc_id``, ``start`` and ``ids`` of some rows of :meth:`index`, or all. No other frame is read.
+
+        With ``packed``, ``ids`` is not an array but the bytes of little-endian unsigned 32-bit integers. Packing
+        them afterwards would take a second Python worker for each task.
+        """
         dictionary, dtype = self._dictionary, np.dtype(self.manifest["dtype"])
         shards_uri = locate(self._spark, f"{self._folder}/shards")[1].toUri().toASCIIString()
 
@@ -212,13 +277,14 @@ class TokenStore:
             decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
             for rows, frames in chain.from_iterable(_read_frames(shards_uri, batch) for batch in batches):
                 arrays = [decompressor.decompress(frame) for frame in frames]
-                ids = np.frombuffer(b"".join(arrays), dtype).astype(np.int32)
+                ids = np.frombuffer(b"".join(arrays), dtype).astype("<i4")
                 bounds = offsets([len(array) for array in arrays]) // dtype.itemsize
-                yield pa.record_batch({"doc_id": rows["doc_id"], "start": rows["start"], "ids": as_lists(ids, bounds)})
+                column = [ids[a:b].tobytes() for a, b in pairwise(bounds)] if packed else as_lists(ids, bounds)
+                yield pa.record_batch({"doc_id": rows["doc_id"], "start": rows["start"], "ids": column})
 
         entries = self.index() if entries is None else entries
         # An index row is tiny beside its frame, so tasks are sized by stretches of the files.
         stretches = entries.selectExpr("*", f"offset DIV {256 << 10} AS _stretch")
         dealt = stretches.repartition(parallelism(self._spark), "file", "_stretch")
-        schema = "doc_id long, start long, ids array<int>"
+        schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
         return dealt.sortWithinPartitions("file", "offset").mapInArrow(read_batches, schema)

@@ -33,6 +33,17 @@ def test_the_query_reads_back_the_library_ids_in_order(spark, sample_dir, sample
     assert sorted(queries.token_files(spark, sample_dir).collect()) == expected
 
 
+def test_reading_back_takes_one_python_worker_for_each_task(spark, tmp_path, capsys):
+    docs = [(n, prose(n, 30 * n)) for n in range(6)]
+    corpus(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = queries.token_files(spark, str(tmp_path))
+    digests.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    expected = [(len(ids), zlib.crc32(np.array(ids, "<u4"))) for ids in library_ids(WORD_BPE, docs)]
+    assert [row[2:] for row in sorted(digests.collect())] == expected
+
+
 def test_encoding_word_by_word_changes_no_id(spark, tmp_path):
     pieces = ["Σ", "ΟΣ", "İ", "e", "́", "'s", "1", "!", " ", " ", "\n", " ", "\x1c", "<|endoftext|>", "가"]
     docs = [(n, "".join(random.Random(n).choices(pieces, k=n % 20))) for n in range(1000)]
@@ -40,6 +51,13 @@ def test_encoding_word_by_word_changes_no_id(spark, tmp_path):
     assert [row.ids for row in stored] == library_ids(WORD_BPE, docs)
 
 
+def test_words_of_latin_letters_and_punctuation_get_the_library_ids(spark, tmp_path):
+    characters = [chr(code) for code in range(0x21, 0x100)]
+    docs = [(ord(a), " ".join(f"{a}{b} Te{a}{b}?!" for b in characters)) for a in characters]
+    stored = sorted(write(corpus(spark, docs), tmp_path).read().collect())
+    assert [row.ids for row in stored] == library_ids(WORD_BPE, docs)
+
+
 def test_one_seek_reads_a_short_document_and_the_dictionary_pays(spark, tmp_path):
     docs = [(n, f"{prose(n, 8)} {prose('footer', 20)}") for n in range(1500)]
     folder, expected = tmp_path / "a store", library_ids(WORD_BPE, docs)
