@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime
 from functools import partial
 from itertools import product
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from metersift.functions.sql import stack
-from metersift.ml.learners import COMPACT_FOREST, Forest, TrainingSet, with_probability
+from metersift.ml.learners import COMPACT_FOREST, Forest, ShallowForest, TrainingSet, with_probability
 from metersift.ml.preparation import fit_table_preparation
 from metersift.operators import metrics
 from metersift.operators.sampling import FOLDS, label_counts, stratified_folds, stratified_split
@@ -58,6 +58,7 @@ def tune_forest(
     winner is fitted again on all folds and stored as ``TABLE_MODEL`` under ``output``, beside ``TUNING_RESULTS``.
     Returns those results as stored, one row per candidate and fold.
     """
+    forest = ShallowForest(**asdict(forest))
     settings = sorted(set(product(depths, leaf_sizes)))
     candidates = [replace(forest, depth=depth, min_leaf_rows=leaf_size) for depth, leaf_size in settings]
     if not candidates:
@@ -103,7 +104,7 @@ def _judge_fold(dealt: DataFrame, fold: int, candidates: Sequence[Forest]) -> Fo
     if not min(counts) or others.isEmpty():
         return FoldResult(sum(counts), {})
     preparation = fit_table_preparation(others, [ROW_KEY])
-    training = TrainingSet.of(preparation.transform(others), [ROW_KEY], Forest.min_partition_rows)
+    training = TrainingSet.of(preparation.transform(others), [ROW_KEY], ShallowForest.min_partition_rows)
     vectors = checkpoint(preparation.transform(own).select("target", "features"))
 
     def scores(forest: Forest) -> DataFrame:
