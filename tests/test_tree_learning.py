@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
-from metersift.ml import bagging
+from metersift.ml import bagging, boosting
 from metersift.ml.binning import row_draws
-from metersift.ml.learners import Forest, with_probability
+from metersift.ml.learners import Boosting, Forest, with_probability
 from metersift.ml.model import FraudModel, ModelUnavailableError
 from metersift.ml.preparation import numeric_preparation
 from metersift.ml.tree_growth import Rows, Rules, Tree, as_codes
@@ -63,3 +64,20 @@ def test_a_stored_forest_is_a_table_that_must_be_whole(spark, rows, tmp_path):
     next(tmp_path.glob("**/trees/*.parquet")).unlink()
     with pytest.raises(ModelUnavailableError, match="incomplete"):
         FraudModel.load(spark, str(tmp_path))
+
+
+def test_boosting_is_the_same_over_many_blocks(vectors, monkeypatch):
+    learner = Boosting(rounds=5, depth=3)
+    whole = learner.fit(vectors, ["id"])
+    monkeypatch.setattr(boosting, "BLOCK_BYTES", 25_000)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_BYTES", 25_000)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 2)
+    assert scores(learner.fit(vectors, ["id"]), vectors) == scores(whole, vectors)
+
+
+def test_without_random_draws_boosting_agrees_with_mllib(vectors):
+    ours = Boosting(rounds=4, depth=3, row_share=1, feature_share=1).fit(vectors, ["id"])
+    weight = ours.getOrDefault("rules")["label_weights"][1]
+    weighted = vectors.selectExpr("features", "double(target) AS label", f"IF(target = 1, {weight}D, 1D) AS weight")
+    theirs = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.05, minInstancesPerNode=12, weightCol="weight")
+    assert scores(ours, vectors) == pytest.approx(scores(theirs.fit(weighted), vectors), abs=1e-4)
