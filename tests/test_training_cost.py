@@ -36,3 +36,8 @@ def counted(spark, action, *arguments):
 def test_boosting_one_block_takes_fewer_jobs_than_rounds(spark, rows):
     model, jobs = counted(spark, FraudModel.fit, rows, [KEY], numeric_preparation(FEATURES), LONG)
     assert jobs < 30 and model.classifier.table().count() == LONG.rounds
+
+
+def test_the_loss_curve_takes_fewer_jobs_than_rounds(spark, rows):
+    curve, jobs = counted(spark, validation.loss_curve, rows, KEY, FEATURES, LONG)
+    assert jobs < LONG.rounds == curve.count()
