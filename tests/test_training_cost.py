@@ -41,3 +41,8 @@ def test_boosting_one_block_takes_fewer_jobs_than_rounds(spark, rows):
 def test_the_loss_curve_takes_fewer_jobs_than_rounds(spark, rows):
     curve, jobs = counted(spark, validation.loss_curve, rows, KEY, FEATURES, LONG)
     assert jobs < LONG.rounds == curve.count()
+
+
+def test_out_of_bag_votes_of_300_trees_take_a_few_jobs(spark, rows):
+    votes, jobs = counted(spark, validation.out_of_bag, numeric_preparation(FEATURES).transform(rows), [KEY], FOREST)
+    assert jobs < 30 and 105 < votes.toPandas().oob_trees.mean() < 116
