@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from metersift.functions.sql import stack
-from metersift.ml.learners import COMPACT_FOREST, Forest, ShallowForest, TrainingSet, with_probability
+from metersift.ml.binning import BinnedSet
+from metersift.ml.learners import COMPACT_FOREST, Forest, with_probability
 from metersift.ml.preparation import fit_table_preparation
 from metersift.operators import metrics
 from metersift.operators.sampling import FOLDS, label_counts, stratified_folds, stratified_split
@@ -58,8 +59,8 @@ def tune_forest(
     winner is fitted again on all folds and stored as ``TABLE_MODEL`` under ``output``, beside ``TUNING_RESULTS``.
     Returns those results as stored, one row per candidate and fold.
     """
-    forest = ShallowForest(**asdict(forest))
-    settings = sorted(set(product(depths, leaf_sizes)))
+    # Candidates may be deep, whatever kind of forest their other settings come from.
+    forest, settings = Forest(**asdict(forest)), sorted(set(product(depths, leaf_sizes)))
     candidates = [replace(forest, depth=depth, min_leaf_rows=leaf_size) for depth, leaf_size in settings]
     if not candidates:
         raise ValueError("Tuning needs at least one depth and one leaf size")
@@ -98,17 +99,17 @@ def choose_best(mean_areas: dict[Forest, float | None]) -> Forest:
 
 
 def _judge_fold(dealt: DataFrame, fold: int, candidates: Sequence[Forest]) -> FoldResult:
-    """Prepare and lay out the other folds once, fit every candidate on them, and judge all on this one."""
+    """Prepare and bin the other folds once, fit every candidate on them, and judge all on this one."""
     own, others = (dealt.where(f"fold {test} {fold}").select("row.*") for test in ("=", "<>"))
     counts = label_counts(own)
     if not min(counts) or others.isEmpty():
         return FoldResult(sum(counts), {})
     preparation = fit_table_preparation(others, [ROW_KEY])
-    training = TrainingSet.of(preparation.transform(others), [ROW_KEY], ShallowForest.min_partition_rows)
+    training = BinnedSet.of(preparation.transform(others), [ROW_KEY], candidates[0].bins)
     vectors = checkpoint(preparation.transform(own).select("target", "features"))
 
     def scores(forest: Forest) -> DataFrame:
-        classifier = forest.estimator().fit(forest.weighted(training))
+        classifier = forest.grow(training)
         return checkpoint(with_probability(classifier, vectors).drop("features"))
 
     return FoldResult(sum(counts), _areas({candidate: scores(candidate) for candidate in candidates}))

@@ -46,3 +46,10 @@ def test_the_loss_curve_takes_fewer_jobs_than_rounds(spark, rows):
 def test_out_of_bag_votes_of_300_trees_take_a_few_jobs(spark, rows):
     votes, jobs = counted(spark, validation.out_of_bag, numeric_preparation(FEATURES).transform(rows), [KEY], FOREST)
     assert jobs < 30 and 105 < votes.toPandas().oob_trees.mean() < 116
+
+
+def test_deep_candidates_are_tuned_on_rows_that_are_binned_once_for_each_fold(spark, rows, tmp_path):
+    rows.write.parquet(table := f"{tmp_path}/table.parquet")
+    with patch.object(learners.BinnedSet, "of", wraps=learners.BinnedSet.of) as binned:
+        results = tuning.tune_forest(spark, table, KEY, str(tmp_path), RUN_TIME, depths=[20], folds=2)
+    assert results.count() == 4 and binned.call_count == 2 + 1
