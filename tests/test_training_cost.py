@@ -53,3 +53,18 @@ def test_deep_candidates_are_tuned_on_rows_that_are_binned_once_for_each_fold(sp
     with patch.object(learners.BinnedSet, "of", wraps=learners.BinnedSet.of) as binned:
         results = tuning.tune_forest(spark, table, KEY, str(tmp_path), RUN_TIME, depths=[20], folds=2)
     assert results.count() == 4 and binned.call_count == 2 + 1
+
+
+@pytest.fixture(scope="module")
+def run(spark, rows, tmp_path_factory):
+    """A stored training run with two folds, the jobs that it took, and the forests that it grew."""
+    output = str(tmp_path_factory.mktemp("run"))
+    rows.write.parquet(table := f"{output}/table.parquet")
+    options = model_selection.TrainingOptions(DEEP, LONG, strategy="none", folds=2)
+    with patch.object(learners, "fit_forest", wraps=learners.fit_forest) as grown:
+        _, jobs = counted(spark, model_selection.train_all_models, spark, table, output, RUN_TIME, options)
+    return output, jobs, grown.call_count
+
+
+def test_a_training_run_grows_no_second_forest_to_judge_out_of_bag(run):
+    assert run[2] == 2 + 1
