@@ -73,3 +73,8 @@ def test_a_training_run_grows_no_second_forest_to_judge_out_of_bag(run):
 def test_results_by_part_come_from_a_run_with_fewer_jobs_than_one_fit_has_levels(spark, run):
     parts = model_selection.results_by_part(spark, run[0]).toPandas()
     assert run[1] < LONG.rounds * LONG.depth and parts[["tp", "fp", "fn", "tn"]].to_numpy().sum() == 2 * 1000
+
+
+def test_the_report_comes_from_a_run_with_fewer_jobs_than_one_fit_has_levels(spark, run):
+    report = model_selection.training_report(spark, run[0]).collect()
+    assert run[1] < LONG.rounds * LONG.depth and [len(row.fold_f1) for row in report] == [2, 2]
