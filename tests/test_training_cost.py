@@ -78,3 +78,10 @@ def test_results_by_part_come_from_a_run_with_fewer_jobs_than_one_fit_has_levels
 def test_the_report_comes_from_a_run_with_fewer_jobs_than_one_fit_has_levels(spark, run):
     report = model_selection.training_report(spark, run[0]).collect()
     assert run[1] < LONG.rounds * LONG.depth and [len(row.fold_f1) for row in report] == [2, 2]
+
+
+def test_the_best_model_scores_from_its_stored_trees(spark, rows, run):
+    path = model_selection.best_model_path(spark, run[0])
+    model = FraudModel.load(spark, path)
+    assert {path in name for name in model.classifier.table().inputFiles()} == {True}
+    assert model.score(rows, [KEY]).where("fraud_probability BETWEEN 0 AND 1").count() == 1000
