@@ -85,3 +85,9 @@ def test_the_best_model_scores_from_its_stored_trees(spark, rows, run):
     model = FraudModel.load(spark, path)
     assert {path in name for name in model.classifier.table().inputFiles()} == {True}
     assert model.score(rows, [KEY]).where("fraud_probability BETWEEN 0 AND 1").count() == 1000
+
+
+def test_cross_validating_boosting_takes_fewer_jobs_than_rounds(spark, rows):
+    trials = validation.fold_trials(rows, KEY, FEATURES, 2, "none")
+    folds, jobs = counted(spark, validation.cross_validate, trials, LONG)
+    assert jobs < LONG.rounds and folds.count() == 2
