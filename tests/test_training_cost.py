@@ -91,3 +91,9 @@ def test_cross_validating_boosting_takes_fewer_jobs_than_rounds(spark, rows):
     trials = validation.fold_trials(rows, KEY, FEATURES, 2, "none")
     folds, jobs = counted(spark, validation.cross_validate, trials, LONG)
     assert jobs < LONG.rounds and folds.count() == 2
+
+
+def test_cross_validating_a_forest_takes_fewer_jobs_than_levels(spark, rows):
+    trials = validation.fold_trials(rows, KEY, FEATURES, 2, "none")
+    folds, jobs = counted(spark, validation.cross_validate, trials, DEEP)
+    assert jobs < 2 * DEEP.depth and folds.count() == 2
