@@ -97,3 +97,8 @@ def test_cross_validating_a_forest_takes_fewer_jobs_than_levels(spark, rows):
     trials = validation.fold_trials(rows, KEY, FEATURES, 2, "none")
     folds, jobs = counted(spark, validation.cross_validate, trials, DEEP)
     assert jobs < 2 * DEEP.depth and folds.count() == 2
+
+
+def test_judging_a_resampling_strategy_takes_fewer_jobs_than_levels(spark, rows):
+    scores, jobs = counted(spark, validation.Trial.of(rows, KEY, FEATURES, "c < 0.2", "smote").scores, DEEP)
+    assert jobs < DEEP.depth and scores.count() == rows.where("c < 0.2").count()
