@@ -102,3 +102,8 @@ def test_cross_validating_a_forest_takes_fewer_jobs_than_levels(spark, rows):
 def test_judging_a_resampling_strategy_takes_fewer_jobs_than_levels(spark, rows):
     scores, jobs = counted(spark, validation.Trial.of(rows, KEY, FEATURES, "c < 0.2", "smote").scores, DEEP)
     assert jobs < DEEP.depth and scores.count() == rows.where("c < 0.2").count()
+
+
+def test_ranking_features_takes_fewer_jobs_than_one_fit_has_levels(spark, rows, tmp_path):
+    ranked, jobs = counted(spark, table_training.rank_features, rows, KEY, str(tmp_path), [DEEP, LONG])
+    assert jobs < 100 and {row.feature for row in ranked.where("rank_no = 3").collect()} == {"c"}
