@@ -107,3 +107,8 @@ def test_judging_a_resampling_strategy_takes_fewer_jobs_than_levels(spark, rows)
 def test_ranking_features_takes_fewer_jobs_than_one_fit_has_levels(spark, rows, tmp_path):
     ranked, jobs = counted(spark, table_training.rank_features, rows, KEY, str(tmp_path), [DEEP, LONG])
     assert jobs < 100 and {row.feature for row in ranked.where("rank_no = 3").collect()} == {"c"}
+
+
+def test_the_full_forest_is_trained_and_stored_in_fewer_jobs_than_it_has_trees(spark, rows, tmp_path):
+    _, jobs = counted(spark, training.train_model, rows, FOREST, str(tmp_path))
+    assert jobs < 30 and FraudModel.load(spark, str(tmp_path)).classifier.table().count() == FOREST.trees
