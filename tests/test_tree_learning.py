@@ -1,5 +1,7 @@
 """Trees do not depend on how the work is divided, and are stored as a table."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -9,7 +11,7 @@ from metersift.ml.binning import row_draws
 from metersift.ml.learners import Boosting, Forest, with_probability
 from metersift.ml.model import FraudModel, ModelUnavailableError
 from metersift.ml.preparation import numeric_preparation
-from metersift.ml.tree_growth import Rows, Rules, Tree, as_codes
+from metersift.ml.tree_growth import Growth, Rows, Rules, Tree, as_codes
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -81,3 +83,21 @@ def test_without_random_draws_boosting_agrees_with_mllib(vectors):
     weighted = vectors.selectExpr("features", "double(target) AS label", f"IF(target = 1, {weight}D, 1D) AS weight")
     theirs = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.05, minInstancesPerNode=12, weightCol="weight")
     assert scores(ours, vectors) == pytest.approx(scores(theirs.fit(weighted), vectors), abs=1e-4)
+
+
+def random_rows(count, features):
+    random = np.random.default_rng(0)
+    codes, labels = random.integers(0, 32, (features, count), np.uint8), random.integers(0, 2, count, np.uint8)
+    return Rows(codes, labels, np.arange(count, dtype=np.uint32))
+
+
+@pytest.mark.parametrize(("count", "passes"), [(500, 5), (40_000, 3)])
+def test_histograms_are_exact_and_take_at_most_one_pass_per_feature(count, passes):
+    binned, rules = random_rows(count, 5), Rules(5, 4, 32, 8, 12, 1.0, [1.0, 2.5], 42)
+    growth, sample = Growth(rules, rules.root(0)), rules.residuals(binned, np.zeros(count), 0)
+    with patch.object(np, "bincount", wraps=np.bincount) as counting, patch.object(np, "add", wraps=np.add) as adding:
+        found = sample.histograms(growth.tree, growth.nodes)
+    assert sum(len(call.args[0]) for call in counting.call_args_list) == 0
+    assert sum(len(call.args[1]) for call in adding.at.call_args_list) == passes * count
+    amounts = (None, np.where(binned.labels, 2.5, 1), np.where(binned.labels, 2.5, -1))
+    assert np.array_equal(found[:, 0], [[np.bincount(codes, of, 32) for codes in binned.codes] for of in amounts])
