@@ -11,7 +11,7 @@ from metersift.ml.binning import row_draws
 from metersift.ml.learners import Boosting, Forest, with_probability
 from metersift.ml.model import FraudModel, ModelUnavailableError
 from metersift.ml.preparation import numeric_preparation
-from metersift.ml.tree_growth import Growth, Rows, Rules, Tree, as_codes
+from metersift.ml.tree_growth import Growth, Rows, Rules, Tree, as_codes, grow_branch
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -101,3 +101,12 @@ def test_histograms_are_exact_and_take_at_most_one_pass_per_feature(count, passe
     assert sum(len(call.args[1]) for call in adding.at.call_args_list) == passes * count
     amounts = (None, np.where(binned.labels, 2.5, 1), np.where(binned.labels, 2.5, -1))
     assert np.array_equal(found[:, 0], [[np.bincount(codes, of, 32) for codes in binned.codes] for of in amounts])
+
+
+def test_rows_in_finished_leaves_are_not_carried_through_deeper_levels():
+    binned, rules = random_rows(8000, 3), Rules(3, 3, 32, 20, 1, 1.0, [1.0, 1.0], 42)
+    binned.labels[binned.codes[0] > 2] = 0
+    with patch.object(Tree, "descend", autospec=True, side_effect=Tree.descend) as descents:
+        tree = grow_branch(rules, rules.root(0), binned)
+    assert tree.depth > 10 and sum(len(call.args[2]) for call in descents.call_args_list) < 3 * 8000
+    assert not tree.predict(binned.codes)[binned.codes[0] > 2].any()
