@@ -1,5 +1,6 @@
 """Trees do not depend on how the work is divided, and are stored as a table."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -11,7 +12,7 @@ from metersift.ml.binning import row_draws
 from metersift.ml.learners import Boosting, Forest, with_probability
 from metersift.ml.model import FraudModel, ModelUnavailableError
 from metersift.ml.preparation import numeric_preparation
-from metersift.ml.tree_growth import Growth, Rows, Rules, Tree, as_codes, grow_branch
+from metersift.ml.tree_growth import Growth, Rows, Rules, Tree, as_codes, best_splits, grow_branch
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -110,3 +111,20 @@ def test_rows_in_finished_leaves_are_not_carried_through_deeper_levels():
         tree = grow_branch(rules, rules.root(0), binned)
     assert tree.depth > 10 and sum(len(call.args[2]) for call in descents.call_args_list) < 3 * 8000
     assert not tree.predict(binned.codes)[binned.codes[0] > 2].any()
+
+
+def test_a_wide_level_is_searched_for_splits_in_small_pieces():
+    random = np.random.default_rng(0)
+    histograms = random.permuted(random.integers(1, 9, (3, 2000, 1, 32)).repeat(11, axis=2), axis=3).astype(float)
+    tried = np.tile(np.arange(11), (2000, 1))
+    tracemalloc.start()
+    try:
+        found, (_, peak) = best_splits(histograms, tried, 5), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < histograms.nbytes / 10
+    for node in (0, 999, 1999):
+        feature, cut = found[node, 2:4].astype(int)
+        count, weight, total = histograms[:, node, feature, : cut + 1].sum(axis=1)
+        assert (found[node, 4], found[node, 6]) == (count, total / weight)
+        assert np.array_equal(found[[node]], best_splits(histograms[:, [node]], tried[[node]], 5))
