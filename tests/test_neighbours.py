@@ -146,3 +146,15 @@ def test_resampling_refuses_what_it_cannot_do(spark):
         resampling.smote(rows, "id", ["x"])
     with pytest.raises(ValueError, match="Unknown resampling strategy"):
         resampling.resample(rows, "id", ["x"], "smoat")
+
+
+@pytest.mark.parametrize("offset", [0, 1e11])
+def test_few_pairs_of_wide_points_are_measured_axis_by_axis_and_no_neighbour_is_lost(monkeypatch, offset):
+    points = np.random.default_rng(0).integers(0, 4, (600, 50)) / 4 + offset
+    points[7, 0] += 1e11
+    squared = np.array([np.square(points - point).cumsum(axis=1)[:, -1] for point in points])
+    monkeypatch.setattr(np, "square", Mock(wraps=np.square))
+    query, found, distances = Cell(points, 4).nearest(points, np.full(len(points), np.inf))
+    assert np.array_equal(found.reshape(-1, 4), squared.argsort(axis=1, kind="stable")[:, :4])
+    assert np.array_equal(distances, squared[query, found])
+    assert sum(call.args[0].size for call in np.square.call_args_list) < squared.size * 50 / 10
