@@ -112,3 +112,18 @@ def test_ranking_features_takes_fewer_jobs_than_one_fit_has_levels(spark, rows,
 def test_the_full_forest_is_trained_and_stored_in_fewer_jobs_than_it_has_trees(spark, rows, tmp_path):
     _, jobs = counted(spark, training.train_model, rows, FOREST, str(tmp_path))
     assert jobs < 30 and FraudModel.load(spark, str(tmp_path)).classifier.table().count() == FOREST.trees
+
+
+def test_no_strategy_waits_for_a_fit_to_be_resampled(rows):
+    ready, scores = [], validation.Trial.scores
+
+    def noting(trial, learner):
+        ready.append(resampled.call_count)
+        return scores(trial, learner)
+
+    with (
+        patch.object(validation, "resample", wraps=validation.resample) as resampled,
+        patch.object(validation.Trial, "scores", noting),
+    ):
+        assert validation.compare_strategies(rows, KEY, FEATURES, Forest(trees=2, depth=2)).count() == 4
+    assert ready == [4] * 4
