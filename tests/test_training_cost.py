@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from metersift.ml import learners, validation
+from metersift.ml import boosting, learners, validation
 from metersift.ml.learners import FOREST, Boosting, Forest
 from metersift.ml.model import FraudModel
 from metersift.ml.preparation import numeric_preparation
@@ -127,3 +127,26 @@ def test_no_strategy_waits_for_a_fit_to_be_resampled(rows):
     ):
         assert validation.compare_strategies(rows, KEY, FEATURES, Forest(trees=2, depth=2)).count() == 4
     assert ready == [4] * 4
+
+
+@pytest.mark.parametrize("batches", [1, 16])
+def test_boosting_many_blocks_takes_fewer_jobs_than_rounds_even_if_some_are_empty(spark, rows, monkeypatch, batches):
+    vectors = numeric_preparation(FEATURES).transform(rows.repartition(batches))
+    binned = learners.BinnedSet.of(vectors, [KEY], LONG.bins)
+    whole = LONG.grow(binned)
+    monkeypatch.setattr(boosting, "BLOCK_BYTES", 15_000)
+    monkeypatch.setattr(boosting, "RESIDENT_BLOCK_BYTES", 15_000)
+    divided, jobs = counted(spark, LONG.grow, binned)
+    assert jobs < 10 and sorted(divided.table().collect()) == sorted(whole.table().collect())
+
+
+def test_more_blocks_than_cores_are_boosted_level_by_level_to_the_same_trees(spark, rows, monkeypatch):
+    learner = Boosting(rounds=5, depth=2)
+    binned = learners.BinnedSet.of(numeric_preparation(FEATURES).transform(rows), [KEY], learner.bins)
+    whole = learner.grow(binned)
+    monkeypatch.setattr(boosting, "simultaneous_tasks", lambda spark: 1)
+    monkeypatch.setattr(boosting, "BLOCK_BYTES", 60_000)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_BYTES", 60_000)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 2)
+    divided, jobs = counted(spark, learner.grow, binned)
+    assert jobs > 10 and sorted(divided.table().collect()) == sorted(whole.table().collect())
