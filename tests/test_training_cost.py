@@ -150,3 +150,11 @@ def test_more_blocks_than_cores_are_boosted_level_by_level_to_the_same_trees(spa
     monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 2)
     divided, jobs = counted(spark, learner.grow, binned)
     assert jobs > 10 and sorted(divided.table().collect()) == sorted(whole.table().collect())
+
+
+def test_both_learners_are_validated_on_folds_that_are_binned_once(rows):
+    trials = validation.fold_trials(rows, KEY, FEATURES, 2, "none")
+    with patch.object(learners.BinnedSet, "of", wraps=learners.BinnedSet.of) as binned:
+        assert [validation.cross_validate(trials, learner).count() for learner in (DEEP, LONG)] == [2, 2]
+        assert binned.call_count == 2
+        assert trials[0].fit(Boosting(rounds=1, bins=4)).getOrDefault("rules")["bins"] == 4
