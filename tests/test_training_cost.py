@@ -158,3 +158,11 @@ def test_both_learners_are_validated_on_folds_that_are_binned_once(rows):
         assert [validation.cross_validate(trials, learner).count() for learner in (DEEP, LONG)] == [2, 2]
         assert binned.call_count == 2
         assert trials[0].fit(Boosting(rounds=1, bins=4)).getOrDefault("rules")["bins"] == 4
+
+
+def test_the_reported_models_learn_from_rows_that_are_binned_once(spark, rows, tmp_path):
+    rows.write.parquet(table := f"{tmp_path}/table.parquet")
+    options = model_selection.TrainingOptions(DEEP, LONG, scale=False, strategy="none", folds=0, out_of_bag=False)
+    with patch.object(learners.BinnedSet, "of", wraps=learners.BinnedSet.of) as binned:
+        model_selection.train_all_models(spark, table, str(tmp_path), RUN_TIME, options)
+    assert binned.call_count == 1 and model_selection.training_report(spark, str(tmp_path)).count() == 2
