@@ -129,6 +129,21 @@ def test_no_strategy_waits_for_a_fit_to_be_resampled(rows):
     assert ready == [4] * 4
 
 
+def test_no_strategy_waits_for_a_fit_to_be_binned(rows):
+    ready, grow = [], Forest.grow
+
+    def noting(forest, binned_rows):
+        ready.append(binned.call_count)
+        return grow(forest, binned_rows)
+
+    with (
+        patch.object(learners.BinnedSet, "of", wraps=learners.BinnedSet.of) as binned,
+        patch.object(Forest, "grow", noting),
+    ):
+        assert validation.compare_strategies(rows, KEY, FEATURES, Forest(trees=2, depth=2)).count() == 4
+    assert ready == [4] * 4
+
+
 @pytest.mark.parametrize("batches", [1, 16])
 def test_boosting_many_blocks_takes_fewer_jobs_than_rounds_even_if_some_are_empty(spark, rows, monkeypatch, batches):
     vectors = numeric_preparation(FEATURES).transform(rows.repartition(batches))

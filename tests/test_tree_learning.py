@@ -5,9 +5,10 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
-from metersift.ml import bagging, boosting
+from metersift.ml import bagging, boosting, tree_growth
 from metersift.ml.binning import row_draws
 from metersift.ml.learners import Boosting, Forest, with_probability
 from metersift.ml.model import FraudModel, ModelUnavailableError
@@ -128,3 +129,47 @@ def test_a_wide_level_is_searched_for_splits_in_small_pieces():
         count, weight, total = histograms[:, node, feature, : cut + 1].sum(axis=1)
         assert (found[node, 4], found[node, 6]) == (count, total / weight)
         assert np.array_equal(found[[node]], best_splits(histograms[:, [node]], tried[[node]], 5))
+
+
+def test_cuts_after_empty_bins_are_not_rated():
+    binned, rules = random_rows(8000, 9), Rules(9, 3, 32, 20, 1, 1.0, [1.0, 1.0], 42)
+    with patch.object(np, "square", wraps=np.square) as rated:
+        tree = grow_branch(rules, rules.root(0), binned)
+    splits = len(tree.child) // 2
+    assert splits < sum(call.args[0].size for call in rated.call_args_list) < splits * rules.tried * rules.bins / 2
+
+
+def plainly_grown(rules, binned):
+    """Tree 0, from a count of every bin of every node."""
+    chances = np.exp(-1.0) / np.cumprod([1, *range(1, 13)])
+    copies = chances.cumsum().searchsorted(rules.uniform(binned.draws, 0), "right")
+    growth, drawn = Growth(rules, rules.root(0)), np.flatnonzero(copies)
+    weights = copies * np.array(rules.label_weights)[binned.labels]
+    amounts = np.array([np.ones(len(weights)), weights, weights * binned.labels])
+    while growth.is_open():
+        leaves, tried = growth.tree.leaves(binned.codes, drawn), growth.tried()
+        histograms = np.zeros((3, *tried.shape, rules.bins))
+        for (node, place), feature in np.ndenumerate(tried):
+            own = drawn[leaves == growth.nodes[node]]
+            histograms[:, node, place] = [np.bincount(binned.codes[feature, own], a[own], rules.bins) for a in amounts]
+        growth.split(best_splits(histograms, tried, rules.min_leaf_rows))
+        growth.close_settled()
+    return growth.tree
+
+
+@pytest.mark.parametrize(("count", "bins"), [(0, 32), (7, 32), (3000, 1), (3000, 2), (3000, 32), (3000, 256)])
+@pytest.mark.parametrize("fraud_weight", [2.5, 2.0**22], ids=["light", "too_heavy_to_share_an_integer"])
+def test_a_tree_is_the_one_that_a_count_of_every_bin_gives(monkeypatch, count, bins, fraud_weight):
+    binned, rules = random_rows(count, 9), Rules(9, 3, bins, 20, 5, 1.0, [0.75, fraud_weight], 42)
+    binned.codes = np.random.default_rng(1).integers(0, bins, binned.codes.shape, np.uint8)
+    expected = plainly_grown(rules, binned).record()
+    assert grow_branch(rules, rules.root(0), binned).record() == expected
+    monkeypatch.setattr(tree_growth, "HISTOGRAM_CELLS", 5 * rules.tried * bins)
+    monkeypatch.setattr(tree_growth, "CACHED_VALUES", 200)
+    assert grow_branch(rules, rules.root(0), binned).record() == expected
+
+
+def test_trees_that_are_grown_in_one_piece_are_stored_without_a_shuffle(vectors):
+    with patch.object(RDD, "groupByKey", autospec=True, side_effect=RDD.groupByKey) as gathered:
+        fitted = Forest(trees=20, depth=3).fit(vectors, ["id"])
+    assert sorted(row.number for row in fitted.table().collect()) == list(range(20)) and not gathered.called
